@@ -19,6 +19,11 @@ from lakeload.ingest import load_table, prepare_batch, target_of
 from lakeload.jobs.common import (TRANSACTIONS_TABLE_ID, adopt_existing_target, lake_root,
                                   read_data, renamed_source, snapshot, spec_for, with_mode)
 from lakeload.model import TableSpec
+from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_keys, key_skew,
+                                        repeated_rows, split_bounds, tie_conflicts)
+from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
+                                          expected_up_to, multiset_difference)
+from lakeload.operators.transforms import latest_per_key
 from lakeload.sinks.targets import append_files, target_exists, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
@@ -184,3 +189,99 @@ def status_revenue_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.groupBy("status").agg(
         F.count_distinct("txn_id").alias("transactions"),
         F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+
+
+# Checks of the extract and of the target ------------------------------------
+
+def _mark(spark: SparkSession, data_dir: str):
+    return target_high_watermark(spark, data_dir).first()["mark"]
+
+
+def latest_transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each transaction: the snapshot a merge-kept
+    target converges to."""
+    spec = _spec(spark, data_dir)
+    renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
+    wm = spec.final(spec.watermark)
+    return latest_per_key(renamed, spec.keys, [wm])
+
+
+def reconcile_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected (latest version per key up to the target's mark) against the
+    target's rows, as multisets over all columns."""
+    spec = _spec(spark, data_dir)
+    mark = _mark(spark, data_dir)
+    renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
+    expected = expected_up_to(renamed, spec.final(spec.watermark), mark, spec.keys)
+    target = read_data(spark, data_dir, EXISTING_TARGET)
+    counts = multiset_difference(expected, target)
+    mark_col = F.lit(mark).cast("timestamp") if mark is not None else F.lit(None).cast("timestamp")
+    return counts.select(mark_col.alias("mark"), "*")
+
+
+def reconcile_checksums_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and amount totals per region, expected against target."""
+    spec = _spec(spark, data_dir)
+    mark = _mark(spark, data_dir)
+    renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
+    expected = expected_up_to(renamed, spec.final(spec.watermark), mark, spec.keys)
+    target = read_data(spark, data_dir, EXISTING_TARGET)
+    return checksums_by(expected, target, spec.final("RegionID"), spec.final("Amount"))
+
+
+def audit_incremental_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys loaded twice, versions pending past the mark, versions missed at
+    or below it, and unstamped keys never loaded."""
+    spec = _spec(spark, data_dir)
+    source = read_data(spark, data_dir, SOURCE)
+    target = read_data(spark, data_dir, EXISTING_TARGET)
+    key_src = spec.primary_key_columns.split(",")[0].strip()
+    return audit_incremental(source, target, key_src, spec.watermark, spec.final(key_src),
+                             spec.final(spec.watermark), _mark(spark, data_dir))
+
+
+def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert, real update or unchanged re-send, per key of the next batch."""
+    spec = _spec(spark, data_dir, "incremental", "merge")
+    mark = _mark(spark, data_dir)
+    batch = prepare_batch(spec, read_data(spark, data_dir, SOURCE), mark)
+    kept = latest_per_key(batch, spec.keys, [spec.final(spec.watermark)])
+    return classify_changes(kept, read_data(spark, data_dir, EXISTING_TARGET), spec.keys)
+
+
+def duplicate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the extract delivers more than once, with their copy count."""
+    return repeated_rows(read_data(spark, data_dir, SOURCE))
+
+
+def watermark_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with several different rows under one stamp."""
+    return tie_conflicts(read_data(spark, data_dir, SOURCE), "TxnID", "LastModified")
+
+
+def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of all rows per store code."""
+    return key_skew(read_data(spark, data_dir, SOURCE), "StoreCode").withColumnRenamed(
+        "StoreCode", "store_code")
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store codes holding a large share of the extract's rows."""
+    return hot_keys(read_data(spark, data_dir, SOURCE), "StoreCode").withColumnRenamed(
+        "StoreCode", "store_code")
+
+
+def approx_distinct_customers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store."""
+    est = approx_distinct_by(read_data(spark, data_dir, SOURCE), "StoreCode", "CustomerRef")
+    return est.select(F.col("StoreCode").alias("store_code"), F.col("n").alias("customers"))
+
+
+def approx_split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds of eight equal-row splits of the extract on ``TxnID``."""
+    return split_bounds(read_data(spark, data_dir, SOURCE), "TxnID", 8)
+
+
+def column_profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, distinct values, minimum and maximum of every source column."""
+    return column_profile(read_data(spark, data_dir, SOURCE))
