@@ -107,7 +107,11 @@ def target_schemas(columns: DataFrame) -> DataFrame:
     partial step runs before the shuffle, and each group holds one table's
     columns only.
     """
-    cols = _distinct_columns(columns)
+    cols = columns.distinct().select(
+        "table_id", "column_name", "ordinal_position",
+        N.final_name("target_column_name", "column_name").alias("final_name"),
+        N.declared_type("target_type").alias("type"),
+        F.coalesce(F.col("nullable"), F.lit(True)).alias("nullable"))
     entry = F.struct(
         F.coalesce(F.col("ordinal_position").isNull(), F.lit(False)).alias("k0"),
         F.col("ordinal_position").alias("k1"),
