@@ -14,6 +14,7 @@ from lakeload.plans import catalog as CAT
 from lakeload.plans import ddl as DDL
 from lakeload.plans import discovery as DISC
 from lakeload.plans import specs as SP
+from lakeload.plans import suggest as SUG
 from lakeload.plans import validation as VAL
 from lakeload.plans.collapse import collapse_table_rows
 from lakeload.session import new_run_dir, workspace_root
@@ -297,3 +298,16 @@ def collapse_repeated_control_rows(spark: SparkSession, data_dir: str) -> DataFr
     """One table control row per id, keeping the user's edit over rows a
     later discovery run re-added with default values."""
     return collapse_table_rows(_c(spark, data_dir, "table_metadata"))
+
+
+def predict_primary_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key score of every registered column, learned from the
+    columns users marked, each labelled table scored without its label."""
+    return SUG.primary_key_scores(_c(spark, data_dir, "column_metadata"))
+
+
+def predict_watermark_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark score of every registered column, learned from configured
+    incremental tables, each labelled table scored without its label."""
+    return SUG.watermark_scores(_c(spark, data_dir, "table_metadata"),
+                                _c(spark, data_dir, "column_metadata"))
