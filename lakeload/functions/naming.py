@@ -48,7 +48,7 @@ def declared_type(target_type: Column | str) -> Column:
 def target_name(target_db: Column | str, target_table_name: Column | str) -> Column:
     """Qualified target name, or the bare name when the database is empty."""
     db, tbl = col(target_db), col(target_table_name)
-    return F.when(db.isNull() | (db == ""), tbl).otherwise(F.concat_ws(".", db, tbl))
+    return F.when(db.isNull() | (db == ""), tbl).otherwise(F.concat(db, F.lit("."), tbl))
 
 
 def table_id(connection_id: Column | str, table_name: Column | str) -> Column:

@@ -113,8 +113,9 @@ def target_schemas(columns: DataFrame) -> DataFrame:
         N.declared_type("target_type").alias("type"),
         F.coalesce(F.col("nullable"), F.lit(True)).alias("nullable"))
     entry = F.struct(
-        F.coalesce(F.col("ordinal_position").isNull(), F.lit(False)).alias("k0"),
+        F.col("ordinal_position").isNull().alias("k0"),
         F.col("ordinal_position").alias("k1"),
+        F.col("final_name").isNull().alias("k1n"),
         F.col("final_name").alias("k2"),
         F.col("type").alias("k3"),
         F.col("nullable").alias("k4"),
