@@ -8,6 +8,7 @@ over several tasks while small values share one, and since there are only
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,37 +42,39 @@ def _sortable_long(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(value, F.lit(-1.7976931348623157e308))
 
 
-def _count_below(bounds: Column, value: Column) -> Column:
-    return F.size(F.filter(bounds, lambda b: b < value)).cast("long")
+def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
+                bits: int = ZORDER_BITS) -> DataFrame:
+    """Add the Z-order (bit-interleaved) value of ``keys`` as column ``out``.
 
-
-def zorder_value(df: DataFrame, keys: list[str], bits: int = ZORDER_BITS) -> Column:
-    """Z-order (bit-interleaved) value of ``keys``.
-
-    Each key is first mapped to an equal-depth bucket in ``[0, 2**bits)``
-    using approximate quantiles from one aggregate pass, so skewed or
-    clustered key values still use the whole range. The quantile arrays hold
-    ``2**bits - 1`` numbers per key whatever the data size.
+    Each key is first mapped to an equal-depth bucket in ``[0, 2**bits)``:
+    approximate quantiles from one aggregate pass give the cut points (at most
+    ``2**bits - 1`` numbers per key whatever the data size), and the bucket
+    is found by binary search in the JVM (``Bucketizer``). Skewed or
+    clustered values therefore still spread over the whole range. The bucket
+    columns are materialised once and the bits interleaved from them.
     """
     fields = {f.name.lower(): f for f in df.schema.fields}
-    images = [_sortable_long(quoted(fields[k.lower()].name), fields[k.lower()].dataType)
-              for k in keys]
+    images = [f"_img{i}" for i in range(len(keys))]
+    buckets = [f"_bkt{i}" for i in range(len(keys))]
+    with_images = df
+    for name, k in zip(images, keys):
+        f = fields[k.lower()]
+        with_images = with_images.withColumn(name, _sortable_long(quoted(f.name), f.dataType))
     n = 2 ** bits
     probs = [i / n for i in range(1, n)]
-    row = df.agg(*[F.percentile_approx(img, probs, 10000).alias(f"q{i}")
-                   for i, img in enumerate(images)]).first()
-    buckets = []
-    for i, img in enumerate(images):
-        bounds = sorted(set(row[f"q{i}"] or []))
-        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-        buckets.append(_count_below(arr, img))
+    row = with_images.agg(*[F.percentile_approx(c, probs, 10000).alias(c)
+                            for c in images]).first()
+    splits = [[float("-inf")] + sorted(set(row[c] or [])) + [float("inf")] for c in images]
+    bucketed = Bucketizer(splitsArray=splits, inputCols=images, outputCols=buckets,
+                          handleInvalid="keep").transform(with_images)
     k = len(buckets)
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for j, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * k + (k - 1 - j))
+            piece = F.shiftleft(F.shiftright(F.col(b).cast("long"), bit).bitwiseAND(F.lit(1)),
+                                bit * k + (k - 1 - j))
             z = z.bitwiseOR(piece)
-    return z
+    return bucketed.withColumn(out, z).drop(*images, *buckets)
 
 
 def layout(df: DataFrame, partition_column: str | None = None,
@@ -95,10 +98,9 @@ def layout(df: DataFrame, partition_column: str | None = None,
     part = [quoted(partition_column)] if partition_column else []
     if zorder_columns:
         if len(zorder_columns) == 1:
-            z = quoted(zorder_columns[0])
+            out = df.withColumn("_z", quoted(zorder_columns[0]))
         else:
-            z = zorder_value(df, zorder_columns)
-        out = df.withColumn("_z", z)
+            out = with_zorder(df, zorder_columns)
         args = part + [F.col("_z"), _row_hash(df)]
         out = out.repartitionByRange(n, *args) if n else out.repartitionByRange(*args)
         return out.sortWithinPartitions(*(part + [F.col("_z")])).drop("_z")

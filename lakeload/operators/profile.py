@@ -28,20 +28,47 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL rows, distinct non-NULL values, minimum and maximum
-    in the column's own order, rendered as text. One aggregate pass."""
+    in the column's own order, rendered as text.
+
+    NULLs, minima and maxima come from one aggregate. Distinct values are
+    counted per column from a stacked (column, value) projection: each
+    branch reads only its own column from the columnar source, and the
+    partial aggregate removes repeats before the shuffle.
+    """
+    fields = df.schema.fields
     aggs = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = quoted(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}"),
-                 F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.min(c).alias(f"lo{i}"),
+                 F.max(c).alias(f"hi{i}")]
     row = df.agg(*aggs)
     entries = [F.struct(F.lit(f.name).alias("column_name"),
                         F.col(f"n{i}").cast("bigint").alias("null_rows"),
-                        F.col(f"d{i}").cast("bigint").alias("distinct_values"),
                         _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
                         _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"))
-               for i, f in enumerate(df.schema.fields)]
-    return row.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+               for i, f in enumerate(fields)]
+    simple = row.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    stacked = None
+    for f in fields:
+        part = df.select(F.lit(f.name).alias("column_name"), _exact_text(quoted(f.name), f.dataType)
+                         .alias("v")).where(F.col("v").isNotNull())
+        stacked = part if stacked is None else stacked.unionAll(part)
+    distinct = (stacked.distinct().groupBy("column_name")
+                .agg(F.count(F.lit(1)).alias("distinct_values")))
+    out = simple.join(distinct, "column_name", "left")
+    return out.select("column_name", "null_rows",
+                      F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+                      "min_value", "max_value")
+
+
+def _exact_text(c: Column, dtype: T.DataType) -> Column:
+    """A text form that tells every distinct value apart (timestamps keep
+    their microseconds and are read in UTC)."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(c)
+    return c.cast("string")
 
 
 def key_skew(df: DataFrame, key: str, total: int | None = None) -> DataFrame:

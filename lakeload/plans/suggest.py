@@ -31,7 +31,7 @@ from lakeload.session import workspace_root
 PRIOR_WINS = 0.05
 PRIOR_EXPOSURE = 1.0
 FOLDS = 5
-ITERATIONS = 25
+ITERATIONS = 20
 
 
 def normalised_name(c: Column | str) -> Column:
@@ -88,7 +88,10 @@ def held_out_scores(rows: DataFrame, folds: int = FOLDS, min_support: int = 2) -
                                           F.concat(F.lit("n:"), F.col("name_key")))
                             .otherwise(F.concat(F.lit("c:"), F.col("coarse_key")))))
 
-    w = fit_choice_weights(keyed(train).select("model", "table_id", "key", "positive"))
+    # The training rows are read once per iteration: cut their lineage once.
+    workspace_root(rows.sparkSession)
+    fit_rows = keyed(train).select("model", "table_id", "key", "positive").checkpoint(eager=True)
+    w = fit_choice_weights(fit_rows)
     default = PRIOR_WINS / PRIOR_EXPOSURE
     scored = keyed(rows).join(w, ["model", "key"], "left").withColumn(
         "w", F.coalesce("w", F.lit(default)))
