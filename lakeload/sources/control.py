@@ -92,14 +92,34 @@ def read_control_table(spark: SparkSession, name: str, location: str,
         raw = spark.read.format("jdbc").options(**options).option("dbtable", location).load()
     elif fmt == "csv":
         # Every field is read as text first, so values are never guessed; the
-        # fixed schema then casts them. A quoted empty field stays empty text.
-        raw = (spark.read.options(header="true", inferSchema="false", **options)
-               .csv(location))
+        # fixed schema then casts them. An unquoted empty field is NULL and a
+        # quoted one ("") empty text: the latter is read as a marker first.
+        raw = (spark.read.options(header="true", inferSchema="false", emptyValue=_EMPTY,
+                                  **options).csv(location))
+        raw = raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, F.lit("")).otherwise(
+            F.col(f"`{c}`")).alias(c) for c in raw.columns])
     else:
         raw = spark.read.options(**options).format(fmt).load(location)
     return conform_to_schema(raw, schema)
 
 
+_EMPTY = "\u0001empty\u0001"
+
+# CSV writer settings that keep values exactly: no trimming, empty text
+# quoted so it stays apart from NULL.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false", "emptyValue": '""'}
+
+
+def write_control_table(df: DataFrame, location: str, fmt: str = "parquet",
+                        mode: str = "errorifexists", options: dict | None = None) -> None:
+    """Write a control table to a file store so that reading it back with
+    :func:`read_control_table` gives the same rows."""
+    opts = dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
+    opts.update(options or {})
+    df.write.mode(mode).options(**opts).format(fmt).save(location)
+
+
 def control_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the control table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return read_control_table(spark, name, f"{data_dir}/{name}.parquet")
