@@ -16,6 +16,7 @@ not by a second pass. One table's failure is reported and the others go on.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -110,8 +111,9 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
     if wm_col:
         metrics.append(F.max(quoted(wm_col)).alias("mark"))
 
-    def arranged(df: DataFrame) -> DataFrame:
-        return layout(df, part, spec.repartition_keys, spec.zorder_keys, spec.num_output_files)
+    def arranged(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+        return layout(df, part, spec.repartition_keys, spec.zorder_keys, spec.num_output_files,
+                      stats)
 
     try:
         if mode == "replace" or (mode == "append" and not exists):
@@ -135,17 +137,23 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
                 rows = 0
                 new_mark = current_mark(spark, target, wm_col) if wm_col else None
             else:
-                kept = latest_per_key(batch, keys, [wm_col] if wm_col else [])
-                kept_obs = Observation(f"batch_{spec.table_id}")
-                kept = kept.observe(kept_obs, F.count(F.lit(1)).alias("rows"))
+                # Batch rows carry a tag so that the count of upserted keys is
+                # observed once, above the layout's shuffle (the range
+                # partitioner's sampling pass runs the plan below it again).
+                kept = latest_per_key(batch, keys, [wm_col] if wm_col else []).withColumn(
+                    "_from_batch", F.lit(True))
                 if exists:
-                    current = read_table(spark, target.name, batch.columns)
-                    merged = merge_replace(current, kept, keys)
+                    current = read_table(spark, target.name, batch.columns).withColumn(
+                        "_from_batch", F.lit(False))
+                    merged = merge_replace(current, kept, keys, batch.select(*keys).distinct())
+                    # Clustering statistics from the inputs: no second merge.
+                    stats = current.drop("_from_batch").unionByName(batch)
                 else:
-                    merged = kept
-                write_and_publish(spark, arranged(merged).observe(obs, *metrics), target,
-                                  spec.not_null)
-                rows = kept_obs.get["rows"]
+                    merged, stats = kept, batch
+                counted = metrics + [F.count_if(F.col("_from_batch")).alias("upserted")]
+                out = arranged(merged, stats).observe(obs, *counted).drop("_from_batch")
+                write_and_publish(spark, out, target, spec.not_null)
+                rows = obs.get["upserted"]
                 new_mark = obs.get.get("mark")
         else:
             raise LoadError(f"no load mode for table_type={spec.table_type!r}, "
@@ -159,31 +167,49 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
             "error": None}
 
 
+def _load_entry(spark: SparkSession, group: list[TableSpec], reader: SourceReader,
+                lake_root: str) -> dict:
+    spec = group[0]
+    entry = {"table_id": spec.table_id, "target_name": spec.target_name, "mode": None,
+             "status": spec.status, "rows_written": None, "watermark": None, "error": None}
+    if len(group) > 1:
+        entry.update(status="failed", error="table id has several differing control rows")
+    elif spec.status == "skipped":
+        entry.update(error=f"unknown table_type {spec.table_type!r}")
+    elif spec.status != "planned":
+        entry.update(error="control row cannot be loaded (mode, watermark or key missing)")
+    else:
+        try:
+            entry = load_table(spark, spec, reader, lake_root)
+        except Exception as exc:  # report and continue with the next table
+            entry.update(mode=spec.mode, status="failed", error=str(exc).splitlines()[0][:500])
+    return entry
+
+
 def run_specs(spark: SparkSession, specs: list[TableSpec], reader: SourceReader,
-              lake_root: str) -> list[dict]:
-    """Load specs one after another; one table's failure never stops the rest."""
-    report = []
+              lake_root: str, parallel_loads: int = 4) -> list[dict]:
+    """Load specs, up to ``parallel_loads`` tables at a time (each table is
+    its own chain of Spark jobs, so several small tables share the cluster
+    instead of queueing); one table's failure never stops the rest. Two
+    specs with the same target are never loaded at the same time."""
     by_id: dict[str, list[TableSpec]] = {}
     for s in specs:
         by_id.setdefault(s.table_id, []).append(s)
-    for table_id in sorted(by_id):
-        group = by_id[table_id]
-        spec = group[0]
-        entry = {"table_id": table_id, "target_name": spec.target_name, "mode": None,
-                 "status": spec.status, "rows_written": None, "watermark": None, "error": None}
-        if len(group) > 1:
-            entry.update(status="failed", error="table id has several differing control rows")
-        elif spec.status == "skipped":
-            entry.update(error=f"unknown table_type {spec.table_type!r}")
-        elif spec.status != "planned":
-            entry.update(error="control row cannot be loaded (mode, watermark or key missing)")
-        else:
-            try:
-                entry = load_table(spark, spec, reader, lake_root)
-            except Exception as exc:  # report and continue with the next table
-                entry.update(mode=spec.mode, status="failed", error=str(exc).splitlines()[0][:500])
-        report.append(entry)
-    return report
+    groups = [by_id[t] for t in sorted(by_id)]
+    by_target: dict[str, list[list[TableSpec]]] = {}
+    for g in groups:
+        by_target.setdefault(g[0].target_name, []).append(g)
+
+    def run_target(chain: list[list[TableSpec]]) -> list[dict]:
+        return [_load_entry(spark, g, reader, lake_root) for g in chain]
+
+    chains = list(by_target.values())
+    if parallel_loads <= 1 or len(chains) <= 1:
+        results = [run_target(c) for c in chains]
+    else:
+        with ThreadPoolExecutor(max_workers=parallel_loads) as pool:
+            results = list(pool.map(run_target, chains))
+    return sorted((e for chain in results for e in chain), key=lambda e: e["table_id"])
 
 
 def report_frame(spark: SparkSession, report: list[dict], with_errors: bool = False) -> DataFrame:
@@ -201,12 +227,13 @@ def ingest_tables(spark: SparkSession, tables: DataFrame, conns: DataFrame,
                   columns: DataFrame, reader: SourceReader, lake_root: str,
                   table_ids: str | list[str] | None = None,
                   connection_id: str | None = None, active_only: bool = False,
-                  with_errors: bool = False) -> DataFrame:
+                  with_errors: bool = False, parallel_loads: int = 4) -> DataFrame:
     """The ingestion entry point: pick tables by id list and/or connection,
     load each as planned, and return the per-table load report."""
     chosen = select_tables(tables, table_ids, connection_id, active_only=active_only)
     specs = collect_specs(chosen, conns, columns)
-    return report_frame(spark, run_specs(spark, specs, reader, lake_root), with_errors)
+    return report_frame(spark, run_specs(spark, specs, reader, lake_root, parallel_loads),
+                        with_errors)
 
 
 def retry_failed(spark: SparkSession, report: DataFrame, tables: DataFrame, conns: DataFrame,

@@ -1,9 +1,9 @@
 """File layout of a target write: co-location, file-count bounds, Z-order.
 
-The bounds hold however skewed the data is. Range partitioning on the
-partition column plus a second, spreading column cuts a hot partition value
-over several tasks while small values share one, and since there are only
-``num_files`` ranges no partition directory can get more files than that.
+The bounds hold however skewed the data is: rows are hash-partitioned on the
+partition value plus a spreading value with at most ``num_files`` distinct
+values, so a hot partition value is cut over several tasks and no partition
+directory can get more files than that.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from lakeload.operators.transforms import quoted
 
 # Bits per key in the Z-order value (2**8 equal-depth buckets per key).
 ZORDER_BITS = 8
+# Files per partition directory when the layout fields give no bound.
+DEFAULT_FILES = 8
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -43,7 +45,7 @@ def _sortable_long(c: Column, dtype: T.DataType) -> Column:
 
 
 def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
-                bits: int = ZORDER_BITS) -> DataFrame:
+                bits: int = ZORDER_BITS, stats: DataFrame | None = None) -> DataFrame:
     """Add the Z-order (bit-interleaved) value of ``keys`` as column ``out``.
 
     Each key is first mapped to an equal-depth bucket in ``[0, 2**bits)``:
@@ -52,6 +54,9 @@ def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
     is found by binary search in the JVM (``Bucketizer``). Skewed or
     clustered values therefore still spread over the whole range. The bucket
     columns are materialised once and the bits interleaved from them.
+    ``stats`` (rows with the key columns whose distribution matches ``df``,
+    such as the inputs of a merge) spares recomputing ``df`` for the
+    quantiles.
     """
     fields = {f.name.lower(): f for f in df.schema.fields}
     images = [f"_img{i}" for i in range(len(keys))]
@@ -62,8 +67,13 @@ def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
         with_images = with_images.withColumn(name, _sortable_long(quoted(f.name), f.dataType))
     n = 2 ** bits
     probs = [i / n for i in range(1, n)]
-    row = with_images.agg(*[F.percentile_approx(c, probs, 10000).alias(c)
-                            for c in images]).first()
+    sample = with_images
+    if stats is not None:
+        sfields = {f.name.lower(): f for f in stats.schema.fields}
+        sample = stats.select(*[_sortable_long(quoted(sfields[k.lower()].name),
+                                               sfields[k.lower()].dataType).alias(name)
+                                for name, k in zip(images, keys)])
+    row = sample.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in images]).first()
     splits = [[float("-inf")] + sorted(set(row[c] or [])) + [float("inf")] for c in images]
     bucketed = Bucketizer(splitsArray=splits, inputCols=images, outputCols=buckets,
                           handleInvalid="keep").transform(with_images)
@@ -80,16 +90,24 @@ def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
 def layout(df: DataFrame, partition_column: str | None = None,
            repartition_columns: list[str] | None = None,
            zorder_columns: list[str] | None = None,
-           num_files: int | None = None) -> DataFrame:
+           num_files: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Arrange ``df`` for writing as the layout fields declare.
 
-    * Z-order keys (the partition column excluded) take precedence: rows are
-      range-partitioned on (partition, z) and sorted by it within files, so
-      each file covers a narrow box of both keys and min/max statistics prune.
-    * Without a partition column, ``repartition_columns`` co-locate each value
-      in one file and ``num_files`` bounds the file count.
-    * With a partition column, at most ``num_files`` files land in any
-      partition directory; a hot value is spread over several of them.
+    * Z-order keys (the partition column excluded) take precedence. Rows are
+      hash-partitioned on (partition value, Z-cell), where the Z-cell is the
+      top ``log2(num_files)`` bits of the Z-value, and sorted by Z-value
+      within each file: every file covers one narrow box of the keys (its
+      min/max statistics prune), no directory gets more than ``num_files``
+      files, and a hot partition value spreads over all its cells.
+    * With a partition column and no Z-order, rows are hash-partitioned on
+      (partition value, row hash modulo ``num_files``): at most ``num_files``
+      files per directory, a hot value cut over that many.
+    * Without a partition column, ``repartition_columns`` co-locate each
+      value in one file and ``num_files`` bounds the file count.
+
+    Hash partitioning needs no sampling pass over the input (range
+    partitioning would compute a merge twice) and places rows the same way
+    when a task is retried.
     """
     repartition_columns = list(repartition_columns or [])
     zorder_columns = [c for c in (zorder_columns or [])
@@ -97,18 +115,16 @@ def layout(df: DataFrame, partition_column: str | None = None,
     n = num_files if num_files and num_files > 0 else None
     part = [quoted(partition_column)] if partition_column else []
     if zorder_columns:
-        if len(zorder_columns) == 1:
-            out = df.withColumn("_z", quoted(zorder_columns[0]))
-        else:
-            out = with_zorder(df, zorder_columns)
-        args = part + [F.col("_z"), _row_hash(df)]
-        out = out.repartitionByRange(n, *args) if n else out.repartitionByRange(*args)
+        cells = n or DEFAULT_FILES
+        cell_bits = max(0, cells.bit_length() - 1)
+        total_bits = ZORDER_BITS * len(zorder_columns)
+        out = with_zorder(df, zorder_columns, stats=stats)
+        cell = F.shiftright(F.col("_z"), total_bits - cell_bits)
+        out = out.repartition(*part, cell) if part else out.repartition(cells, cell)
         return out.sortWithinPartitions(*(part + [F.col("_z")])).drop("_z")
     if partition_column:
-        rep = [quoted(c) for c in repartition_columns
-               if c.lower() != partition_column.lower()]
-        args = part + rep + [_row_hash(df)]
-        return df.repartitionByRange(n, *args) if n else df.repartitionByRange(*args)
+        salt = F.pmod(_row_hash(df), F.lit(n or DEFAULT_FILES))
+        return df.repartition(*part, salt)
     if repartition_columns:
         cols = [quoted(c) for c in repartition_columns]
         return df.repartition(n, *cols) if n else df.repartition(*cols)

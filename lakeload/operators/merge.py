@@ -18,12 +18,18 @@ def _key_cols(keys: list[str]) -> list[str]:
     return list(keys)
 
 
-def merge_replace(target: DataFrame, batch_kept: DataFrame, keys: list[str]) -> DataFrame:
+def merge_replace(target: DataFrame, batch_kept: DataFrame, keys: list[str],
+                  batch_keys: DataFrame | None = None) -> DataFrame:
     """Every target row whose key is in the batch (all its copies) is replaced
     by the batch's single row for that key; other target rows stay exactly
-    as they are; new keys are inserted."""
+    as they are; new keys are inserted.
+
+    ``batch_keys`` (the distinct keys of the batch before deduplication) lets
+    the anti-join read only the key columns instead of recomputing the
+    per-key winners."""
     keys = _key_cols(keys)
-    survivors = target.join(batch_kept.select(*keys), keys, "left_anti")
+    key_side = batch_keys if batch_keys is not None else batch_kept.select(*keys)
+    survivors = target.join(key_side, keys, "left_anti")
     return survivors.unionByName(batch_kept.select(*target.columns))
 
 

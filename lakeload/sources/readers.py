@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeload.model import TableSpec
 from lakeload.operators.transforms import LoadError, quoted
@@ -57,12 +58,14 @@ def even_cuts(lower: int, upper: int, n: int) -> list[int]:
 
 def jdbc_reader(spark: SparkSession, split_column: str | None = None,
                 num_partitions: int = 8, fetchsize: int = 10000,
-                bounds: tuple[int, int] | None = None) -> SourceReader:
+                bounds: tuple[int, int] | None = None, split_on_key: bool = True) -> SourceReader:
     """Read ``schema.table`` over JDBC with the spec's URL, user and options.
 
-    With ``split_column`` the read is cut into ``num_partitions`` parallel
-    range queries. Bounds default to the source's own minimum and maximum,
-    fetched with one small aggregate query pushed to the database.
+    The read is cut into ``num_partitions`` parallel range queries on
+    ``split_column``, or, without one, on the table's first primary-key
+    column when the source stores it as an integer. Bounds default to the
+    source's own minimum and maximum, fetched with one small aggregate query
+    pushed to the database.
     """
 
     def read(spec: TableSpec) -> DataFrame:
@@ -76,12 +79,13 @@ def jdbc_reader(spark: SparkSession, split_column: str | None = None,
             opts["password"] = secret
         opts.update(spec.reader_options())
         table = spec.source_table
-        if split_column:
-            lo_hi = bounds or source_bounds(spark, opts, table, split_column)
+        column = split_column or (_integral_key(spark, opts, table, spec) if split_on_key else None)
+        if column:
+            lo_hi = bounds or source_bounds(spark, opts, table, column)
             if lo_hi is not None:
                 lo, hi = lo_hi
                 return (spark.read.format("jdbc").options(**opts)
-                        .option("dbtable", table).option("partitionColumn", split_column)
+                        .option("dbtable", table).option("partitionColumn", column)
                         .option("lowerBound", str(lo)).option("upperBound", str(hi + 1))
                         .option("numPartitions", str(num_partitions)).load())
         return spark.read.format("jdbc").options(**opts).option("dbtable", table).load()
@@ -89,6 +93,20 @@ def jdbc_reader(spark: SparkSession, split_column: str | None = None,
     return read
 
 
+def _integral_key(spark: SparkSession, opts: dict, table: str, spec: TableSpec) -> str | None:
+    keys = [k.strip() for k in (spec.primary_key_columns or "").split(",") if k.strip()]
+    if not keys:
+        return None
+    # Only the schema is resolved here (a query returning no rows).
+    schema = spark.read.format("jdbc").options(**opts).option("dbtable", table).load().schema
+    for f in schema.fields:
+        if f.name.lower() == keys[0].lower() and isinstance(
+                f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)):
+            if not isinstance(f.dataType, T.DecimalType) or f.dataType.scale == 0:
+                return f.name
+    return None
+
+
 def source_bounds(spark: SparkSession, opts: dict, table: str, column: str):
     q = '"' + column.replace('"', '""') + '"'
     row = (spark.read.format("jdbc").options(**opts)
