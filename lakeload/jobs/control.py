@@ -19,7 +19,7 @@ from lakeload.plans import validation as VAL
 from lakeload.plans.collapse import collapse_table_rows
 from lakeload.session import new_run_dir, workspace_root
 from lakeload.sources.control import (control_schema, control_table, conform_to_schema,
-                                      read_control_table)
+                                      read_control_table, write_control_table)
 
 
 def _c(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -311,3 +311,12 @@ def predict_watermark_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental tables, each labelled table scored without its label."""
     return SUG.watermark_scores(_c(spark, data_dir, "table_metadata"),
                                 _c(spark, data_dir, "column_metadata"))
+
+
+def csv_control_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the table control table as CSV (as deployments without a table
+    format keep it) and read it back with the fixed schema: the rows must be
+    exactly those of the Parquet store, empty text and padding included."""
+    location = f"{new_run_dir(spark, 'csv-control')}/table_metadata"
+    write_control_table(_c(spark, data_dir, "table_metadata"), location, fmt="csv")
+    return read_control_table(spark, "table_metadata", location, fmt="csv")

@@ -95,18 +95,25 @@ def audit_incremental(source: DataFrame, target: DataFrame, key_src: str, wm_src
 
 def classify_changes(batch_kept: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Per batch key: ``insert`` (key absent from the target), ``unchanged``
-    (some target row equals the batch row in every column) or ``update``."""
+    (some target row equals the batch row in every column) or ``update``.
+
+    The target is joined on the key only, so just the rows of keys the batch
+    touches are compared; the equality of all columns is then folded per key
+    with a grouped ``bool_or``."""
     cols = batch_kept.columns
-    target = target.select(*[quoted(c) for c in cols])
-    same = (target.distinct().withColumn("_same", F.lit(True)))
-    cond = None
+    t = target.select(*[quoted(c).alias(f"_t_{c}") for c in cols])
+    on = [batch_kept[k] == t[f"_t_{k}"] for k in keys]
+    cond = on[0]
+    for piece in on[1:]:
+        cond = cond & piece
+    joined = batch_kept.join(t, cond, "left")
+    same = None
     for c in cols:
-        piece = batch_kept[c].eqNullSafe(same[c])
-        cond = piece if cond is None else cond & piece
-    with_same = batch_kept.join(same, cond, "left").select(
-        *[batch_kept[k] for k in keys], same["_same"])
-    present = target.select(*keys).distinct().withColumn("_present", F.lit(True))
-    out = with_same.join(present, keys, "left")
-    change = (F.when(F.col("_present").isNull(), "insert")
+        piece = batch_kept[c].eqNullSafe(t[f"_t_{c}"])
+        same = piece if same is None else same & piece
+    present = t[f"_t_{keys[0]}"].isNotNull()
+    folded = joined.groupBy(*[batch_kept[k] for k in keys]).agg(
+        F.bool_or(present).alias("_present"), F.bool_or(same).alias("_same"))
+    change = (F.when(~F.col("_present"), "insert")
               .when(F.col("_same"), "unchanged").otherwise("update"))
-    return out.select(*keys, change.alias("change"))
+    return folded.select(*keys, change.alias("change"))

@@ -56,6 +56,29 @@ def even_cuts(lower: int, upper: int, n: int) -> list[int]:
     return sorted({int(lower + width * i) for i in range(1, n)})
 
 
+def jdbc_options(spec: TableSpec, fetchsize: int = 10000) -> dict[str, str]:
+    """Reader options for a spec's connection: URL, user, resolved password
+    and the connection's own JSON reader options."""
+    if not spec.url:
+        raise LoadError(f"connection {spec.connection_id} has no usable URL")
+    opts = {"url": spec.url, "fetchsize": str(fetchsize)}
+    if spec.username:
+        opts["user"] = spec.username
+    secret = spec.secret()
+    if secret is not None:
+        opts["password"] = secret
+    opts.update(spec.reader_options())
+    return opts
+
+
+def split_options(column: str, lower: int, upper: int, num_partitions: int) -> dict[str, str]:
+    """Options that make Spark issue ``num_partitions`` range queries on
+    ``column``; the upper bound is exclusive, hence the ``+ 1``. Bounds only
+    shape the splits: rows outside them land in the first or last split."""
+    return {"partitionColumn": column, "lowerBound": str(lower),
+            "upperBound": str(upper + 1), "numPartitions": str(num_partitions)}
+
+
 def jdbc_reader(spark: SparkSession, split_column: str | None = None,
                 num_partitions: int = 8, fetchsize: int = 10000,
                 bounds: tuple[int, int] | None = None, split_on_key: bool = True) -> SourceReader:
@@ -69,25 +92,13 @@ def jdbc_reader(spark: SparkSession, split_column: str | None = None,
     """
 
     def read(spec: TableSpec) -> DataFrame:
-        if not spec.url:
-            raise LoadError(f"connection {spec.connection_id} has no usable URL")
-        opts = {"url": spec.url, "fetchsize": str(fetchsize)}
-        if spec.username:
-            opts["user"] = spec.username
-        secret = spec.secret()
-        if secret is not None:
-            opts["password"] = secret
-        opts.update(spec.reader_options())
+        opts = jdbc_options(spec, fetchsize)
         table = spec.source_table
         column = split_column or (_integral_key(spark, opts, table, spec) if split_on_key else None)
         if column:
             lo_hi = bounds or source_bounds(spark, opts, table, column)
             if lo_hi is not None:
-                lo, hi = lo_hi
-                return (spark.read.format("jdbc").options(**opts)
-                        .option("dbtable", table).option("partitionColumn", column)
-                        .option("lowerBound", str(lo)).option("upperBound", str(hi + 1))
-                        .option("numPartitions", str(num_partitions)).load())
+                opts.update(split_options(column, lo_hi[0], lo_hi[1], num_partitions))
         return spark.read.format("jdbc").options(**opts).option("dbtable", table).load()
 
     return read

@@ -49,6 +49,7 @@ JOBS = {
     "select_active_tables": control.select_active_tables,
     "plan_connection_ingestion": control.plan_connection_ingestion,
     "read_control_tables": control.read_control_tables,
+    "csv_control_round_trip": control.csv_control_round_trip,
     "onboarding_status": control.onboarding_status,
     "onboarding_backlog": control.onboarding_backlog,
     "datamart_tables": control.datamart_tables,

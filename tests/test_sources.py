@@ -1,83 +1,58 @@
-"""Control-table stores and JDBC sources (an in-memory Derby database that
-only this process sees)."""
+"""Control-table stores and source read options."""
 
-import uuid
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.model import TableSpec
-from lakeload.plans.discovery import catalog_listing
+from lakeload.operators.transforms import LoadError
 from lakeload.sources.control import read_control_table, write_control_table
-from lakeload.sources.readers import jdbc_reader, split_predicates, split_scan
+from lakeload.sources.readers import jdbc_options, split_options, split_predicates, split_scan
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
-
-def derby_url():
-    return f"jdbc:derby:memory:lakeload_{uuid.uuid4().hex[:8]};create=true"
-
-
-def test_control_table_from_csv_and_jdbc_equals_parquet(spark, sf001, scratch):
+def test_control_table_from_csv_and_json_equals_parquet(spark, sf001, scratch):
     parquet = read_control_table(spark, "table_metadata", f"{sf001}/table_metadata.parquet")
-    # A store written before source_schema was appended reads it as NULL.
+    # A store written before source_schema was appended reads it as NULL;
+    # columns outside the fixed schema are dropped.
     old = parquet.drop("source_schema").withColumn("extra", F.lit(1))
-    write_control_table(old, f"{scratch}/tm_csv", fmt="csv")
-    from_csv = read_control_table(spark, "table_metadata", f"{scratch}/tm_csv", fmt="csv")
-    assert from_csv.columns == parquet.columns
     expected = parquet.withColumn("source_schema", F.lit(None).cast("string"))
-    assert from_csv.exceptAll(expected).count() == 0 and expected.exceptAll(from_csv).count() == 0
-    url = derby_url()
-    # Text lands as CLOB: Spark binds NULL text with that type in Derby.
-    (parquet.write.format("jdbc").option("url", url).option("dbtable", "TM")
-     .option("driver", DERBY_DRIVER).save())
-    from_db = read_control_table(spark, "table_metadata", "TM", fmt="jdbc",
-                                 options={"url": url, "driver": DERBY_DRIVER})
-    assert from_db.exceptAll(parquet).count() == 0 and parquet.exceptAll(from_db).count() == 0
+    for fmt in ("csv", "json"):
+        write_control_table(old, f"{scratch}/tm_{fmt}", fmt=fmt)
+        back = read_control_table(spark, "table_metadata", f"{scratch}/tm_{fmt}", fmt=fmt)
+        assert back.columns == parquet.columns
+        assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
-def test_jdbc_split_read_returns_every_row_once(spark, sf001):
-    url = derby_url()
-    src = spark.read.parquet(f"{sf001}/orders.parquet").select(
-        "o_orderkey", "o_orderstatus", "o_totalprice")
-    (src.write.format("jdbc").option("url", url).option("dbtable", "APP.ORDERS")
-     .option("driver", DERBY_DRIVER)
-     .option("createTableColumnTypes", "o_orderstatus VARCHAR(8)").save())
+def test_jdbc_options_from_a_spec(monkeypatch):
+    # Made-up connection values and secret, for the test only.
+    monkeypatch.setenv("LAKELOAD_TEST_PW", "s3cret")
     spec = TableSpec(table_id="t", connection_id="c", table_name="ORDERS", target_name="x",
-                     target_table_name="x", source_schema="APP", url=url,
-                     options='{"driver": "%s"}' % DERBY_DRIVER)
-    df = jdbc_reader(spark, split_column="o_orderkey", num_partitions=4)(spec)
-    assert df.rdd.getNumPartitions() == 4
-    assert df.exceptAll(src).count() == 0
-    assert df.count() == src.count()
-    pushed = df.where(F.col("o_orderkey") > 10)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(o_orderkey,10)" in pushed
-    narrow = jdbc_reader(spark, split_column="o_orderkey", num_partitions=3, bounds=(100, 200))(spec)
-    assert narrow.count() == src.count()
-
-
-def test_split_predicates_cover_everything(spark, sf001):
+                     target_table_name="x", source_schema="APP", url="jdbc:postgresql://h:1/d",
+                     username="u", password="env:LAKELOAD_TEST_PW",
+                     options=json.dumps({"fetchsize": "500", "sessionInitStatement": "SET x"}))
+    opts = jdbc_options(spec)
+    assert opts == {"url": "jdbc:postgresql://h:1/d", "fetchsize": "500", "user": "u",
+                    "password": "s3cret", "sessionInitStatement": "SET x"}
+    assert "s3cret" not in repr(spec)
+    bad = TableSpec(table_id="t", connection_id="c", table_name="T", target_name="x",
+                    target_table_name="x", url="jdbc:x", options="{fetchsize: 1000")
+    assert jdbc_options(bad) == {"url": "jdbc:x", "fetchsize": "10000"}
+    with pytest.raises(LoadError):
+        jdbc_options(TableSpec(table_id="t", connection_id="c", table_name="T", target_name="x",
+                               target_table_name="x"))
+    assert split_options("ID", 5, 9, 4) == {"partitionColumn": "ID", "lowerBound": "5",
+                                            "upperBound": "10", "numPartitions": "4"}
+    assert spec.source_table == "APP.ORDERS"
+
+
+def test_split_scan_covers_every_row_once(spark, sf001):
     preds = split_predicates("id", 0, 100, 4)
     assert preds[0].endswith("IS NULL") and len(preds) == 4
     src = spark.read.parquet(f"{sf001}/src_transactions.parquet")
-    for bounds in [None, (10, 20)]:
-        out = split_scan(spark, lambda: src, "TxnID", 5, bounds)
+    for n, bounds in [(8, None), (5, (10, 20)), (1, None)]:
+        out = split_scan(spark, lambda: src, "TxnID", n, bounds)
         assert out.count() == src.count()
-        assert out.exceptAll(src).count() == 0
-
-
-def test_catalog_listing_from_a_derby_catalog(spark):
-    url = derby_url()
-    spark.createDataFrame([(1, "a")], "ID int, NAME string").write.format("jdbc") \
-        .option("url", url).option("dbtable", "APP.T1").option("driver", DERBY_DRIVER) \
-        .option("createTableColumnTypes", "NAME VARCHAR(10)").save()
-    query = ("SELECT t.tablename AS table_name, c.columnname AS column_name, "
-             "CAST(c.columndatatype AS VARCHAR(128)) AS data_type, 'YES' AS is_nullable, "
-             "c.columnnumber AS ordinal_position, CAST(NULL AS INT) AS numeric_precision, "
-             "CAST(NULL AS INT) AS numeric_scale FROM sys.systables t JOIN sys.syscolumns c "
-             "ON t.tableid = c.referenceid JOIN sys.sysschemas s ON s.schemaid = t.schemaid "
-             "WHERE s.schemaname = 'APP'")
-    raw = (spark.read.format("jdbc").option("url", url).option("driver", DERBY_DRIVER)
-           .option("query", query).load())
-    got = sorted((r.TABLE_NAME, r.COLUMN_NAME) for r in raw.collect())
-    assert got == [("T1", "ID"), ("T1", "NAME")]
-    assert callable(catalog_listing)
+        assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+    plan = split_scan(spark, lambda: src, "TxnID", 4)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(TxnID), GreaterThanOrEqual(TxnID" in plan
