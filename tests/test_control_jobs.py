@@ -117,3 +117,24 @@ def test_plan_and_collapse(spark, sf001):
     ids = control_table(spark, sf001, "table_metadata").select("table_id").distinct().count()
     assert collapsed.count() == ids
     assert collapsed.groupBy("table_id").count().where("count > 1").count() == 0
+
+
+def test_schedule_requests_are_stored_once(spark, sf001, scratch):
+    from lakeload.jobs.control import append_control_rows
+    from lakeload.plans.catalog import schedule_coverage, schedule_requests
+    from lakeload.sources.control import write_control_table
+    store = os.path.join(scratch, "control")
+    existing = control_table(spark, sf001, "ingestion_schedule")
+    write_control_table(existing, f"{store}/ingestion_schedule")
+    new = schedule_requests(spark, [("pos_mssql", "pos_mssql_src_transactions", None),
+                                    ("hr_oracle", None, " 0 3 * * 1 ")])
+    rows = new.collect()
+    assert all(r.active_flag == "Y" and r.last_run is None and r.next_run is None for r in rows)
+    assert [r.schedule_type for r in rows] == ["table", "connection"]
+    assert [r.cron_expression for r in rows] == ["0 2 * * *", "0 3 * * 1"]
+    after = append_control_rows(spark, store, "ingestion_schedule", new, ["schedule_id"])
+    again = append_control_rows(spark, store, "ingestion_schedule", new, ["schedule_id"])
+    assert after.count() == existing.count() + 2 == again.count()
+    covered = schedule_coverage(after, control_table(spark, sf001, "table_metadata"))
+    ids = {r.schedule_id for r in rows}
+    assert covered.where(F.col("schedule_id").isin(*ids)).count() >= 2
