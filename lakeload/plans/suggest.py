@@ -31,7 +31,7 @@ from lakeload.session import workspace_root
 PRIOR_WINS = 0.05
 PRIOR_EXPOSURE = 1.0
 FOLDS = 5
-ITERATIONS = 20
+ITERATIONS = 10
 
 
 def normalised_name(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
                        "lakeload", "jobs", "sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it
+"""Every job with SQL stating its expected result returns the same rows as DuckDB running it
 over the same Parquet tables: on the small scale factor and on the copy
 with NULLs, repeated rows and repeated keys."""
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from lakeload.jobs import control, employees, streams, transactions
-from tests.oracle import diff, reference_sql
+from tests.oracle import diff, expected_sql
 
 JOBS = {
     "status_revenue_after_merge": transactions.status_revenue_after_merge,
@@ -72,13 +72,13 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_root, odd_dir, name, folder):
     data_dir = odd_dir if folder == "odd" else os.path.join(data_root, folder)
-    problem = diff(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
+    problem = diff(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
     assert problem is None, problem
 
 
 def test_validate_metadata_findings(spark, odd_dir):
     found = control.validate_metadata(spark, odd_dir).select("rule", "object_key")
-    assert diff(found, reference_sql("validate_metadata_keys"), odd_dir) is None
+    assert diff(found, expected_sql("validate_metadata_keys"), odd_dir) is None
     rules = {r.rule for r in found.collect()}
     assert {"duplicate_connection", "unknown_dialect", "duplicate_table", "orphan_table",
             "unknown_load_type", "incremental_no_watermark",
