@@ -8,6 +8,8 @@ directory can get more files than that.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from lakeload.operators.transforms import quoted
 ZORDER_BITS = 8
 # Files per partition directory when the layout fields give no bound.
 DEFAULT_FILES = 8
+# Partition columns with more values than this get one file per value.
+MAX_SIZED_VALUES = 10000
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -87,44 +91,69 @@ def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
     return bucketed.withColumn(out, z).drop(*images, *buckets)
 
 
+def files_per_value(counts_from: DataFrame, partition_column: str, n: int,
+                    max_values: int = MAX_SIZED_VALUES) -> Column | None:
+    """Files to write for each partition value: proportional to its rows,
+    from 1 up to ``n`` for the largest value. Counted with one aggregate over
+    the partition column alone (a column-pruned scan of the inputs). Returns
+    an expression giving the count per row, or None when the column has more
+    than ``max_values`` values (each value then gets one file)."""
+    p = quoted(partition_column)
+    rows = (counts_from.groupBy(p.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+            .limit(max_values + 1).collect())
+    if not rows or len(rows) > max_values:
+        return None
+    top = max(r["_n"] for r in rows)
+    size = {r["_v"]: max(1, min(n, math.ceil(n * r["_n"] / top))) for r in rows}
+    null_size = size.pop(None, 1)
+    if not size:
+        return F.lit(null_size)
+    lookup = F.create_map(*[x for k, v in size.items() for x in (F.lit(k), F.lit(v))])
+    return F.when(p.isNull(), F.lit(null_size)).otherwise(
+        F.coalesce(F.element_at(lookup, p), F.lit(1)))
+
+
 def layout(df: DataFrame, partition_column: str | None = None,
            repartition_columns: list[str] | None = None,
            zorder_columns: list[str] | None = None,
            num_files: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Arrange ``df`` for writing as the layout fields declare.
 
-    * Z-order keys (the partition column excluded) take precedence. Rows are
-      hash-partitioned on (partition value, Z-cell), where the Z-cell is the
-      top ``log2(num_files)`` bits of the Z-value, and sorted by Z-value
-      within each file: every file covers one narrow box of the keys (its
-      min/max statistics prune), no directory gets more than ``num_files``
-      files, and a hot partition value spreads over all its cells.
-    * With a partition column and no Z-order, rows are hash-partitioned on
-      (partition value, row hash modulo ``num_files``): at most ``num_files``
-      files per directory, a hot value cut over that many.
+    * With a partition column, each partition value is written as ``k``
+      files, ``k`` growing with its share of the rows up to ``num_files``: a
+      hot value is cut over that many tasks, small values stay one file.
+    * Z-order keys (the partition column excluded) take precedence over
+      ``repartition_columns``. A value's ``k`` files each hold one range of
+      its Z-values (rows are sorted by Z-value within files), so every file
+      covers a narrow box of the keys and its min/max statistics prune.
     * Without a partition column, ``repartition_columns`` co-locate each
       value in one file and ``num_files`` bounds the file count.
 
-    Hash partitioning needs no sampling pass over the input (range
-    partitioning would compute a merge twice) and places rows the same way
-    when a task is retried.
+    Rows are hash-partitioned on (partition value, file number): no sampling
+    pass over the input (range partitioning would compute a merge twice), and
+    the same placement when a task is retried. ``stats`` (rows with the same
+    distribution, such as the inputs of a merge) spares computing ``df`` for
+    the row counts and quantiles.
     """
     repartition_columns = list(repartition_columns or [])
     zorder_columns = [c for c in (zorder_columns or [])
                       if partition_column is None or c.lower() != partition_column.lower()]
     n = num_files if num_files and num_files > 0 else None
     part = [quoted(partition_column)] if partition_column else []
+    files = n or DEFAULT_FILES
+    per_value = None
+    if partition_column:
+        per_value = files_per_value(stats if stats is not None else df, partition_column, files)
+    k = per_value if per_value is not None else F.lit(1 if partition_column else files)
     if zorder_columns:
-        cells = n or DEFAULT_FILES
-        cell_bits = max(0, cells.bit_length() - 1)
         total_bits = ZORDER_BITS * len(zorder_columns)
         out = with_zorder(df, zorder_columns, stats=stats)
-        cell = F.shiftright(F.col("_z"), total_bits - cell_bits)
-        out = out.repartition(*part, cell) if part else out.repartition(cells, cell)
+        # The file number is the Z-value scaled into k equal ranges.
+        cell = F.floor(F.col("_z").cast("double") * k / F.lit(float(2 ** total_bits)))
+        out = out.repartition(*part, cell) if part else out.repartition(files, cell)
         return out.sortWithinPartitions(*(part + [F.col("_z")])).drop("_z")
     if partition_column:
-        salt = F.pmod(_row_hash(df), F.lit(n or DEFAULT_FILES))
-        return df.repartition(*part, salt)
+        return df.repartition(*part, F.pmod(_row_hash(df), k))
     if repartition_columns:
         cols = [quoted(c) for c in repartition_columns]
         return df.repartition(n, *cols) if n else df.repartition(*cols)
