@@ -112,21 +112,24 @@ def discover_schema_metadata(spark: SparkSession, data_dir: str,
                              connection_id: str = "hr_oracle", target_db: str = "bronze_hr",
                              prefix: str = "stg_", suffix: str = "") -> DataFrame:
     """Register the newly discovered tables of a connection (every schema it
-    lists) and their columns; returns the table rows added."""
+    lists) and their columns in a writable copy of the control tables, and
+    report tables and columns found per schema and colliding ids; returns the
+    table rows added."""
     listing = _c(spark, data_dir, "source_columns")
     store = control_store(spark, data_dir, ["table_metadata", "column_metadata"], "discover")
     existing = read_control_table(spark, "table_metadata", f"{store}/table_metadata")
-    added = DISC.derive_table_metadata(listing, existing, connection_id, target_db, prefix,
-                                       suffix)
+    found = DISC.discovery_report(listing, existing, _c(spark, data_dir, "connection_metadata"),
+                                  connection_id, target_db, prefix, suffix)
     # Materialise the new rows before appending them: recomputed afterwards,
     # they would be empty, since their ids are then registered.
     workspace_root(spark)
-    added = added.checkpoint(eager=True)
-    added_ids = added.select("table_id")
+    added = found["tables"].checkpoint(eager=True)
+    columns = found["columns"].join(added.select("table_id"), "table_id", "left_semi")
+    columns = columns.checkpoint(eager=True)
     append_control_rows(spark, store, "table_metadata", added, ["table_id"])
-    cols = DISC.derive_column_metadata(listing, _c(spark, data_dir, "connection_metadata"),
-                                       connection_id).join(added_ids, "table_id", "left_semi")
-    append_control_rows(spark, store, "column_metadata", cols, ["table_id", "column_name"])
+    append_control_rows(spark, store, "column_metadata", columns, ["table_id", "column_name"])
+    write_control_table(found["summary"], f"{store}/discovery_summary")
+    write_control_table(found["collisions"], f"{store}/table_id_collisions")
     return added
 
 

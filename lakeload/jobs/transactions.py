@@ -31,15 +31,18 @@ SOURCE = "src_transactions"
 EXISTING_TARGET = "dw_transactions"
 
 
-def _spec(spark: SparkSession, data_dir: str, table_type: str | None = None,
-          write_mode: str | None = None, **overrides) -> TableSpec:
+def transactions_spec(spark: SparkSession, data_dir: str, table_type: str | None = None,
+                      write_mode: str | None = None, **overrides) -> TableSpec:
+    """The transactions extract's load spec from its control rows, optionally
+    with another load type and write mode or other fields changed."""
     spec = spec_for(spark, data_dir, TRANSACTIONS_TABLE_ID, **overrides)
     if table_type:
         spec = with_mode(spec, table_type, write_mode)
     return spec
 
 
-def _output_columns(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+def output_columns(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+    """Target column names of the extract, in source order."""
     return renamed_source(spec, read_data(spark, data_dir, SOURCE)).columns
 
 
@@ -53,34 +56,34 @@ def run_load(spark: SparkSession, data_dir: str, spec: TableSpec, label: str,
         adopt_existing_target(spark, data_dir, EXISTING_TARGET, spec, root)
     report = load_table(spark, spec, file_reader(spark, data_dir), root)
     target = target_of(spec, root)
-    return snapshot(spark, target, _output_columns(spark, data_dir, spec)), report
+    return snapshot(spark, target, output_columns(spark, data_dir, spec)), report
 
 
 def incremental_append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every renamed source row stamped strictly after the target's
     high-water mark; existing target rows are never rewritten."""
-    spec = _spec(spark, data_dir, "incremental", "append")
+    spec = transactions_spec(spark, data_dir, "incremental", "append")
     return run_load(spark, data_dir, spec, "incremental-append")[0]
 
 
 def merge_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the rows changed after the target's mark, keyed on the
     transaction id, latest stamp winning (incremental load, merge mode)."""
-    spec = _spec(spark, data_dir, "incremental", "merge")
+    spec = transactions_spec(spark, data_dir, "incremental", "merge")
     return run_load(spark, data_dir, spec, "merge-load")[0]
 
 
 def full_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole source by transaction id, deleting nothing (full load
     with merge write mode)."""
-    spec = _spec(spark, data_dir, "full", "merge")
+    spec = transactions_spec(spark, data_dir, "full", "merge")
     return run_load(spark, data_dir, spec, "full-merge")[0]
 
 
 def initial_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First incremental load into a missing target: every source row,
     partitioned by region, published once complete."""
-    spec = _spec(spark, data_dir, "incremental", "append")
+    spec = transactions_spec(spark, data_dir, "incremental", "append")
     return run_load(spark, data_dir, spec, "initial-load", adopt_target=False)[0]
 
 
@@ -88,14 +91,14 @@ def partitioned_reload_transactions(spark: SparkSession, data_dir: str) -> DataF
     """Full reload replacing the target: partition directories by region, at
     most ``num_output_files`` files per directory; partitions that vanished
     from the source do not survive."""
-    spec = _spec(spark, data_dir, "full", "overwrite", optimize_zorder_by=None)
+    spec = transactions_spec(spark, data_dir, "full", "overwrite", optimize_zorder_by=None)
     return run_load(spark, data_dir, spec, "partitioned-reload")[0]
 
 
 def zorder_cluster_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the target clustered by Z-order on store and customer inside
     each region partition, at most ``num_output_files`` files per directory."""
-    spec = _spec(spark, data_dir, "full", "overwrite")
+    spec = transactions_spec(spark, data_dir, "full", "overwrite")
     return run_load(spark, data_dir, spec, "zorder-cluster")[0]
 
 
@@ -103,7 +106,7 @@ def repartition_transactions_output(spark: SparkSession, data_dir: str) -> DataF
     """Write the target without partition directories, co-located by the
     declared repartition column and bounded by ``num_output_files``; returns,
     per region, the rows and the number of written files holding them."""
-    spec = _spec(spark, data_dir, "full", "overwrite", partition_column=None,
+    spec = transactions_spec(spark, data_dir, "full", "overwrite", partition_column=None,
                  optimize_zorder_by=None)
     written, _ = run_load(spark, data_dir, spec, "repartition-output", adopt_target=False)
     key = spec.repartition_keys[0]
@@ -123,7 +126,7 @@ def target_high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_past_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows strictly newer than the target's mark; the comparison is a
     typed literal that reaches the Parquet scan as a pushed filter."""
-    spec = _spec(spark, data_dir)
+    spec = transactions_spec(spark, data_dir)
     mark = target_high_watermark(spark, data_dir).first()["mark"]
     source = read_data(spark, data_dir, SOURCE)
     wm = next(c for c in source.columns if c.lower() == spec.watermark.lower())
@@ -141,11 +144,11 @@ def backfill_by_watermark_windows(spark: SparkSession, data_dir: str,
                                   start: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc),
                                   step: timedelta = timedelta(days=7)) -> DataFrame:
     """Backfill an empty target window by window until it has caught up."""
-    spec = _spec(spark, data_dir, "incremental", "append")
+    spec = transactions_spec(spark, data_dir, "incremental", "append")
     root = lake_root(spark, "backfill")
     final, _ = backfill_in_windows(spark, spec, read_data(spark, data_dir, SOURCE), root,
                                    start, step)
-    return snapshot(spark, final, _output_columns(spark, data_dir, spec))
+    return snapshot(spark, final, output_columns(spark, data_dir, spec))
 
 
 def backfill_in_windows(spark: SparkSession, spec: TableSpec, source: DataFrame, root: str,
@@ -200,7 +203,7 @@ def _mark(spark: SparkSession, data_dir: str):
 def latest_transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each transaction: the snapshot a merge-kept
     target converges to."""
-    spec = _spec(spark, data_dir)
+    spec = transactions_spec(spark, data_dir)
     renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
     wm = spec.final(spec.watermark)
     return latest_per_key(renamed, spec.keys, [wm])
@@ -209,7 +212,7 @@ def latest_transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected (latest version per key up to the target's mark) against the
     target's rows, as multisets over all columns."""
-    spec = _spec(spark, data_dir)
+    spec = transactions_spec(spark, data_dir)
     mark = _mark(spark, data_dir)
     renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
     expected = expected_up_to(renamed, spec.final(spec.watermark), mark, spec.keys)
@@ -221,7 +224,7 @@ def reconcile_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reconcile_checksums_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and amount totals per region, expected against target."""
-    spec = _spec(spark, data_dir)
+    spec = transactions_spec(spark, data_dir)
     mark = _mark(spark, data_dir)
     renamed = renamed_source(spec, read_data(spark, data_dir, SOURCE))
     expected = expected_up_to(renamed, spec.final(spec.watermark), mark, spec.keys)
@@ -232,7 +235,7 @@ def reconcile_checksums_by_region(spark: SparkSession, data_dir: str) -> DataFra
 def audit_incremental_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys loaded twice, versions pending past the mark, versions missed at
     or below it, and unstamped keys never loaded."""
-    spec = _spec(spark, data_dir)
+    spec = transactions_spec(spark, data_dir)
     source = read_data(spark, data_dir, SOURCE)
     target = read_data(spark, data_dir, EXISTING_TARGET)
     key_src = spec.primary_key_columns.split(",")[0].strip()
@@ -242,7 +245,7 @@ def audit_incremental_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
 def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert, real update or unchanged re-send, per key of the next batch."""
-    spec = _spec(spark, data_dir, "incremental", "merge")
+    spec = transactions_spec(spark, data_dir, "incremental", "merge")
     mark = _mark(spark, data_dir)
     batch = prepare_batch(spec, read_data(spark, data_dir, SOURCE), mark)
     kept = latest_per_key(batch, spec.keys, [spec.final(spec.watermark)])
