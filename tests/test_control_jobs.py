@@ -138,3 +138,39 @@ def test_schedule_requests_are_stored_once(spark, sf001, scratch):
     covered = schedule_coverage(after, control_table(spark, sf001, "table_metadata"))
     ids = {r.schedule_id for r in rows}
     assert covered.where(F.col("schedule_id").isin(*ids)).count() >= 2
+
+
+def test_discovery_twice_adds_nothing_and_keeps_edits(spark, sf001, scratch):
+    from lakeload.jobs.control import append_control_rows
+    from lakeload.plans.discovery import discovery_report
+    from lakeload.sources.control import read_control_table, write_control_table
+    listing = control_table(spark, sf001, "source_columns")
+    conns = control_table(spark, sf001, "connection_metadata")
+    store = os.path.join(scratch, "control")
+    write_control_table(control_table(spark, sf001, "table_metadata"), f"{store}/table_metadata")
+    first = discovery_report(listing, read_control_table(spark, "table_metadata",
+                                                         f"{store}/table_metadata"),
+                             conns, "hr_oracle", "bronze_hr", "stg_")["tables"].checkpoint()
+    assert first.count() > 0
+    after = append_control_rows(spark, store, "table_metadata", first, ["table_id"])
+    # A user edits one discovered row; discovery then runs again.
+    edited_id = first.first().table_id
+    edited = after.withColumn("comments", F.when(F.col("table_id") == edited_id, "edited by hand")
+                              .otherwise(F.col("comments")))
+    write_control_table(edited, f"{store}/table_metadata_v2")
+    current = read_control_table(spark, "table_metadata", f"{store}/table_metadata_v2")
+    second = discovery_report(listing, current, conns, "hr_oracle", "bronze_hr", "stg_")["tables"]
+    assert second.count() == 0
+    assert current.where(F.col("table_id") == edited_id).first().comments == "edited by hand"
+
+
+def test_reconcile_finds_planted_faults(spark):
+    from lakeload.operators.reconcile import multiset_difference
+    expected = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "k int, v string")
+    # Row 1 dropped, row 2 doubled, row 3 changed; the NULL row matches.
+    target = spark.createDataFrame([(2, "b"), (2, "b"), (3, "changed"), (4, None)],
+                                   "k int, v string")
+    got = multiset_difference(expected, target).first()
+    assert (got.expected_rows, got.target_rows, got.missing_rows, got.unexpected_rows) == (4, 4, 2, 2)
+    clean = multiset_difference(expected, expected).first()
+    assert (clean.missing_rows, clean.unexpected_rows) == (0, 0)
