@@ -11,7 +11,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.ingest import collect_specs, target_of
@@ -19,8 +18,7 @@ from lakeload.model import TableSpec
 from lakeload.operators.transforms import rename_columns
 from lakeload.plans.specs import select_tables
 from lakeload.session import new_run_dir
-from lakeload.sinks.targets import (TargetTable, adopt_files, read_version, table_location,
-                                    target_exists)
+from lakeload.sinks.targets import TargetTable, adopt_files, read_version, table_location
 from lakeload.sources.control import control_table
 
 # Control rows of the two extracts the data folder carries.
@@ -90,8 +88,3 @@ def snapshot(spark: SparkSession, target: TargetTable, columns: list[str]) -> Da
 def renamed_source(spec: TableSpec, source: DataFrame) -> DataFrame:
     """Source rows with the target's column names, values unchanged."""
     return rename_columns(source, spec.renames)
-
-
-def source_mark(spark: SparkSession, data_dir: str, target_name: str, column: str):
-    """High-water mark of an existing target kept in the data folder."""
-    return read_data(spark, data_dir, target_name).agg(F.max(column)).first()[0]

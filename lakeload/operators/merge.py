@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from lakeload.operators.transforms import latest_per_key
 
 
-def _key_cols(keys: list[str]) -> list[str]:
-    return list(keys)
-
-
 def merge_replace(target: DataFrame, batch_kept: DataFrame, keys: list[str],
                   batch_keys: DataFrame | None = None) -> DataFrame:
     """Every target row whose key is in the batch (all its copies) is replaced
@@ -27,7 +23,6 @@ def merge_replace(target: DataFrame, batch_kept: DataFrame, keys: list[str],
     ``batch_keys`` (the distinct keys of the batch before deduplication) lets
     the anti-join read only the key columns instead of recomputing the
     per-key winners."""
-    keys = _key_cols(keys)
     key_side = batch_keys if batch_keys is not None else batch_kept.select(*keys)
     survivors = target.join(key_side, keys, "left_anti")
     return survivors.unionByName(batch_kept.select(*target.columns))
@@ -39,7 +34,6 @@ def merge_greatest(target: DataFrame, batch: DataFrame, keys: list[str],
     in the batch the result holds the greatest row among the batch rows and
     the target's rows for that key. Applying the same batch twice, or batches
     in any order, gives the same result."""
-    keys = _key_cols(keys)
     batch = batch.select(*target.columns)
     batch_keys = batch.select(*keys).distinct()
     untouched = target.join(batch_keys, keys, "left_anti")

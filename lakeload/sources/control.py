@@ -123,7 +123,3 @@ def write_control_table(df: DataFrame, location: str, fmt: str = "parquet",
 def control_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the control table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return read_control_table(spark, name, f"{data_dir}/{name}.parquet")
-
-
-def empty_control_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], control_schema(name))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeload.ingest import load_table, target_of
+from lakeload.ingest import load_table
 from lakeload.model import ColumnSpec, TableSpec
 from lakeload.session import list_dir
 from lakeload.sinks.targets import table_location

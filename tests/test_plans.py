@@ -4,8 +4,6 @@ are equi-joins, and layouts need no sampling pass."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lakeload.ingest import prepare_batch
 from lakeload.jobs import transactions
 from lakeload.jobs.common import spec_for, with_mode
