@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from lakeload.operators.transforms import (LoadError, conform_types, enforce_not
                                            latest_per_key, quoted, rename_columns,
                                            watermark_filter)
 from lakeload.plans.specs import load_specs, select_tables
+from lakeload.session import workspace_root
 from lakeload.sinks.targets import (TargetTable, append_files, read_table, target_exists,
                                     write_and_publish)
 from lakeload.sources.readers import SourceReader
@@ -105,7 +105,11 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
     target = TargetTable(target.name, target.path, part, target.primary_key)
     keys = [_final_in(batch, k) for k in spec.keys]
     if spec.cache_intermediate:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Stage the batch once in the shared checkpoint folder: every later
+        # pass (row counts, quantiles, the write) reads the same rows even
+        # if the source changes meanwhile or an executor is lost.
+        workspace_root(spark)
+        batch = batch.checkpoint(eager=True)
     obs = Observation(f"load_{spec.table_id}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if wm_col:
@@ -115,52 +119,48 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
         return layout(df, part, spec.repartition_keys, spec.zorder_keys, spec.num_output_files,
                       stats)
 
-    try:
-        if mode == "replace" or (mode == "append" and not exists):
-            write_and_publish(spark, arranged(batch).observe(obs, *metrics), target, spec.not_null)
-            got = obs.get
-            rows, new_mark = got["rows"], got.get("mark")
-        elif mode == "append":
-            current = spark.table(target.name)
-            if {c.lower() for c in current.columns} != {c.lower() for c in batch.columns}:
-                raise LoadError(f"source columns {batch.columns} do not match target "
-                                f"columns {current.columns}")
-            append_files(spark, arranged(batch).observe(obs, *metrics), target)
-            got = obs.get
-            rows = got["rows"]
-            new_mark = max([m for m in (mark, got.get("mark")) if m is not None], default=None)
-        elif mode in ("upsert", "upsert_new"):
-            if not keys:
-                raise LoadError("merge needs primary key columns")
-            if exists and batch.isEmpty():
-                # Nothing to merge: the published version stays as it is.
-                rows = 0
-                new_mark = current_mark(spark, target, wm_col) if wm_col else None
-            else:
-                # Batch rows carry a tag so that the count of upserted keys is
-                # observed once, above the layout's shuffle (the range
-                # partitioner's sampling pass runs the plan below it again).
-                kept = latest_per_key(batch, keys, [wm_col] if wm_col else []).withColumn(
-                    "_from_batch", F.lit(True))
-                if exists:
-                    current = read_table(spark, target.name, batch.columns).withColumn(
-                        "_from_batch", F.lit(False))
-                    merged = merge_replace(current, kept, keys, batch.select(*keys).distinct())
-                    # Clustering statistics from the inputs: no second merge.
-                    stats = current.drop("_from_batch").unionByName(batch)
-                else:
-                    merged, stats = kept, batch
-                counted = metrics + [F.count_if(F.col("_from_batch")).alias("upserted")]
-                out = arranged(merged, stats).observe(obs, *counted).drop("_from_batch")
-                write_and_publish(spark, out, target, spec.not_null)
-                rows = obs.get["upserted"]
-                new_mark = obs.get.get("mark")
+    if mode == "replace" or (mode == "append" and not exists):
+        write_and_publish(spark, arranged(batch).observe(obs, *metrics), target, spec.not_null)
+        got = obs.get
+        rows, new_mark = got["rows"], got.get("mark")
+    elif mode == "append":
+        current = spark.table(target.name)
+        if {c.lower() for c in current.columns} != {c.lower() for c in batch.columns}:
+            raise LoadError(f"source columns {batch.columns} do not match target "
+                            f"columns {current.columns}")
+        append_files(spark, arranged(batch).observe(obs, *metrics), target)
+        got = obs.get
+        rows = got["rows"]
+        new_mark = max([m for m in (mark, got.get("mark")) if m is not None], default=None)
+    elif mode in ("upsert", "upsert_new"):
+        if not keys:
+            raise LoadError("merge needs primary key columns")
+        if exists and batch.isEmpty():
+            # Nothing to merge: the published version stays as it is.
+            rows = 0
+            new_mark = current_mark(spark, target, wm_col) if wm_col else None
         else:
-            raise LoadError(f"no load mode for table_type={spec.table_type!r}, "
-                            f"write_mode={spec.write_mode!r}")
-    finally:
-        if spec.cache_intermediate:
-            batch.unpersist()
+            # Batch rows carry a tag so that the count of upserted keys is
+            # observed on the rows being written, above the layout's shuffle
+            # (the plan below a shuffle may run again when a stage is retried).
+            kept = latest_per_key(batch, keys, [wm_col] if wm_col else []).withColumn(
+                "_from_batch", F.lit(True))
+            if exists:
+                current = read_table(spark, target.name, batch.columns).withColumn(
+                    "_from_batch", F.lit(False))
+                merged = merge_replace(current, kept, keys, batch.select(*keys).distinct())
+                # Clustering statistics from the inputs: no second merge.
+                stats = current.drop("_from_batch").unionByName(batch)
+            else:
+                merged, stats = kept, batch
+            counted = metrics + [F.count_if(F.col("_from_batch")).alias("upserted")]
+            out = arranged(merged, stats).observe(obs, *counted).drop("_from_batch")
+            write_and_publish(spark, out, target, spec.not_null)
+            rows = obs.get["upserted"]
+            new_mark = obs.get.get("mark")
+    else:
+        raise LoadError(f"no load mode for table_type={spec.table_type!r}, "
+                        f"write_mode={spec.write_mode!r}")
     return {"table_id": spec.table_id, "target_name": spec.target_name, "mode": mode,
             "status": "loaded", "rows_written": int(rows) if rows is not None else None,
             "watermark": new_mark if isinstance(new_mark, dt.datetime) else None,

@@ -104,6 +104,14 @@ def jdbc_reader(spark: SparkSession, split_column: str | None = None,
     return read
 
 
+def query_scan(spark: SparkSession, spec: TableSpec, query: str,
+               fetchsize: int = 10000) -> DataFrame:
+    """Run ``query`` in the spec's source database and read its result (for
+    catalog queries and source-side aggregates)."""
+    return (spark.read.format("jdbc").options(**jdbc_options(spec, fetchsize))
+            .option("query", query).load())
+
+
 def _integral_key(spark: SparkSession, opts: dict, table: str, spec: TableSpec) -> str | None:
     keys = [k.strip() for k in (spec.primary_key_columns or "").split(",") if k.strip()]
     if not keys:
