@@ -97,23 +97,21 @@ def classify_changes(batch_kept: DataFrame, target: DataFrame, keys: list[str])
     """Per batch key: ``insert`` (key absent from the target), ``unchanged``
     (some target row equals the batch row in every column) or ``update``.
 
-    The target is joined on the key only, so just the rows of keys the batch
-    touches are compared; the equality of all columns is then folded per key
-    with a grouped ``bool_or``."""
+    Both joins are skew-safe: the equality test joins on every column against
+    the target's distinct rows (spread by the whole row, not by key), and the
+    presence test against the target's distinct keys (a hot key collapses in
+    the partial aggregate)."""
     cols = batch_kept.columns
-    t = target.select(*[quoted(c).alias(f"_t_{c}") for c in cols])
-    on = [batch_kept[k] == t[f"_t_{k}"] for k in keys]
-    cond = on[0]
-    for piece in on[1:]:
-        cond = cond & piece
-    joined = batch_kept.join(t, cond, "left")
-    same = None
+    rows = target.select(*[quoted(c).alias(f"_t_{c}") for c in cols]).distinct()
+    cond = None
     for c in cols:
-        piece = batch_kept[c].eqNullSafe(t[f"_t_{c}"])
-        same = piece if same is None else same & piece
-    present = t[f"_t_{keys[0]}"].isNotNull()
-    folded = joined.groupBy(*[batch_kept[k] for k in keys]).agg(
-        F.bool_or(present).alias("_present"), F.bool_or(same).alias("_same"))
-    change = (F.when(~F.col("_present"), "insert")
+        piece = batch_kept[c].eqNullSafe(rows[f"_t_{c}"])
+        cond = piece if cond is None else cond & piece
+    with_same = batch_kept.join(rows.withColumn("_same", F.lit(True)), cond, "left").select(
+        *[batch_kept[k] for k in keys], F.col("_same"))
+    present = target.select(*[quoted(k) for k in keys]).distinct().withColumn(
+        "_present", F.lit(True))
+    out = with_same.join(present, keys, "left")
+    change = (F.when(F.col("_present").isNull(), "insert")
               .when(F.col("_same"), "unchanged").otherwise("update"))
-    return folded.select(*keys, change.alias("change"))
+    return out.select(*keys, change.alias("change"))

@@ -7,7 +7,7 @@ selected specs (one small row per table to load) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import dialects as D
@@ -174,7 +174,8 @@ def plan_ingestion(tables: DataFrame) -> DataFrame:
     id with more than one distinct row).
     """
     t = tables.distinct()
-    n_rows = F.count(F.lit(1)).over(Window.partitionBy("table_id"))
+    # Rows per id from a grouped count (partial aggregation), joined back.
+    n_rows = t.groupBy("table_id").agg(F.count(F.lit(1)).alias("_n"))
     tt, wm = F.col("table_type"), F.col("write_mode")
     mode = (F.when((tt == "full") & (wm.isNull() | (wm == "overwrite")), "replace")
             .when((tt == "full") & (wm == "merge"), "upsert")
@@ -186,7 +187,7 @@ def plan_ingestion(tables: DataFrame) -> DataFrame:
               | ((wm == "merge") & N.is_blank("primary_key_columns"))
               | (F.col("_n") > 1))
     status = (F.when(~known_type, "skipped").when(failed, "failed").otherwise("planned"))
-    return (t.withColumn("_n", n_rows)
+    return (t.join(n_rows, "table_id")
             .withColumn("status", status)
             .withColumn("mode", F.when(F.col("status") == "planned", mode))
             .drop("_n"))
