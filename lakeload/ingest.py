@@ -16,6 +16,7 @@ not by a second pass. One table's failure is reported and the others go on.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,8 +31,8 @@ from lakeload.operators.transforms import (LoadError, conform_types, enforce_not
                                            watermark_filter)
 from lakeload.plans.specs import load_specs, select_tables
 from lakeload.session import workspace_root
-from lakeload.sinks.targets import (TargetTable, append_files, read_table, target_exists,
-                                    write_and_publish)
+from lakeload.sinks.targets import (TargetTable, append_files, quote_name, read_table,
+                                    target_exists, write_and_publish)
 from lakeload.sources.readers import SourceReader
 
 REPORT_FIELDS = [
@@ -80,12 +81,70 @@ def _final_in(df: DataFrame, name: str | None) -> str | None:
     raise LoadError(f"column {name} is not in the loaded data")
 
 
+# Table properties holding the high-water mark a load wrote, so the next run
+# reads it instead of scanning the target's watermark column.
+MARK_PROPERTY = "lakeload.high_watermark"
+MARK_COLUMN_PROPERTY = "lakeload.high_watermark_column"
+
+
+def _mark_text(value, dtype: T.DataType) -> str:
+    if value is None:
+        return "none"
+    if isinstance(dtype, T.TimestampType) and isinstance(value, dt.datetime):
+        # Collected timestamps are naive local time; store the UTC instant.
+        return value.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(value, (dt.datetime, dt.date)):
+        return value.isoformat()
+    return str(value)
+
+
+def _mark_value(text: str, dtype: T.DataType):
+    if text == "none":
+        return None
+    if isinstance(dtype, T.TimestampType):
+        # As collected values are: naive local time of the same instant.
+        return dt.datetime.fromisoformat(text).astimezone().replace(tzinfo=None)
+    if isinstance(dtype, T.TimestampNTZType):
+        return dt.datetime.fromisoformat(text)
+    if isinstance(dtype, T.DateType):
+        return dt.date.fromisoformat(text)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return int(text)
+    if isinstance(dtype, T.DecimalType):
+        return decimal.Decimal(text)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return float(text)
+    return text
+
+
+def record_mark(spark: SparkSession, target: TargetTable, column: str, value) -> None:
+    """Keep the mark a load wrote with the published target."""
+    dtype = _column_type(spark, target, column)
+    text = _mark_text(value, dtype).replace("'", "")
+    spark.sql(f"ALTER TABLE {quote_name(target.name)} SET TBLPROPERTIES "
+              f"('{MARK_PROPERTY}' = '{text}', '{MARK_COLUMN_PROPERTY}' = '{column}')")
+
+
+def _column_type(spark: SparkSession, target: TargetTable, column: str) -> T.DataType:
+    for f in spark.table(quote_name(target.name)).schema.fields:
+        if f.name.lower() == column.lower():
+            return f.dataType
+    raise LoadError(f"column {column} is not in target {target.name}")
+
+
 def current_mark(spark: SparkSession, target: TargetTable, column: str):
     """High-water mark of a published target, or None when it is missing or
-    holds no stamped row. A mark of zero or the epoch is still a mark."""
+    holds no stamped row. A mark of zero or the epoch is still a mark.
+
+    The mark recorded by the load that wrote the target is read from its
+    properties; only a target without one (written elsewhere) is scanned."""
     if not target_exists(spark, target):
         return None
-    return spark.table(target.name).agg(F.max(quoted(column))).first()[0]
+    props = {r["key"]: r["value"] for r in
+             spark.sql(f"SHOW TBLPROPERTIES {quote_name(target.name)}").collect()}
+    if props.get(MARK_COLUMN_PROPERTY, "").lower() == column.lower() and MARK_PROPERTY in props:
+        return _mark_value(props[MARK_PROPERTY], _column_type(spark, target, column))
+    return spark.table(quote_name(target.name)).agg(F.max(quoted(column))).first()[0]
 
 
 def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
@@ -161,6 +220,8 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
     else:
         raise LoadError(f"no load mode for table_type={spec.table_type!r}, "
                         f"write_mode={spec.write_mode!r}")
+    if wm_col:
+        record_mark(spark, target, wm_col, new_mark)
     return {"table_id": spec.table_id, "target_name": spec.target_name, "mode": mode,
             "status": "loaded", "rows_written": int(rows) if rows is not None else None,
             "watermark": new_mark if isinstance(new_mark, dt.datetime) else None,

@@ -160,3 +160,20 @@ def test_zorder_prunes_on_both_keys(spark, scratch, sf001):
     by_supp = sum(1 for r in files if r.s0 <= supp <= r.s1)
     assert by_part < len(files) and by_supp < len(files)
     assert back.count() == src.count()
+
+
+def test_mark_is_kept_with_the_target(spark, scratch):
+    from lakeload.ingest import MARK_PROPERTY, current_mark, target_of
+    s = spec(table_type="incremental", mode="append", write_mode="append", watermark_column="TS",
+             partition_column="P")
+    src = spark.createDataFrame([(1, ts(1), "a", "x"), (2, ts(5), "b", "y"), (3, None, "c", "x")],
+                                SCHEMA)
+    load_table(spark, s, reader_of(src), scratch)
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {s.target_name}").collect()}
+    assert props[MARK_PROPERTY] == "2026-01-05T00:00:00+00:00"
+    target = target_of(s, scratch)
+    scanned = spark.table(s.target_name).agg(F.max("ts")).first()[0]
+    assert current_mark(spark, target, "ts") == scanned
+    more = spark.createDataFrame([(4, ts(9), "d", "x")], SCHEMA)
+    load_table(spark, s, reader_of(more), scratch)
+    assert current_mark(spark, target, "ts") == spark.table(s.target_name).agg(F.max("ts")).first()[0]
