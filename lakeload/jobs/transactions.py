@@ -24,7 +24,6 @@ from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_
 from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
                                           expected_up_to, multiset_difference)
 from lakeload.operators.transforms import latest_per_key
-from lakeload.sinks.targets import append_files, target_exists, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
 SOURCE = "src_transactions"
@@ -154,11 +153,10 @@ def backfill_by_watermark_windows(spark: SparkSession, data_dir: str,
 def backfill_in_windows(spark: SparkSession, spec: TableSpec, source: DataFrame, root: str,
                         start: datetime, step: timedelta):
     """Run k appends the source rows stamped in ``(mark, start + k*step]``,
-    ``mark`` being the target's greatest stamp before the run. Stops once a
-    window's end passes the source's greatest stamp. Returns the target and
-    the mark recorded after each run."""
+    ``mark`` being the target's greatest stamp before the run (none while
+    the target is empty). Stops once a window's end passes the source's
+    greatest stamp. Returns the target and the mark recorded after each run."""
     wm = next(c for c in source.columns if c.lower() == spec.watermark.lower())
-    wm_final = spec.final(spec.watermark)
     latest = source.agg(F.max(wm)).first()[0]
     target = target_of(spec, root)
     marks = []
@@ -168,17 +166,11 @@ def backfill_in_windows(spark: SparkSession, spec: TableSpec, source: DataFrame,
     start = start.astimezone(timezone.utc)
     latest = latest.astimezone(timezone.utc)
     k = 1
-    mark = None
     while True:
         end = start + k * step
         window = source.where(F.col(wm) <= F.lit(end))
-        batch = prepare_batch(spec, window, mark)
-        if target_exists(spark, target):
-            append_files(spark, batch.select(*spark.table(target.name).columns), target)
-        else:
-            write_and_publish(spark, batch, target, spec.not_null)
-        mark = spark.table(target.name).agg(F.max(wm_final)).first()[0]
-        marks.append((k, end, mark))
+        report = load_table(spark, spec, lambda _spec, rows=window: rows, root)
+        marks.append((k, end, report["watermark"]))
         if end >= latest:
             break
         k += 1
