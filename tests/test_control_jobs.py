@@ -174,3 +174,22 @@ def test_reconcile_finds_planted_faults(spark):
     assert (got.expected_rows, got.target_rows, got.missing_rows, got.unexpected_rows) == (4, 4, 2, 2)
     clean = multiset_difference(expected, expected).first()
     assert (clean.missing_rows, clean.unexpected_rows) == (0, 0)
+
+
+def test_rendered_ddl_parses_for_creatable_tables(spark, sf001):
+    report = {r.table_id: r.status for r in control.create_target_tables(spark, sf001).collect()}
+    ddl = {r.table_id: r.ddl for r in control.target_table_ddl(spark, sf001).collect()}
+    created = [t for t, status in report.items() if status == "created"]
+    assert created
+    for table_id in created:
+        text = ddl[table_id]
+        assert text.startswith("CREATE TABLE IF NOT EXISTS ")
+        plan = spark.sql("EXPLAIN " + text).first()[0]
+        assert "Error" not in plan
+
+
+def test_onboarding_loads_the_schema(spark, sf001):
+    report = {r.table_id: r for r in ingestion.onboard_schema_end_to_end(spark, sf001).collect()}
+    assert report["hr_oracle_SRC_EMPLOYEES"].status == "loaded"
+    assert report["hr_oracle_SRC_EMPLOYEES"].rows_written == spark.read.parquet(
+        f"{sf001}/src_employees.parquet").count()
