@@ -92,6 +92,12 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
             warehouse_root: str | None = None) -> None:
     """Point the catalog table at ``version_dir`` (already fully written)."""
     ensure_database(spark, target.database, warehouse_root or target.path)
+    if (target.partition_column is None and table_exists(spark, target.name)
+            and _same_columns(spark.table(quote_name(target.name)).schema, schema)):
+        # One metastore update: readers never see the table missing.
+        spark.sql(f"ALTER TABLE {quote_name(target.name)} SET LOCATION '{version_dir}'")
+        spark.catalog.refreshTable(quote_name(target.name))
+        return
     props = ""
     if target.primary_key:
         props = f" TBLPROPERTIES ('primary_key' = '{','.join(target.primary_key)}')"
@@ -103,6 +109,11 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
         spark.catalog.recoverPartitions(target.name)
 
 
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    return ([(f.name.lower(), f.dataType) for f in a.fields]
+            == [(f.name.lower(), f.dataType) for f in b.fields])
+
+
 def write_files(df: DataFrame, directory: str, partition_column: str | None,
                 mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode)
