@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from lakeload.operators.merge import merge_greatest, merge_replace
@@ -76,3 +78,24 @@ def test_merge_replace_and_greatest(spark):
     assert greatest == [(1, 2, "new"), (2, 9, "keep"), (3, 9, "big"), (4, 1, "ins")]
     again = merge_greatest(merge_greatest(target, batch, ["k"], ["ts"]), batch, ["k"], ["ts"])
     assert sorted(tuple(r) for r in again.collect()) == greatest
+
+
+ROWS = st.lists(st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(0, 3)),
+                          st.sampled_from(["a", "b", None])), min_size=1, max_size=12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(ROWS, st.randoms(use_true_random=False))
+def test_greatest_merge_ignores_batching_and_order(spark, rows, rnd):
+    schema = "k int, ts int, v string"
+    target = spark.createDataFrame([(1, 0, "t"), (1, 0, "t"), (9, 1, "keep")], schema)
+    batches = [[] for _ in range(3)]
+    for r in rows:
+        batches[rnd.randrange(3)].append(r)
+    rnd.shuffle(batches)
+    state = target
+    for b in batches:
+        if b:
+            state = merge_greatest(state, spark.createDataFrame(b, schema), ["k"], ["ts"])
+    once = merge_greatest(target, spark.createDataFrame(rows, schema), ["k"], ["ts"])
+    assert sorted(map(tuple, state.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
