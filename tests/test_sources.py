@@ -56,3 +56,13 @@ def test_split_scan_covers_every_row_once(spark, sf001):
         assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     plan = split_scan(spark, lambda: src, "TxnID", 4)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(TxnID), GreaterThanOrEqual(TxnID" in plan
+
+
+def test_discovery_over_jdbc_needs_one_usable_connection(spark, sf001):
+    from lakeload.plans.discovery import discover_connection
+    from lakeload.sources.control import control_table
+    conns = control_table(spark, sf001, "connection_metadata")
+    tables = control_table(spark, sf001, "table_metadata")
+    for connection_id in ("web_mysql", "legacy_syb", "no_such_connection"):
+        with pytest.raises(ValueError):
+            discover_connection(spark, conns, tables, connection_id, "webshop", "bronze_web")
