@@ -194,6 +194,8 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
     elif mode in ("upsert", "upsert_new"):
         if not keys:
             raise LoadError("merge needs primary key columns")
+        # A NULL key matches nothing and would merge unrelated rows: fail.
+        batch = enforce_not_null(batch, keys)
         if exists and batch.isEmpty():
             # Nothing to merge: the published version stays as it is.
             rows = 0

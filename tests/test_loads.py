@@ -177,3 +177,15 @@ def test_mark_is_kept_with_the_target(spark, scratch):
     more = spark.createDataFrame([(4, ts(9), "d", "x")], SCHEMA)
     load_table(spark, s, reader_of(more), scratch)
     assert current_mark(spark, target, "ts") == spark.table(s.target_name).agg(F.max("ts")).first()[0]
+
+
+def test_merge_with_a_null_key_fails_and_keeps_the_target(spark, scratch):
+    s = spec(table_type="full", write_mode="merge", mode="upsert", watermark_column="TS",
+             columns=(ColumnSpec("ID", "id", "long", True, 1),
+                      ColumnSpec("TS", "ts", "timestamp", True, 2)))
+    good = spark.createDataFrame([(1, ts(1), "a", "x")], SCHEMA)
+    load_table(spark, s, reader_of(good), scratch)
+    bad = spark.createDataFrame([(None, ts(2), "b", "y"), (2, ts(2), "c", "y")], SCHEMA)
+    with pytest.raises(Exception, match="NULL in non-nullable column id"):
+        load_table(spark, s, reader_of(bad), scratch)
+    assert rows(spark.table(s.target_name).select("id", "v")) == [(1, "a")]
