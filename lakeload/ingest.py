@@ -183,10 +183,12 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
         got = obs.get
         rows, new_mark = got["rows"], got.get("mark")
     elif mode == "append":
-        current = spark.table(target.name)
-        if {c.lower() for c in current.columns} != {c.lower() for c in batch.columns}:
-            raise LoadError(f"source columns {batch.columns} do not match target "
-                            f"columns {current.columns}")
+        current = spark.table(quote_name(target.name))
+        have = {(f.name.lower(), f.dataType) for f in current.schema.fields}
+        came = {(f.name.lower(), f.dataType) for f in batch.schema.fields}
+        if have != came:
+            raise LoadError(f"source columns {sorted(came - have, key=str)} do not match target "
+                            f"columns {sorted(have - came, key=str)}")
         append_files(spark, arranged(batch).observe(obs, *metrics), target)
         got = obs.get
         rows = got["rows"]

@@ -189,3 +189,16 @@ def test_merge_with_a_null_key_fails_and_keeps_the_target(spark, scratch):
     with pytest.raises(Exception, match="NULL in non-nullable column id"):
         load_table(spark, s, reader_of(bad), scratch)
     assert rows(spark.table(s.target_name).select("id", "v")) == [(1, "a")]
+
+
+def test_append_with_drifted_schema_fails(spark, scratch):
+    s = spec(table_type="incremental", mode="append", write_mode="append", watermark_column="TS")
+    load_table(spark, s, reader_of(spark.createDataFrame([(1, ts(1), "a", "x")], SCHEMA)), scratch)
+    extra = spark.createDataFrame([(2, ts(2), "b", "y", 5)], SCHEMA + ", EXTRA int")
+    with pytest.raises(Exception, match="do not match"):
+        load_table(spark, s, reader_of(extra), scratch)
+    retyped = spark.createDataFrame([(3, ts(3), 7, "z")], "ID long, TS timestamp, V int, P string")
+    s2 = dataclasses.replace(s, columns=tuple(c for c in s.columns if c.column_name != "V"))
+    with pytest.raises(Exception, match="do not match"):
+        load_table(spark, s2, reader_of(retyped), scratch)
+    assert rows(spark.table(s.target_name).select("id")) == [(1,)]
