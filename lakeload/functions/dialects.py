@@ -28,6 +28,7 @@ def dialect(type_col: Column | str) -> Column:
 
 
 def is_supported(dialect_col: Column) -> Column:
+    """Whether a dialect is one of the supported ten."""
     return F.coalesce(dialect_col.isin(*DIALECTS), F.lit(False))
 
 

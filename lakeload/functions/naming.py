@@ -16,6 +16,7 @@ DEFAULT_CRON = "0 2 * * *"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -45,6 +45,8 @@ REPORT_SCHEMA = T.StructType(REPORT_FIELDS)
 
 
 def target_of(spec: TableSpec, lake_root: str) -> TargetTable:
+    """The target of a spec: its catalog name and the folder of its versions below
+    ``lake_root``."""
     return TargetTable(name=spec.target_name,
                        path=f"{lake_root.rstrip('/')}/{spec.target_table_name}",
                        partition_column=spec.partition,
@@ -278,6 +280,7 @@ def run_specs(spark: SparkSession, specs: list[TableSpec], reader: SourceReader,
 
 
 def report_frame(spark: SparkSession, report: list[dict], with_errors: bool = False) -> DataFrame:
+    """The load report as a DataFrame, one row per table."""
     rows = [tuple(r.get(f.name) for f in REPORT_SCHEMA.fields) for r in report]
     df = spark.createDataFrame(rows, REPORT_SCHEMA)
     return df if with_errors else df.drop("error")

@@ -27,10 +27,12 @@ EMPLOYEES_TABLE_ID = "hr_oracle_SRC_EMPLOYEES"
 
 
 def read_data(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def controls(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The connection, table and column control tables of a data folder."""
     names = ("connection_metadata", "table_metadata", "column_metadata")
     return {n: control_table(spark, data_dir, n) for n in names}
 
@@ -52,6 +54,7 @@ def spec_for(spark: SparkSession, data_dir: str, table_id: str, **overrides) ->
 
 
 def with_mode(spec: TableSpec, table_type: str, write_mode: str) -> TableSpec:
+    """A spec loaded with another load type and write mode."""
     modes = {("full", "overwrite"): "replace", ("full", "merge"): "upsert",
              ("incremental", "append"): "append", ("incremental", "merge"): "upsert_new"}
     return dataclasses.replace(spec, table_type=table_type, write_mode=write_mode,
@@ -59,6 +62,7 @@ def with_mode(spec: TableSpec, table_type: str, write_mode: str) -> TableSpec:
 
 
 def lake_root(spark: SparkSession, label: str) -> str:
+    """A fresh lake folder for one run of a job."""
     return f"{new_run_dir(spark, label)}/lake"
 
 

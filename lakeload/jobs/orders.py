@@ -40,6 +40,7 @@ def load_orders(spark: SparkSession, source: DataFrame, lake_root: str,
 
 def orders_target(spark: SparkSession, data_dir: str, lake_root: str,
                   spec: TableSpec | None = None) -> DataFrame:
+    """The published orders target read back, columns in source order."""
     spec = spec or orders_spec()
     columns = renamed_source(spec, read_data(spark, data_dir, "orders")).columns
     return snapshot(spark, target_of(spec, lake_root), columns)

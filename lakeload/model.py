@@ -14,6 +14,8 @@ from lakeload.functions.naming import split_names
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """One registered column: its source name, target name, declared type and
+    nullability."""
     column_name: str
     final_name: str
     type: str
@@ -24,6 +26,8 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Everything one load of a table needs, from its control rows: names, load type and
+    write mode, key, watermark and layout fields, connection and columns."""
     table_id: str
     connection_id: str | None
     table_name: str | None

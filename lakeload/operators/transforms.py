@@ -19,6 +19,7 @@ class LoadError(Exception):
 
 
 def quoted(name: str) -> Column:
+    """A column reference that is safe for any name (dots, spaces, backticks)."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 

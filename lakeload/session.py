@@ -81,6 +81,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -104,6 +105,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file (a marker), or None when it is missing."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None

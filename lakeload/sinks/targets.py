@@ -37,10 +37,12 @@ class TargetTable:
 
 
 def quote_name(name: str) -> str:
+    """A possibly qualified name with each part quoted as an identifier."""
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows the table ``name``."""
     return spark.catalog.tableExists(name)
 
 
@@ -68,11 +70,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def new_version_dir(target: TargetTable) -> str:
+    """A fresh, time-stamped version folder below the target path."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{target.path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def ddl_columns(schema: T.StructType, not_null: set[str] | None = None) -> str:
+    """Column definitions of a CREATE TABLE statement."""
     not_null = {c.lower() for c in (not_null or set())}
     parts = []
     for f in schema.fields:
@@ -82,6 +86,7 @@ def ddl_columns(schema: T.StructType, not_null: set[str] | None = None) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str | None, root: str) -> None:
+    """Create the target database if missing, with an explicit location."""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} "
                   f"LOCATION '{root.rstrip('/')}/_databases/{database}.db'")
@@ -116,6 +121,7 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
 
 def write_files(df: DataFrame, directory: str, partition_column: str | None,
                 mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet files below ``directory``, partitioned when asked."""
     writer = df.write.mode(mode)
     if partition_column:
         writer = writer.partitionBy(partition_column)

@@ -59,6 +59,7 @@ CONTROL_KEYS = {
 
 
 def control_schema(name: str) -> T.StructType:
+    """The fixed schema of a control table."""
     return T.StructType.fromDDL(CONTROL_SCHEMAS[name])
 
 

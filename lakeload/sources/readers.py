@@ -50,6 +50,7 @@ def split_filters(column: str, bounds: list[int]) -> list:
 
 
 def even_cuts(lower: int, upper: int, n: int) -> list[int]:
+    """Cut points of ``n`` equal-width ranges between two bounds."""
     if n <= 1 or upper <= lower:
         return []
     width = (upper - lower) / n
@@ -127,6 +128,8 @@ def _integral_key(spark: SparkSession, opts: dict, table: str, spec: TableSpec)
 
 
 def source_bounds(spark: SparkSession, opts: dict, table: str, column: str):
+    """The source's minimum and maximum of ``column``, from one aggregate query run in
+    the database."""
     q = '"' + column.replace('"', '""') + '"'
     row = (spark.read.format("jdbc").options(**opts)
            .option("query", f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}")
