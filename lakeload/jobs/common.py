@@ -18,7 +18,8 @@ from lakeload.model import TableSpec
 from lakeload.operators.transforms import rename_columns
 from lakeload.plans.specs import select_tables
 from lakeload.session import new_run_dir
-from lakeload.sinks.targets import TargetTable, adopt_files, read_version, table_location
+from lakeload.sinks.targets import (TargetTable, adopt_by_reference, adopt_files, read_version,
+                                    table_location)
 from lakeload.sources.control import control_table
 
 # Control rows of the two extracts the data folder carries.
@@ -68,12 +69,17 @@ def lake_root(spark: SparkSession, label: str) -> str:
 
 def adopt_existing_target(spark: SparkSession, data_dir: str, name: str, spec: TableSpec,
                           root: str) -> TargetTable:
-    """Publish the existing target kept in the data folder as the first
-    version of the spec's target, so loads can append to or merge into it
-    without ever writing to the data folder."""
+    """Make the existing target kept in the data folder the current version
+    of the spec's target without ever writing to the data folder: loads that
+    write a new version (full loads, merges) read it where it is; appends,
+    which add files to the current version, get a copy in the lake."""
     target = target_of(spec, root)
-    existing = read_data(spark, data_dir, name)
-    adopt_files(spark, existing, target, spec.not_null)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    existing = spark.read.parquet(path)
+    if spec.mode in ("replace", "upsert", "upsert_new"):
+        adopt_by_reference(spark, path, existing.schema, target)
+    else:
+        adopt_files(spark, existing, target, spec.not_null)
     return target
 
 

@@ -46,16 +46,28 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+# Table property naming the target path a catalog entry belongs to.
+LAKE_PATH_PROPERTY = "lakeload.lake_path"
+
+
+def _under(location: str, root: str) -> bool:
+    norm = location.replace("file:", "").rstrip("/")
+    root = root.replace("file:", "").rstrip("/")
+    return norm == root or norm.startswith(root + "/")
+
+
 def target_exists(spark: SparkSession, target: TargetTable) -> bool:
     """A published version of ``target`` exists: the catalog name is there and
-    points below the target's own path (an entry pointing elsewhere belongs
-    to another lake and is replaced on publish)."""
+    belongs to the target's path, either pointing below it or adopted for it
+    by reference. An entry of another lake is replaced on publish."""
     location = table_location(spark, target.name)
     if location is None:
         return False
-    norm = location.replace("file:", "").rstrip("/")
-    root = target.path.replace("file:", "").rstrip("/")
-    return norm == root or norm.startswith(root + "/")
+    if _under(location, target.path):
+        return True
+    props = {r["key"]: r["value"] for r in
+             spark.sql(f"SHOW TBLPROPERTIES {quote_name(target.name)}").collect()}
+    return props.get(LAKE_PATH_PROPERTY) == target.path
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -103,9 +115,10 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
         spark.sql(f"ALTER TABLE {quote_name(target.name)} SET LOCATION '{version_dir}'")
         spark.catalog.refreshTable(quote_name(target.name))
         return
-    props = ""
+    props = f" TBLPROPERTIES ('{LAKE_PATH_PROPERTY}' = '{target.path}'"
     if target.primary_key:
-        props = f" TBLPROPERTIES ('primary_key' = '{','.join(target.primary_key)}')"
+        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
+    props += ")"
     part = f" PARTITIONED BY ({quote_name(target.partition_column)})" if target.partition_column else ""
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
     spark.sql(f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema, not_null)}) "
@@ -166,6 +179,9 @@ def append_files(spark: SparkSession, df: DataFrame, target: TargetTable) -> str
     location = table_location(spark, target.name)
     if location is None:
         raise ValueError(f"target {target.name} does not exist")
+    if not _under(location, target.path):
+        raise ValueError(f"target {target.name} reads {location}, which it does not own; "
+                         "a replacing load must publish it into its path before appends")
     write_files(df, location, target.partition_column, mode="append")
     if target.partition_column:
         spark.catalog.recoverPartitions(target.name)
@@ -178,3 +194,18 @@ def adopt_files(spark: SparkSession, source: DataFrame, target: TargetTable,
     """Make existing target data (for example an extract of a target kept
     elsewhere) the first published version of ``target``, by copying it."""
     return write_and_publish(spark, source, target, not_null)
+
+
+def adopt_by_reference(spark: SparkSession, location: str, schema: T.StructType,
+                       target: TargetTable) -> None:
+    """Register existing files at ``location`` as the current version of
+    ``target`` without copying them. Loads that write a new version (full
+    loads, merges) can read it; appends refuse to write there, and no load
+    ever changes or removes the referenced files."""
+    ensure_database(spark, target.database, target.path)
+    props = f"'{LAKE_PATH_PROPERTY}' = '{target.path}'"
+    if target.primary_key:
+        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
+    spark.sql(f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema)}) USING parquet "
+              f"LOCATION '{location}' TBLPROPERTIES ({props})")
