@@ -202,3 +202,23 @@ def test_append_with_drifted_schema_fails(spark, scratch):
     with pytest.raises(Exception, match="do not match"):
         load_table(spark, s2, reader_of(retyped), scratch)
     assert rows(spark.table(s.target_name).select("id")) == [(1,)]
+
+
+def test_referenced_target_is_read_but_never_written(spark, scratch):
+    from lakeload.ingest import target_of
+    from lakeload.sinks.targets import adopt_by_reference, append_files
+    existing = os.path.join(scratch, "existing")
+    spark.createDataFrame([(1, ts(1), "old", "x")], "id long, ts timestamp, v string, p string") \
+        .write.parquet(existing)
+    before = sorted(os.listdir(existing))
+    s = spec(table_type="full", write_mode="merge", mode="upsert", watermark_column="TS")
+    target = target_of(s, os.path.join(scratch, "lake"))
+    adopt_by_reference(spark, existing, spark.read.parquet(existing).schema, target)
+    with pytest.raises(ValueError, match="does not own"):
+        append_files(spark, spark.read.parquet(existing), target)
+    src = spark.createDataFrame([(1, ts(2), "new", "x"), (2, ts(2), "two", "y")], SCHEMA)
+    load_table(spark, s, reader_of(src), os.path.join(scratch, "lake"))
+    assert rows(spark.table(s.target_name).select("id", "v")) == [(1, "new"), (2, "two")]
+    assert table_location(spark, s.target_name).replace("file:", "").startswith(
+        os.path.join(scratch, "lake"))
+    assert sorted(os.listdir(existing)) == before
