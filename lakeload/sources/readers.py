@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lakeload.model import TableSpec
 from lakeload.operators.transforms import LoadError, quoted
+from lakeload.session import path_exists
 
 SourceReader = Callable[[TableSpec], DataFrame]
 
@@ -146,10 +147,9 @@ def file_reader(spark: SparkSession, root: str, fmt: str = "parquet") -> SourceR
         if not spec.table_name:
             raise LoadError(f"table {spec.table_id} has no source table name")
         path = f"{root.rstrip('/')}/{spec.table_name.lower()}.{fmt}"
-        try:
-            return spark.read.format(fmt).load(path)
-        except Exception as exc:  # missing extract: report, do not crash the run
-            raise LoadError(f"source {spec.source_table} is not available: {exc}") from exc
+        if not path_exists(spark, path):
+            raise LoadError(f"source {spec.source_table} is not available at {path}")
+        return spark.read.format(fmt).load(path)
 
     return read
 
