@@ -25,6 +25,8 @@ from lakeload.llm import text
 
 SPACE = "▁"
 SLICE_BYTES = 8 << 20
+# Words whose ids a task remembers from one batch to the next; common words come early.
+REMEMBERED = 200_000
 
 
 class PieceModel:
@@ -60,6 +62,7 @@ class PieceModel:
         self.merge = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.names = [p.piece for p in proto.pieces]
         self.joins: dict[int, bool] = {}
+        self.words: dict[bytes, list[int]] = {}
 
     def follows(self, left: int, right: int) -> bool:
         """Whether merging the text of the two pieces gives just them."""
@@ -77,14 +80,15 @@ class PieceModel:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the distinct ``words`` and the number of ids of each."""
-        marked = [w.decode().replace(" ", SPACE) for w in words]
-        found: list[list[int]] = [[]] * len(words)
+        found = [self.words.get(w, ()) for w in words]
+        new = [i for i, ids in enumerate(found) if not ids]
+        marked = {i: words[i].decode().replace(" ", SPACE) for i in new}
         # last[i]: the piece that ends the best segmentation of the first i
         # characters (-1: a character the model lacks); start[i]: where it begins;
         # reach[i]: the earliest begin from which a piece may run past i.
         last, start, reach, before = [-1], [0], [0], ""
         get, stems, joins = self.ids.get, self.stems, self.joins.get
-        for w in sorted(range(len(marked)), key=marked.__getitem__):
+        for w in sorted(new, key=marked.__getitem__):
             word, same = marked[w], 0
             for x, y in zip(before, word, strict=False):
                 if x != y:
@@ -118,6 +122,8 @@ class PieceModel:
                 end = start[end]
             found[w] = ids[::-1]
             before = word
+        for w in new[:REMEMBERED - len(self.words)]:
+            self.words[words[w]] = found[w]
         counts = np.array([len(x) for x in found], np.int64)
         return np.array([i for x in found for i in x], np.int32), counts
 
