@@ -24,9 +24,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from lakeload.llm import text
 
 SPACE = "▁"
-SLICE_BYTES = 8 << 20
+# Pieces decoded at once.
+SLICE_PIECES = 1 << 20
 # Words whose ids a task remembers from one batch to the next; common words come early.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class PieceModel:
@@ -66,7 +67,7 @@ class PieceModel:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether merging the text of the two pieces gives just them."""
-        if len(self.joins) > 1_000_000:
+        if len(self.joins) > 400_000:
             self.joins.clear()
         known = left < 0 or self.merge.encode(self.names[left] + self.names[right]) == [left, right]
         self.joins[left << 32 | right] = known
@@ -139,7 +140,7 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text", to: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         for batch in batches:
-            for part in text.slices(batch, "text", SLICE_BYTES):
+            for part in text.slices(batch, "text"):
                 values = part.column("text")
                 if model.prefix:
                     values = pa.array([" " + x if x else x for x in values.to_pylist()], pa.string())
@@ -168,15 +169,16 @@ def decode_ids(encoded: DataFrame, model_file: str, column: str = "ids", to: str
         surface, cut = pa.array(model.surface, pa.binary()), int(model.prefix)
         size = np.array([len(x) for x in model.surface], np.int64)
         for batch in batches:
-            values = batch.column("ids")
-            flat = values.flatten()
-            ends = np.concatenate([[0], np.cumsum(values.value_lengths().fill_null(0).to_numpy())]).astype(np.int64)
-            at = np.concatenate([[0], np.cumsum(size[flat.to_numpy()])])[ends]
-            held = surface.take(flat)
-            data = held.buffers()[2].to_pybytes()[:at[-1]] if len(held) and held.buffers()[2] else b""
-            texts = [None if null else data[a + cut:b].decode(errors="replace") if b > a else ""
-                     for a, b, null in zip(at, at[1:], values.is_null().to_pylist(), strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+            for part in text.slices(batch, "ids", SLICE_PIECES):
+                values = part.column("ids")
+                flat = values.flatten()
+                ends = np.concatenate([[0], np.cumsum(values.value_lengths().fill_null(0).to_numpy())]).astype(np.int64)
+                at = np.concatenate([[0], np.cumsum(size[flat.to_numpy()])])[ends]
+                held = surface.take(flat)
+                data = held.buffers()[2].to_pybytes()[:at[-1]] if len(held) and held.buffers()[2] else b""
+                texts = [None if null else data[a + cut:b].decode(errors="replace") if b > a else ""
+                         for a, b, null in zip(at, at[1:], values.is_null().to_pylist(), strict=False)]
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     names = [c for c in encoded.columns if c != to]
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(column).alias("ids"))

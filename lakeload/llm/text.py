@@ -29,8 +29,10 @@ _MASK = np.array([0] + [(1 << (8 * k)) - 1 for k in range(1, 9)], dtype=np.uint6
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``limit`` bytes of text."""
-    _, offsets = buffers(batch.column(column))
+    """Cut a batch into runs of rows holding about ``limit`` bytes of text, or
+    ``limit`` entries of a list column."""
+    values = batch.column(column)
+    offsets = values.offsets.to_numpy() if pa.types.is_list(values.type) else buffers(values)[1]
     row = 0
     while row < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
