@@ -28,11 +28,12 @@ from lakeload.operators.layout import layout
 from lakeload.operators.merge import merge_replace
 from lakeload.operators.transforms import (LoadError, conform_types, enforce_not_null,
                                            latest_per_key, quoted, rename_columns,
-                                           watermark_filter)
+                                           typed_literal, watermark_filter)
 from lakeload.plans.specs import load_specs, select_tables
 from lakeload.session import workspace_root
-from lakeload.sinks.targets import (TargetTable, append_files, quote_name, read_table,
-                                    target_exists, write_and_publish)
+from lakeload.sinks.targets import (MARK_COLUMN_PROPERTY, MARK_PROPERTY, TargetTable, append_files,
+                                    catalog_name, quote_name, read_table, target_exists,
+                                    write_and_publish)
 from lakeload.sources.readers import SourceReader
 
 REPORT_FIELDS = [
@@ -47,7 +48,7 @@ REPORT_SCHEMA = T.StructType(REPORT_FIELDS)
 def target_of(spec: TableSpec, lake_root: str) -> TargetTable:
     """The target of a spec: its catalog name and the folder of its versions below
     ``lake_root``."""
-    return TargetTable(name=spec.target_name,
+    return TargetTable(name=catalog_name(spec.target_name, lake_root),
                        path=f"{lake_root.rstrip('/')}/{spec.target_table_name}",
                        partition_column=spec.partition,
                        primary_key=tuple(spec.keys))
@@ -83,12 +84,6 @@ def _final_in(df: DataFrame, name: str | None) -> str | None:
     raise LoadError(f"column {name} is not in the loaded data")
 
 
-# Table properties holding the high-water mark a load wrote, so the next run
-# reads it instead of scanning the target's watermark column.
-MARK_PROPERTY = "lakeload.high_watermark"
-MARK_COLUMN_PROPERTY = "lakeload.high_watermark_column"
-
-
 def _mark_text(value, dtype: T.DataType) -> str:
     if value is None:
         return "none"
@@ -138,15 +133,21 @@ def current_mark(spark: SparkSession, target: TargetTable, column: str):
     """High-water mark of a published target, or None when it is missing or
     holds no stamped row. A mark of zero or the epoch is still a mark.
 
-    The mark recorded by the load that wrote the target is read from its
-    properties; only a target without one (written elsewhere) is scanned."""
+    The mark recorded by the last load is a lower bound: a load that was stopped
+    after adding its files has not recorded theirs. The greatest value above it
+    is looked up with a pushed-down filter, which skips the files below."""
     if not target_exists(spark, target):
         return None
+    table, known = spark.table(quote_name(target.name)), None
     props = {r["key"]: r["value"] for r in
              spark.sql(f"SHOW TBLPROPERTIES {quote_name(target.name)}").collect()}
     if props.get(MARK_COLUMN_PROPERTY, "").lower() == column.lower() and MARK_PROPERTY in props:
-        return _mark_value(props[MARK_PROPERTY], _column_type(spark, target, column))
-    return spark.table(quote_name(target.name)).agg(F.max(quoted(column))).first()[0]
+        dtype = _column_type(spark, target, column)
+        known = _mark_value(props[MARK_PROPERTY], dtype)
+        if known is not None:
+            table = table.where(quoted(column) > typed_literal(known, dtype))
+    newer = table.agg(F.max(quoted(column))).first()[0]
+    return known if newer is None else newer
 
 
 def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
@@ -155,6 +156,8 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
     target = target_of(spec, lake_root)
     source = reader(spec)
     exists = target_exists(spark, target)
+    if exists and spec.mode == "append" and spark.table(quote_name(target.name)).isEmpty():
+        exists = False  # created but never loaded: the first load defines the schema
     wm_final = spec.final(spec.watermark) if spec.watermark else None
     mode = spec.mode
     mark = None
@@ -249,7 +252,7 @@ def _load_entry(spark: SparkSession, group: list[TableSpec], reader: SourceReade
         try:
             entry = load_table(spark, spec, reader, lake_root)
         except Exception as exc:  # report and continue with the next table
-            entry.update(mode=spec.mode, status="failed", error=str(exc).splitlines()[0][:500])
+            entry.update(mode=spec.mode, status="failed", error=str(exc) or type(exc).__name__)
     return entry
 
 

@@ -9,6 +9,7 @@ they produced as a DataFrame.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,7 +19,7 @@ from lakeload.model import TableSpec
 from lakeload.operators.transforms import rename_columns
 from lakeload.plans.specs import select_tables
 from lakeload.session import new_run_dir
-from lakeload.sinks.targets import (TargetTable, adopt_by_reference, adopt_files, read_version,
+from lakeload.sinks.targets import (Lake, TargetTable, adopt_by_reference, adopt_files, quote_name, read_version,
                                     table_location)
 from lakeload.sources.control import control_table
 
@@ -63,8 +64,9 @@ def with_mode(spec: TableSpec, table_type: str, write_mode: str) -> TableSpec:
 
 
 def lake_root(spark: SparkSession, label: str) -> str:
-    """A fresh lake folder for one run of a job."""
-    return f"{new_run_dir(spark, label)}/lake"
+    """A fresh lake for one run of a job: a folder and databases of its own, so
+    a run never meets the tables of a real catalog or of another run."""
+    return Lake(f"{new_run_dir(spark, label)}/lake", uuid.uuid4().hex[:8])
 
 
 def adopt_existing_target(spark: SparkSession, data_dir: str, name: str, spec: TableSpec,
@@ -88,7 +90,7 @@ def snapshot(spark: SparkSession, target: TargetTable, columns: list[str]) -> Da
     ``columns`` order. Reading the directory (not the catalog name) keeps the
     result stable if the name is later re-pointed."""
     location = table_location(spark, target.name)
-    table_schema = spark.table(target.name).schema
+    table_schema = spark.table(quote_name(target.name)).schema
     by_lower = {f.name.lower(): f for f in table_schema.fields}
     schema = T.StructType([by_lower[c.lower()] for c in columns])
     part = target.partition_column

@@ -17,7 +17,7 @@ from lakeload.plans import specs as SP
 from lakeload.plans import suggest as SUG
 from lakeload.plans import validation as VAL
 from lakeload.plans.collapse import collapse_table_rows
-from lakeload.session import new_run_dir, workspace_root
+from lakeload.session import new_run_dir, path_exists, workspace_root
 from lakeload.sources.control import (control_schema, control_table, conform_to_schema,
                                       read_control_table, write_control_table)
 
@@ -90,8 +90,11 @@ def control_store(spark: SparkSession, data_dir: str, names: list[str], label: s
 def append_control_rows(spark: SparkSession, store: str, name: str, batch: DataFrame,
                         keys: list[str]) -> DataFrame:
     """Append the batch rows whose key the control table lacks, in one write
-    (one commit), and return the table as it now stands."""
+    (one commit), and return the table as it now stands. A control table that
+    the store lacks is created first, empty, with its fixed schema."""
     location = f"{store}/{name}"
+    if not path_exists(spark, location):
+        spark.createDataFrame([], control_schema(name)).write.parquet(location)
     existing = read_control_table(spark, name, location)
     new = DISC.new_rows(existing, conform_to_schema(batch, control_schema(name)), keys)
     new.write.mode("append").parquet(location)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.ingest import load_table, target_of
 from lakeload.jobs.common import (EMPLOYEES_TABLE_ID, lake_root, read_data, renamed_source,
                                   snapshot, spec_for)
-from lakeload.session import new_run_dir
 from lakeload.sinks.targets import read_table
 from lakeload.sources.readers import file_reader
 
@@ -38,6 +37,6 @@ def publish_to_target_path(spark: SparkSession, data_dir: str,
     and register it there; every replacing write goes to a fresh directory
     below that path and is switched to only once complete."""
     spec = spec_for(spark, data_dir, EMPLOYEES_TABLE_ID)
-    root = path_root or f"{new_run_dir(spark, 'employees-path')}/datalake"
+    root = path_root or lake_root(spark, "employees-path")
     load_table(spark, spec, file_reader(spark, data_dir), root)
-    return read_table(spark, spec.target_name, _columns(spark, data_dir, spec))
+    return read_table(spark, target_of(spec, root).name, _columns(spark, data_dir, spec))

@@ -1,28 +1,24 @@
 """File layout of a target write: co-location, file-count bounds, Z-order.
 
-The bounds hold however skewed the data is: rows are hash-partitioned on the
-partition value plus a spreading value with at most ``num_files`` distinct
-values, so a hot partition value is cut over several tasks and no partition
-directory can get more files than that.
+Every row gets a file number and the rows of one number are written by one task,
+so the bounds hold however skewed the data is: a hot partition value is cut over
+several files, and no partition directory can get more files than declared.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.transforms import quoted
 
-# Bits per key in the Z-order value (2**8 equal-depth buckets per key).
+# Bits per key in the Z-order value (up to 2**8 equal-depth buckets per key).
 ZORDER_BITS = 8
-# Files per partition directory when the layout fields give no bound.
-DEFAULT_FILES = 8
-# Partition columns with more values than this get one file per value.
-MAX_SIZED_VALUES = 10000
+# Rows sampled to find the buckets' cut values.
+SAMPLE_ROWS = 10_000
+# Rows of one file when the layout fields declare no file count.
+ROWS_PER_FILE = 1_000_000
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -30,87 +26,77 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[quoted(c) for c in df.columns])
 
 
-def _sortable_long(c: Column, dtype: T.DataType) -> Column:
-    """Order-preserving numeric image of a value (NULL lowest)."""
-    if isinstance(dtype, (T.StringType, T.VarcharType, T.CharType, T.BinaryType)):
-        raw = c.cast("binary") if not isinstance(dtype, T.BinaryType) else c
-        # First seven bytes, right-padded, read as a big-endian number.
-        prefix = F.rpad(F.hex(F.substring(raw, 1, 7)), 14, "0")
-        value = F.conv(prefix, 16, 10).cast("double")
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        value = F.unix_micros(c.cast("timestamp")).cast("double")
-    elif isinstance(dtype, T.DateType):
-        value = F.unix_date(c).cast("double")
-    elif isinstance(dtype, T.BooleanType):
-        value = c.cast("int").cast("double")
-    else:
-        value = c.cast("double")
-    return F.coalesce(value, F.lit(-1.7976931348623157e308))
+def _comparable(c: Column, dtype: T.DataType) -> Column:
+    """The value in a type whose literals mean the same on the driver: whole
+    text and numbers as they are, moments and days as numbers."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    return c
+
+
+def cut_values(values: list, buckets: int) -> list:
+    """At most ``buckets - 1`` ascending values that cut the sampled ``values``
+    into parts of equal size; NULLs are left out."""
+    known = sorted(v for v in values if v is not None and v == v)
+    cuts = {known[len(known) * i // buckets] for i in range(1, buckets)} if known else set()
+    return sorted(cuts - set(known[:1]))
+
+
+def _bucket(c: Column, cuts: list, numbers: list[int]) -> Column:
+    """The number of the bucket of a value, by a balanced tree of comparisons."""
+    if not cuts:
+        return F.lit(numbers[0])
+    middle = len(cuts) // 2
+    return F.when(c >= F.lit(cuts[middle]), _bucket(c, cuts[middle + 1:], numbers[middle + 1:])).otherwise(
+        _bucket(c, cuts[:middle], numbers[:middle + 1]))
 
 
 def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
                 bits: int = ZORDER_BITS, stats: DataFrame | None = None) -> DataFrame:
     """Add the Z-order (bit-interleaved) value of ``keys`` as column ``out``.
 
-    Each key is first mapped to an equal-depth bucket in ``[0, 2**bits)``:
-    approximate quantiles from one aggregate pass give the cut points (at most
-    ``2**bits - 1`` numbers per key whatever the data size), and the bucket
-    is found by binary search in the JVM (``Bucketizer``). Skewed or
-    clustered values therefore still spread over the whole range. The bucket
-    columns are materialised once and the bits interleaved from them.
-    ``stats`` (rows with the key columns whose distribution matches ``df``,
-    such as the inputs of a merge) spares recomputing ``df`` for the
-    quantiles.
+    Each key is mapped to equal-depth buckets, cut at values of a bounded random
+    sample and compared whole, text included. A key with few values spreads them
+    over the whole range, so that it counts as much as the others; NULL comes
+    first. ``stats`` (rows with the key columns whose distribution matches
+    ``df``, such as the inputs of a merge) spares computing ``df`` for the
+    sample. An empty input has a single bucket.
     """
     fields = {f.name.lower(): f for f in df.schema.fields}
-    images = [f"_img{i}" for i in range(len(keys))]
-    buckets = [f"_bkt{i}" for i in range(len(keys))]
-    with_images = df
-    for name, k in zip(images, keys):
-        f = fields[k.lower()]
-        with_images = with_images.withColumn(name, _sortable_long(quoted(f.name), f.dataType))
-    n = 2 ** bits
-    probs = [i / n for i in range(1, n)]
-    sample = with_images
-    if stats is not None:
-        sfields = {f.name.lower(): f for f in stats.schema.fields}
-        sample = stats.select(*[_sortable_long(quoted(sfields[k.lower()].name),
-                                               sfields[k.lower()].dataType).alias(name)
-                                for name, k in zip(images, keys)])
-    row = sample.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in images]).first()
-    splits = [[float("-inf")] + sorted(set(row[c] or [])) + [float("inf")] for c in images]
-    bucketed = Bucketizer(splitsArray=splits, inputCols=images, outputCols=buckets,
-                          handleInvalid="keep").transform(with_images)
-    k = len(buckets)
+    chosen = [fields[k.lower()] for k in keys]
+    source = stats if stats is not None else df
+    sample = source.select(*[_comparable(quoted(f.name), f.dataType).alias(f"k{i}") for i, f in enumerate(chosen)])
+    rows = sample.orderBy(F.rand(7)).limit(SAMPLE_ROWS).collect()
+    buckets = []
+    for i, f in enumerate(chosen):
+        cuts = cut_values([r[i] for r in rows], 2 ** bits)
+        numbers = [n * (2 ** bits - 1) // max(len(cuts), 1) for n in range(len(cuts) + 1)]
+        value = _comparable(quoted(f.name), f.dataType)
+        buckets.append(F.when(value.isNull(), 0).otherwise(_bucket(value, cuts, numbers)).alias(f"_bkt{i}"))
     z = F.lit(0).cast("long")
     for bit in range(bits):
-        for j, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(F.col(b).cast("long"), bit).bitwiseAND(F.lit(1)),
-                                bit * k + (k - 1 - j))
+        for j in range(len(buckets)):
+            piece = F.shiftleft(F.shiftright(F.col(f"_bkt{j}").cast("long"), bit).bitwiseAND(F.lit(1)),
+                                bit * len(buckets) + (len(buckets) - 1 - j))
             z = z.bitwiseOR(piece)
-    return bucketed.withColumn(out, z).drop(*images, *buckets)
-
-
-def files_per_value(counts_from: DataFrame, partition_column: str, n: int,
-                    max_values: int = MAX_SIZED_VALUES) -> Column | None:
-    """Files to write for each partition value: proportional to its rows,
-    from 1 up to ``n`` for the largest value. Counted with one aggregate over
-    the partition column alone (a column-pruned scan of the inputs). Returns
-    an expression giving the count per row, or None when the column has more
-    than ``max_values`` values (each value then gets one file)."""
-    p = quoted(partition_column)
-    rows = (counts_from.groupBy(p.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-            .limit(max_values + 1).collect())
-    if not rows or len(rows) > max_values:
-        return None
-    top = max(r["_n"] for r in rows)
-    size = {r["_v"]: max(1, min(n, math.ceil(n * r["_n"] / top))) for r in rows}
-    null_size = size.pop(None, 1)
-    if not size:
-        return F.lit(null_size)
-    lookup = F.create_map(*[x for k, v in size.items() for x in (F.lit(k), F.lit(v))])
-    return F.when(p.isNull(), F.lit(null_size)).otherwise(
-        F.coalesce(F.element_at(lookup, p), F.lit(1)))
+    return df.select("*", *buckets).withColumn(out, z).drop(*[f"_bkt{i}" for i in range(len(buckets))])
+
+
+def file_ranges(rows: DataFrame, partition_column: str | None, bound: int | None) -> DataFrame:
+    """How many files each partition value gets (``files``) and the number of
+    its first one (``first``): in proportion to its rows, up to ``bound`` for the
+    largest value, or one per ROWS_PER_FILE rows without a bound."""
+    value = quoted(partition_column) if partition_column else F.lit(0)
+    counts = rows.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    if bound:
+        files = F.ceil(F.col("_n") * bound / F.max("_n").over(Window.partitionBy()))
+    else:
+        files = F.ceil(F.col("_n") / ROWS_PER_FILE)
+    before = Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("_value", files.cast("int").alias("_files")).withColumn(
+        "_first", F.coalesce(F.sum("_files").over(before), F.lit(0)))
 
 
 def layout(df: DataFrame, partition_column: str | None = None,
@@ -119,44 +105,45 @@ def layout(df: DataFrame, partition_column: str | None = None,
            num_files: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Arrange ``df`` for writing as the layout fields declare.
 
-    * With a partition column, each partition value is written as ``k``
-      files, ``k`` growing with its share of the rows up to ``num_files``: a
-      hot value is cut over that many tasks, small values stay one file.
+    * With a partition column, each partition value is written as files in
+      proportion to its rows, up to ``num_files`` for the largest: a hot value
+      is cut over that many tasks, small values stay one file.
     * Z-order keys (the partition column excluded) take precedence over
-      ``repartition_columns``. A value's ``k`` files each hold one range of
-      its Z-values (rows are sorted by Z-value within files), so every file
-      covers a narrow box of the keys and its min/max statistics prune.
+      ``repartition_columns``. Each file of a value holds one range of its
+      Z-values (rows are sorted by Z-value within files), so every file covers
+      a narrow box of the keys and its min/max statistics prune.
     * Without a partition column, ``repartition_columns`` co-locate each
       value in one file and ``num_files`` bounds the file count.
 
-    Rows are hash-partitioned on (partition value, file number): no sampling
-    pass over the input (range partitioning would compute a merge twice), and
-    the same placement when a task is retried. ``stats`` (rows with the same
-    distribution, such as the inputs of a merge) spares computing ``df`` for
-    the row counts and quantiles.
+    Without ``num_files`` the number of files follows from the number of rows.
+    The file numbers come from one aggregate over the partition column, joined
+    back on it, so any number of partition values works alike. ``stats`` (rows
+    with the same distribution, such as the inputs of a merge) spares computing
+    ``df`` for the row counts and the sample.
     """
     repartition_columns = list(repartition_columns or [])
     zorder_columns = [c for c in (zorder_columns or [])
                       if partition_column is None or c.lower() != partition_column.lower()]
     n = num_files if num_files and num_files > 0 else None
-    part = [quoted(partition_column)] if partition_column else []
-    files = n or DEFAULT_FILES
-    per_value = None
-    if partition_column:
-        per_value = files_per_value(stats if stats is not None else df, partition_column, files)
-    k = per_value if per_value is not None else F.lit(1 if partition_column else files)
+    if not partition_column and not zorder_columns:
+        cols = [quoted(c) for c in repartition_columns]
+        if n:
+            return df.repartition(n, *cols)
+        return df.repartition(*cols) if cols else df
+    ranges = file_ranges(stats if stats is not None else df, partition_column, n)
+    total = ranges.agg(F.sum("_files")).first()[0] or 1
+    names = df.columns
     if zorder_columns:
-        total_bits = ZORDER_BITS * len(zorder_columns)
         out = with_zorder(df, zorder_columns, stats=stats)
-        # The file number is the Z-value scaled into k equal ranges.
-        cell = F.floor(F.col("_z").cast("double") * k / F.lit(float(2 ** total_bits)))
-        out = out.repartition(*part, cell) if part else out.repartition(files, cell)
-        return out.sortWithinPartitions(*(part + [F.col("_z")])).drop("_z")
-    if partition_column:
-        return df.repartition(*part, F.pmod(_row_hash(df), k))
-    if repartition_columns:
-        cols = [quoted(c) for c in repartition_columns]
-        return df.repartition(n, *cols) if n else df.repartition(*cols)
-    if n:
-        return df.repartition(n)
-    return df
+        share = F.col("_z").cast("double") / float(2 ** (ZORDER_BITS * len(zorder_columns)))
+    else:
+        out = df
+        share = F.pmod(_row_hash(df), F.lit(1 << 20)) / float(1 << 20)
+    out = out.withColumn("_share", share)
+    value = quoted(partition_column) if partition_column else F.lit(0)
+    out = out.join(ranges, value.eqNullSafe(F.col("_value")), "left")
+    files = F.coalesce("_files", F.lit(1))
+    number = (F.coalesce("_first", F.lit(0)) + F.floor(F.col("_share") * files)).cast("int")
+    out = out.repartitionById(int(total), F.pmod(number, F.lit(int(total))))
+    order = ([quoted(partition_column)] if partition_column else []) + (["_z"] if zorder_columns else [])
+    return out.sortWithinPartitions(*order).select(*[quoted(c) for c in names])

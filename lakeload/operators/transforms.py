@@ -7,6 +7,7 @@ column expressions inside one projection, so they stay in whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,8 @@ def _lossless_cast(c: Column, name: str, src: T.DataType, dst: T.DataType) -> Co
     lost = c.isNotNull() & casted.isNull()
     if isinstance(src, _NUMERIC) and isinstance(dst, _NUMERIC):
         lost = lost | (c.isNotNull() & (casted.try_cast(src) != c))
+    if isinstance(src, (T.TimestampType, T.TimestampNTZType)) and isinstance(dst, T.DateType):
+        lost = lost | (c.isNotNull() & (casted.cast(src) != c))
     message = F.concat(F.lit(f"value of column {name} cannot be converted to "
                              f"{dst.simpleString()} without loss: "), c.cast("string"))
     return F.when(lost, F.raise_error(message).cast(dst)).otherwise(casted)
@@ -70,7 +73,8 @@ def conform_types(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
         if dst is None or dst == field.dataType:
             cols.append(c)
         elif isinstance(dst, (T.VarcharType, T.CharType)) and isinstance(field.dataType, T.StringType):
-            cols.append(c)
+            message = F.lit(f"text of column {field.name} is longer than {dst.length} characters")
+            cols.append(F.when(F.length(c) > dst.length, F.raise_error(message)).otherwise(c).alias(field.name))
         else:
             cols.append(_lossless_cast(c, field.name, field.dataType, dst).alias(field.name))
     return df.select(*cols)
@@ -98,7 +102,20 @@ def watermark_filter(df: DataFrame, column: str, mark) -> DataFrame:
     """
     if mark is None:
         return df
-    return df.where(quoted(column) > F.lit(mark))
+    return df.where(quoted(column) > typed_literal(mark, df.select(quoted(column)).schema[0].dataType))
+
+
+def typed_literal(value, dtype: T.DataType) -> Column:
+    """A literal of a collected value that means the same in every time zone.
+
+    Collected moments with a zone are the driver's local time; those without
+    one are the wall-clock time itself and must not be shifted."""
+    if isinstance(value, dt.datetime) and isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime) and isinstance(dtype, T.TimestampType):
+        since = value.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
+    return F.lit(value)
 
 
 def high_watermark(df: DataFrame, column: str) -> Column:

@@ -4,7 +4,9 @@ Parquet has no transaction log, so a replacing write (full load, merge, first
 load) never touches the files readers use. It writes a complete new version
 into a fresh directory below the table's path; only after that succeeds is the
 catalog table dropped and re-created at the new directory, and its partitions
-recovered. A failed or stopped write leaves an unpublished directory that no
+recovered. A small file below the table's path holds the statement that registers
+the current version, so a stop between dropping and re-creating loses nothing. Only
+tables that this module created are ever dropped or re-pointed. A failed or stopped write leaves an unpublished directory that no
 reader sees, and the previous directory is kept. Appends add files to the
 current version through Spark's commit protocol, which publishes a job's files
 only when every task has succeeded.
@@ -19,7 +21,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeload.operators.transforms import quoted
+from lakeload.operators.transforms import LoadError, quoted
+from lakeload.session import read_text, write_text
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,27 @@ class TargetTable:
         return self.name.rsplit(".", 1)[0] if "." in self.name else None
 
 
+class Lake(str):
+    """Root folder of a lake whose databases carry a suffix of their own, so
+    that its tables never meet those of another lake in the same catalog."""
+
+    suffix: str
+
+    def __new__(cls, path: str, suffix: str) -> Lake:
+        lake = super().__new__(cls, path)
+        lake.suffix = suffix
+        return lake
+
+
+def catalog_name(name: str, lake: str) -> str:
+    """The name under which a table of ``lake`` is registered."""
+    suffix = getattr(lake, "suffix", "")
+    if not suffix:
+        return name
+    database, dot, table = name.rpartition(".")
+    return f"{database}_{suffix}{dot}{table}" if dot else f"{table}_{suffix}"
+
+
 def quote_name(name: str) -> str:
     """A possibly qualified name with each part quoted as an identifier."""
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
@@ -48,6 +72,9 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 # Table property naming the target path a catalog entry belongs to.
 LAKE_PATH_PROPERTY = "lakeload.lake_path"
+# Table properties holding the high-water mark a load wrote and its column.
+MARK_PROPERTY = "lakeload.high_watermark"
+MARK_COLUMN_PROPERTY = "lakeload.high_watermark_column"
 
 
 def _under(location: str, root: str) -> bool:
@@ -56,18 +83,44 @@ def _under(location: str, root: str) -> bool:
     return norm == root or norm.startswith(root + "/")
 
 
-def target_exists(spark: SparkSession, target: TargetTable) -> bool:
-    """A published version of ``target`` exists: the catalog name is there and
-    belongs to the target's path, either pointing below it or adopted for it
-    by reference. An entry of another lake is replaced on publish."""
+# File below the target path with the statement that registers its version.
+CURRENT_FILE = "_current.sql"
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
+
+
+def require_owned(spark: SparkSession, target: TargetTable) -> str | None:
+    """The lake path of the catalog entry with the target's name, or None if
+    there is no entry. A table that wasn't created here is left alone: the load
+    fails."""
     location = table_location(spark, target.name)
     if location is None:
-        return False
-    if _under(location, target.path):
+        return None
+    owner = _properties(spark, target.name).get(LAKE_PATH_PROPERTY)
+    if owner is None and not _under(location, target.path):
+        raise LoadError(f"table {target.name} exists and was not created by this engine; it is left as it is")
+    return owner or target.path
+
+
+def target_exists(spark: SparkSession, target: TargetTable) -> bool:
+    """A published version of ``target`` exists: the catalog name is there and
+    belongs to the target's path. An entry that is missing because a load was
+    stopped while publishing is registered again first; an entry of another
+    lake is replaced on publish."""
+    owner = require_owned(spark, target)
+    if owner is None and (statement := read_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}")):
+        ensure_database(spark, target.database, target.path)
+        _register(spark, target, statement)
         return True
-    props = {r["key"]: r["value"] for r in
-             spark.sql(f"SHOW TBLPROPERTIES {quote_name(target.name)}").collect()}
-    return props.get(LAKE_PATH_PROPERTY) == target.path
+    return owner == target.path
+
+
+def _register(spark: SparkSession, target: TargetTable, statement: str) -> None:
+    spark.sql(statement)
+    if "PARTITIONED BY" in statement:
+        spark.catalog.recoverPartitions(target.name)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -108,23 +161,26 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
             schema: T.StructType, not_null: set[str] | None = None,
             warehouse_root: str | None = None) -> None:
     """Point the catalog table at ``version_dir`` (already fully written)."""
+    require_owned(spark, target)
     ensure_database(spark, target.database, warehouse_root or target.path)
+    props = f" TBLPROPERTIES ('{LAKE_PATH_PROPERTY}' = '{target.path}'"
+    if target.primary_key:
+        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
+    part = f" PARTITIONED BY ({quote_name(target.partition_column)})" if target.partition_column else ""
+    statement = (f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema, not_null)}) "
+                 f"USING parquet{part} LOCATION '{version_dir}'{props})")
+    write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
     if (target.partition_column is None and table_exists(spark, target.name)
             and _same_columns(spark.table(quote_name(target.name)).schema, schema)):
         # One metastore update: readers never see the table missing.
         spark.sql(f"ALTER TABLE {quote_name(target.name)} SET LOCATION '{version_dir}'")
+        # What a load recorded about the old version doesn't hold for this one.
+        spark.sql(f"ALTER TABLE {quote_name(target.name)} UNSET TBLPROPERTIES IF EXISTS "
+                  f"('{MARK_PROPERTY}', '{MARK_COLUMN_PROPERTY}')")
         spark.catalog.refreshTable(quote_name(target.name))
         return
-    props = f" TBLPROPERTIES ('{LAKE_PATH_PROPERTY}' = '{target.path}'"
-    if target.primary_key:
-        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
-    props += ")"
-    part = f" PARTITIONED BY ({quote_name(target.partition_column)})" if target.partition_column else ""
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
-    spark.sql(f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema, not_null)}) "
-              f"USING parquet{part} LOCATION '{version_dir}'{props}")
-    if target.partition_column:
-        spark.catalog.recoverPartitions(target.name)
+    _register(spark, target, statement)
 
 
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
@@ -202,6 +258,7 @@ def adopt_by_reference(spark: SparkSession, location: str, schema: T.StructType,
     ``target`` without copying them. Loads that write a new version (full
     loads, merges) can read it; appends refuse to write there, and no load
     ever changes or removes the referenced files."""
+    require_owned(spark, target)
     ensure_database(spark, target.database, target.path)
     props = f"'{LAKE_PATH_PROPERTY}' = '{target.path}'"
     if target.primary_key:

@@ -96,6 +96,7 @@ def read_control_table(spark: SparkSession, name: str, location: str,
         # fixed schema then casts them. An unquoted empty field is NULL and a
         # quoted one ("") empty text: the latter is read as a marker first.
         raw = (spark.read.options(header="true", inferSchema="false", emptyValue=_EMPTY,
+                                  multiLine="true", escape='"',
                                   **options).csv(location))
         raw = raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, F.lit("")).otherwise(
             F.col(f"`{c}`")).alias(c) for c in raw.columns])
@@ -109,7 +110,7 @@ _EMPTY = "\u0001empty\u0001"
 # CSV writer settings that keep values exactly: no trimming, empty text
 # quoted so it stays apart from NULL.
 CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false", "emptyValue": '""'}
+                     "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "escape": '"'}
 
 
 def write_control_table(df: DataFrame, location: str, fmt: str = "parquet",
