@@ -2,9 +2,9 @@
 
 The model is a trie of byte contexts. Each byte is predicted from the longest
 context in which it was seen; every longer context on the way pays for an
-escape, and bytes that it did predict are excluded from the shorter one. The
-contexts of a word's bytes begin at the word's start, so a word costs the same
-everywhere and each distinct word is scored once per batch.
+escape, and bytes that it did predict are excluded from the shorter one. Contexts
+reach back to the last two bytes of the word before, so a word costs the same
+after equal endings and is scored once per ending and batch.
 """
 
 from __future__ import annotations
@@ -27,20 +27,45 @@ CONTEXT = ORDER + 2
 START, END = 0x20, 0x0A  # bytes that no word contains
 
 
-def _distinct(found: text.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words, one occurrence of each, the distinct word
-    of every occurrence and the counts."""
-    return np.unique(found.hashes(), return_index=True, return_inverse=True, return_counts=True)
-
-
-def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with their start and end bytes, one after the other, and
-    where each begins."""
-    size = ends - starts + 2
-    begin = np.concatenate([[0], np.cumsum(size)])
-    at = np.arange(begin[-1]) - np.repeat(begin[:-1], size)
-    out = data[np.minimum(np.repeat(starts, size) + at - 1, len(data) - 1)]
-    out[begin[:-1]], out[begin[1:] - 1] = START, END
+class Tokens:
+    """The distinct tokens of a text column: words, and one end token (an empty
+    word) per row, told apart by the two bytes that end the word before.
+
+    ``row``, ``index``: the row and the distinct token of every token;
+    ``hashes``: of the words alone; ``spelled``, ``begin``: the distinct tokens
+    with what is before and after them, and where each begins."""
+
+    def __init__(self, column: pa.Array):
+        found = text.Words(column, text.NOT_SPACE)
+        rows, words = len(column), len(found.starts)
+        self.row = np.concatenate([found.rows(), np.arange(rows)])
+        before = np.concatenate([np.arange(words), found.first[1:]]) - 1
+        known = before >= found.first[self.row]
+        tail = np.full((len(before), 2), START, np.uint8)
+        if words:
+            end, size = found.ends[before], found.ends[before] - found.starts[before]
+            tail[known, 1] = found.data[end[known] - 1]
+            longer = known & (size > 1)
+            tail[longer, 0] = found.data[end[longer] - 2]
+        hashes = np.concatenate([found.hashes(), np.zeros(rows, np.uint64)])
+        _, one, self.index, self.counts = np.unique(text.mix(hashes) + tail.view(np.uint16)[:, 0], return_index=True, return_inverse=True, return_counts=True)
+        starts, ends = (np.concatenate([x, np.zeros(rows, np.int64)])[one] for x in (found.starts, found.ends))
+        self.hashes, self.tails = hashes[one], tail[one]
+        self.words = [found.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
+def _spelled(words: list[bytes], tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word after the ending before it and START, and with END, one after
+    the other, and where each begins."""
+    size = np.array([len(w) for w in words], np.int64)
+    begin = np.concatenate([[0], np.cumsum(size + 4)])
+    out = np.empty(begin[-1], np.uint8)
+    inside = np.ones(begin[-1], bool)
+    for k in range(3):
+        inside[begin[:-1] + k] = False
+    inside[begin[1:] - 1] = False
+    out[inside] = np.frombuffer(b"".join(words), np.uint8)
+    out[begin[:-1]], out[begin[:-1] + 1], out[begin[:-1] + 2], out[begin[1:] - 1] = tails[:, 0], tails[:, 1], START, END
     return out, begin
 
 
@@ -67,24 +92,24 @@ def _grams(spelled: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, np.nda
     yield ORDER + 1, where[more] + 1, keys[more] << np.uint64(8) | spelled[where[more] + 1].astype(np.uint64)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``hash``, ``word`` and ``count`` of all words of the column ``text``."""
+def token_counts(docs: DataFrame) -> DataFrame:
+    """``hash``, ``tail`` (the ending before), ``word`` and ``count`` of all
+    tokens of the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text"):
-                found = text.Words(part.column("text"), text.NOT_SPACE)
-                hashes, one, _, counts = _distinct(found)
-                words = [found.data[a:b].tobytes() for a, b in zip(found.starts[one].tolist(), found.ends[one].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(words, pa.binary()), pa.array(counts)], ["hash", "word", "count"])
+                found = Tokens(part.column("text"))
+                yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
+                                                  pa.array(found.words, pa.binary()), pa.array(found.counts)], ["hash", "tail", "word", "count"])
 
-    rows = docs.select("text").mapInArrow(count, "hash bigint, word binary, count bigint")
-    return rows.groupBy("hash").agg(F.first("word").alias("word"), F.sum("count").alias("count"))
+    rows = docs.select("text").mapInArrow(count, "hash bigint, tail int, word binary, count bigint")
+    return rows.groupBy("hash", "tail").agg(F.first("word").alias("word"), F.sum("count").alias("count"))
 
 
-def context_counts(words: DataFrame) -> DataFrame:
+def context_counts(tokens: DataFrame) -> DataFrame:
     """``length``, ``gram`` and ``count`` of all byte strings and
-    contexts inside the counted words."""
+    contexts inside the counted tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {n: (np.zeros(0, np.uint64), np.zeros(0)) for n in range(1, CONTEXT + 1)}
@@ -96,17 +121,18 @@ def context_counts(words: DataFrame) -> DataFrame:
                                                   pa.array(counts.astype(np.int64))], ["length", "gram", "count"])
 
         for batch in batches:
-            data, offsets = text.buffers(batch.column("word"))
-            spelled, begin = _spelled(data if len(data) else np.zeros(1, np.uint8), offsets[:-1], offsets[1:])
+            spelled, begin = _spelled(batch.column("word").to_pylist(), batch.column("tail").to_numpy().astype(np.uint16).view(np.uint8).reshape(-1, 2))
+            counted = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= 2  # what comes before is counted in its own word
             weight = np.repeat(batch.column("count").to_numpy().astype(float), np.diff(begin))
             for n, where, keys in _grams(spelled, begin):
+                where, keys = where[counted[where]], keys[counted[where]]
                 every, index = np.unique(np.concatenate([held[n][0], keys]), return_inverse=True)
                 held[n] = every, np.bincount(index, np.concatenate([held[n][1], weight[where]]), len(every))
             if sum(len(keys) for keys, _ in held.values()) > 3_000_000:
                 yield from emit()
         yield from emit()
 
-    return words.select("word", "count").mapInArrow(count, "length int, gram bigint, count bigint").groupBy("length", "gram").agg(F.sum("count").alias("count"))
+    return tokens.select("tail", "word", "count").mapInArrow(count, "length int, gram bigint, count bigint").groupBy("length", "gram").agg(F.sum("count").alias("count"))
 
 
 class Trie:
@@ -122,15 +148,17 @@ class Trie:
         for n in range(ORDER + 1):
             kind = CONTEXT if n == ORDER else n
             size = counts[kind] if n else np.array([total])
-            parent = grams[n + 1] >> np.uint64(8)
+            follower = grams[n + 1] & np.uint64(0xFF) != START  # which is context only
+            longer = grams[n + 1][follower]
+            parent = longer >> np.uint64(8)
             owner = np.searchsorted(grams[kind], parent) if n else np.zeros(len(parent), np.int64)
-            follow = np.bincount(owner, counts[n + 1], len(size))
+            follow = np.bincount(owner, counts[n + 1][follower], len(size))
             # What follows too rarely to be kept escapes, and half an occurrence
             # stands for what never followed.
             escape = np.maximum(size - follow, 0) + 0.5
             self.escape[n], self.seen[n] = np.log10(escape), np.log10(follow + escape)
             if n:
-                shorter = grams[n + 1] & np.uint64((1 << 8 * n) - 1)
+                shorter = longer & np.uint64((1 << 8 * n) - 1)
                 used = np.bincount(owner, counts[n][np.searchsorted(grams[n], shorter)], len(size))
                 suffix = np.searchsorted(grams[n - 1], grams[kind] & np.uint64((1 << 8 * (n - 1)) - 1)) if n > 1 else np.zeros(len(size), np.int64)
                 self.left[n] = np.log10(np.maximum(10 ** self.seen[n - 1][suffix] - used, 0.5))
@@ -144,16 +172,18 @@ class Trie:
         at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
         return np.where(table[at] == keys, at, -1)
 
-    def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 probability of each word, its end included."""
-        spelled, begin = _spelled(data, starts, ends)
+    def score(self, words: list[bytes], tails: np.ndarray) -> np.ndarray:
+        """log10 probability of each token, its end included."""
+        spelled, begin = _spelled(words, tails)
         node = np.full((CONTEXT + 1, len(spelled)), -1, np.int32)
         for n, where, keys in _grams(spelled, begin):
+            # A string can only be common if what follows its first byte is.
+            rest = {CONTEXT: ORDER - 1, ORDER + 1: ORDER}.get(n, n - 1)
+            likely = node[rest, where] >= 0 if rest else np.ones(len(where), bool)
+            where, keys = where[likely], keys[likely]
             node[n, where] = self.find(n, keys)
         node[0] = 0
-        first = np.zeros(len(spelled), bool)
-        first[begin[:-1]] = True
-        todo = np.flatnonzero(~first)  # every word starts the same way
+        todo = np.flatnonzero(np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= 3)
         out, came = np.zeros(len(spelled)), np.full(len(spelled), -1)
         for n in range(ORDER, -1, -1):
             context = node[CONTEXT if n == ORDER else n, todo - 1] if n else np.zeros(len(todo), np.int64)
@@ -170,7 +200,7 @@ class Trie:
             came[at] = context
             todo = np.concatenate([todo[~known], at[hit < 0]])
         out[todo] += self.unseen
-        return np.add.reduceat(out, begin[:-1]) if len(starts) else np.zeros(0)
+        return np.add.reduceat(out, begin[:-1]) if len(words) else np.zeros(0)
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -187,52 +217,47 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", colu
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = rows.where("training")
-    texts = learned.count()
-    words = staged(word_counts(learned), "word-counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    end = spark.createDataFrame([(0, bytearray(), texts)], "hash bigint, word binary, count bigint").where("count > 0")
-    total, vocabulary = tokens + texts, distinct + (texts > 0)
-    grams = staged(context_counts(words.union(end)), "context-counts")
-    size = grams.where("length = 1").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    # Every word begins with START, which is never predicted.
+    tokens = staged(token_counts(rows.where("training")), "token-counts")
+    words = staged(tokens.groupBy("hash").agg(F.sum("count").alias("count")), "word-counts")
+    total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    grams = staged(context_counts(tokens), "context-counts")
+    single = grams.where("length = 1")
+    size = single.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    predicted = single.where(F.col("gram") != START).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     kept = grams.where(F.col("count") >= size * COMMON_SHARE).toArrow()
     length, gram, count = (kept.column(c).to_numpy() for c in ("length", "gram", "count"))
     order = np.argsort(gram.view(np.uint64))
     length, gram, count = length[order], gram[order].view(np.uint64), count[order].astype(float)
     by = {n: (gram[length == n], count[length == n]) for n in range(1, CONTEXT + 1)}
-    common = words.where(F.col("count") >= total * COMMON_SHARE).select("hash", "count").toArrow()
+    common = words.where(F.col("count") >= total * COMMON_SHARE).toArrow()
     order = np.argsort(common.column("hash").to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((by, size, common.column("hash").to_numpy().view(np.uint64)[order], common.column("count").to_numpy()[order]))
+    shared = spark.sparkContext.broadcast((by, predicted, common.column("hash").to_numpy().view(np.uint64)[order], common.column("count").to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by, size, known, counts = shared.value
-        trie = Trie({n: g for n, (g, _) in by.items()} | {0: np.zeros(1, np.uint64)}, {n: c for n, (_, c) in by.items()}, size)
-        closing = trie.score(np.zeros(1, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
+        by, predicted, known, counts = shared.value
+        trie = Trie({n: g for n, (g, _) in by.items()} | {0: np.zeros(1, np.uint64)}, {n: c for n, (_, c) in by.items()}, predicted)
         for batch in batches:
             for part in text.slices(batch, "text"):
-                found = text.Words(part.column("text"), text.NOT_SPACE)
-                hashes, one, index, _ = _distinct(found)
-                n, row = part.num_rows, found.rows()
-                cost = trie.score(found.data, found.starts[one], found.ends[one])
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                seen = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                base = np.where(seen, np.log10(np.where(seen, counts[at] if len(known) else 0, 0) + 0.1), 0)
-                rare = ~seen[index]
+                found, n = Tokens(part.column("text")), part.num_rows
+                row, index = found.row, found.index
+                cost = trie.score(found.words, found.tails)
+                at = np.minimum(np.searchsorted(known, found.hashes), max(len(known) - 1, 0))
+                seen = known[at] == found.hashes if len(known) else np.zeros(len(at), bool)
+                base = np.where(seen, np.log10((counts[at] if len(known) else 0) + 0.1), 0)
+                rare = np.flatnonzero(~seen[index])
+                rare = rare[np.argsort(row[rare], kind="stable")]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))])
                 yield pa.RecordBatch.from_arrays([
-                    part.column("key"), pa.array(np.diff(found.first) + 1), pa.array(np.bincount(row[~rare], minlength=n)),
-                    pa.array(np.bincount(row, base[index], n)), pa.array(np.bincount(row, cost[index], n) + closing),
-                    text.lists(hashes[index[rare]].view(np.int64), ends)], ["key", "n_tokens", "n_common", "base", "score", "rare"])
+                    part.column("key"), pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[seen[index]], minlength=n)),
+                    pa.array(np.bincount(row, base[index], n)), pa.array(np.bincount(row, cost[index], n)),
+                    text.lists(found.hashes[index[rare]].view(np.int64), ends)], ["key", "n_tokens", "n_common", "base", "score", "rare"])
 
     scored = rows.select("key", "text").mapInArrow(score, "key bigint, n_tokens bigint, n_common bigint, base double, score double, rare array<bigint>")
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("hash")).join(words.select("hash", "count"), "hash")
+    rare = scored.select("row", F.explode("rare").alias("hash")).join(words, "hash")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.1)).alias("rare_base"))
-    closing = float(np.log10(texts + 0.1))
     scale = float(np.log10(total + 0.1 * (vocabulary + 1)))
-    n_rare = F.coalesce("n_rare", F.lit(0))
-    unknown = F.col("n_tokens") - 1 - F.col("n_common") - n_rare
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return scored.join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_common") + n_rare + int(texts > 0)).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - unknown + closing - F.col("n_tokens") * scale).alias("base_score"), "score")
+        F.col("key").alias(key), "n_tokens", n_known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - (F.col("n_tokens") - n_known) - F.col("n_tokens") * scale).alias("base_score"), "score")

@@ -1,9 +1,10 @@
 """Even shards that keep linked documents together, by label propagation.
 
-Linked documents start spread over all shards and then move, round by round,
-to the shard that most of their neighbours are in, as far as that shard has
-room. Documents without links cut nothing wherever they go, so they come last
-and fill every shard to its exact size. Only joins, aggregates and bounded
+The first document of each linked group starts in some shard, all shards alike.
+Round by round, the others join the shard that most of their neighbours are in,
+or move there, as far as it has room. Documents without links, or that found no
+room, cut nothing more wherever they go, so they come last and fill every shard
+to its exact size. Only joins, aggregates and bounded
 windows over ids are used; texts are read once and never shuffled.
 """
 
@@ -20,16 +21,16 @@ from lakeload.llm.components import staged
 BUCKETS = 1024
 
 
-def numbered(rows: DataFrame, within: list[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, within: list[str], name: str, by: str) -> DataFrame:
     """Number rows from 0 without gaps inside each combination of ``within``
-    (or overall). Rows are dealt into hashed buckets that are numbered one by
+    (or overall), those of equal ``by`` in a row. Rows are dealt into hashed buckets that are numbered one by
     one and offset by the sizes of the buckets before them, so no window holds
     a whole group. ``rows`` must be cheap to read twice."""
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", "row"), F.lit(BUCKETS)))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(by), F.lit(BUCKETS)))
     keys = [*within, "bucket"]
     before = Window.partitionBy(*within).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy(*keys).count().withColumn("offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("id", "row")) - 1
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(by, "row")) - 1
     return rows.withColumn("place", place).join(offsets, keys).withColumn(name, F.col("offset") + F.col("place")).drop("bucket", "offset", "place")
 
 
@@ -49,21 +50,21 @@ def _capacity(shard: Column, total: int, shards: int) -> Column:
 
 
 def propagate(nodes: DataFrame, links: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
-    """``row`` and ``shard`` of all linked rows after label propagation.
+    """``row`` and ``shard`` of the linked rows that label propagation places.
 
     In each round a row counts the shards of those neighbours that rank before
     it (by row number first, by a new random rank in every later round, so
     that two neighbours never swap places) and asks for the commonest shard.
     Requests are granted in hashed batches up to the shard's free room."""
     both = staged(links.union(links.select("b", "a")), "links")
-    linked = nodes.join(both.select(F.col("a").alias("row")).distinct(), "row", "left_semi")
-    state = staged(numbered(linked.select("id", "row"), [], "number").select("row", F.pmod("number", F.lit(shards)).cast("int").alias("shard")), "shards")
+    first = links.select(F.col("b").alias("row")).distinct().join(links.select(F.col("a").alias("row")), "row", "left_anti")
+    state = staged(numbered(nodes.join(first, "row", "left_semi").select("row"), [], "number", by="row").select("row", F.pmod("number", F.lit(shards)).cast("int").alias("shard")), "shards")
     for turn in range(rounds):
         rank = [F.xxhash64(F.lit(turn), F.col(c)) if turn else F.col(c) for c in ("a", "b")]
         votes = both.where(rank[1] < rank[0]).join(state.withColumnRenamed("row", "b"), "b").groupBy("a", "shard").count()
         best = votes.groupBy("a").agg(F.max(F.struct("count", F.xxhash64("a", "shard").alias("tie"), "shard")).alias("best"),
                                       F.map_from_entries(F.collect_list(F.struct("shard", "count"))).alias("votes"))
-        wishes = state.join(best.withColumnRenamed("a", "row"), "row").where(
+        wishes = best.withColumnRenamed("a", "row").join(state, "row", "left").where(
             F.col("best.count") > F.coalesce(F.element_at("votes", F.col("shard")), F.lit(0)))
         wishes = staged(wishes.select("row", F.col("best.shard").alias("to"), F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(BUCKETS)).alias("batch")), "wishes")
         if wishes.isEmpty():
@@ -73,7 +74,7 @@ def propagate(nodes: DataFrame, links: DataFrame, total: int, shards: int, round
         granted = wishes.groupBy("to", "batch").count().withColumn("asked", F.sum("count").over(upto)).join(filled, "to", "left").where(
             F.col("asked") + F.coalesce("filled", F.lit(0)) <= _capacity(F.col("to"), total, shards))
         moves = wishes.join(granted.select("to", "batch"), ["to", "batch"]).select("row", "to")
-        state = staged(state.join(moves, "row", "left").select("row", F.coalesce("to", "shard").alias("shard")), "shards")
+        state = staged(state.join(moves, "row", "full").select("row", F.coalesce("to", "shard").alias("shard")), "shards")
     return state
 
 
@@ -89,11 +90,13 @@ def shard_documents(docs: DataFrame, shards: int, rounds: int = 6, key: str = "d
     texts = staged(docs.select(F.col(key).alias("id"), (F.octet_length(value) + 16).cast("bigint").alias("size"), F.crc32(value).alias("text_crc32"),
                                F.xxhash64(value).alias("text_hash"), F.monotonically_increasing_id().alias("row")), "texts")
     total = texts.count()
-    state = propagate(texts, text_links(texts, max(1, total // shards // 8)), total, shards, rounds)
+    links = staged(text_links(texts, max(1, total // shards // 8)), "text-links")
+    state = propagate(texts, links, total, shards, rounds)
     filled = dict(state.groupBy("shard").count().collect())
     room = [total // shards + (s < total % shards) - filled.get(s, 0) for s in range(shards)]
-    single = numbered(texts.join(state, "row", "left_anti").select("id", "row"), [], "number")
+    rest = texts.join(state, "row", "left_anti").join(links.withColumnRenamed("a", "row"), "row", "left")
+    single = numbered(rest.select("row", F.coalesce("b", "row").alias("group")), [], "number", by="group")
     passed = [(F.col("number") >= sum(room[:s + 1])).cast("int") for s in range(shards - 1)]
     placed = staged(state.union(single.select("row", reduce(add, passed, F.lit(0)).alias("shard"))), "placed")
     rows = staged(texts.drop("text_hash").join(placed, "row"), "sharded")
-    return numbered(rows, ["shard"], "slot").select("id", "size", "text_crc32", "shard", "slot")
+    return numbered(rows, ["shard"], "slot", by="row").select("id", "size", "text_crc32", "shard", "slot")
