@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from lakeload.llm import text
 from lakeload.llm.components import staged
 
-ORDER = 7  # a context and the byte after it fill one 64-bit integer
+ORDER = 5
+# Bytes of text handled at once; a token takes many times its size while scored.
+SLICE_BYTES = 2 << 20
 # A context or word is common if it makes up this share of the corpus. At most
 # 1 / share of them can, which bounds what executors hold at any corpus size.
 COMMON_SHARE = 1 / (1 << 21)
@@ -98,13 +100,13 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", SLICE_BYTES):
                 found = Tokens(part.column("text"))
                 yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
                                                   pa.array(found.words, pa.binary()), pa.array(found.counts)], ["hash", "tail", "word", "count"])
 
     rows = docs.select("text").mapInArrow(count, "hash bigint, tail int, word binary, count bigint")
-    return rows.groupBy("hash", "tail").agg(F.first("word").alias("word"), F.sum("count").alias("count"))
+    return rows.groupBy("hash", "tail", "word").agg(F.sum("count").alias("count"))
 
 
 def context_counts(tokens: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def context_counts(tokens: DataFrame) -> DataFrame:
                 where, keys = where[counted[where]], keys[counted[where]]
                 every, index = np.unique(np.concatenate([held[n][0], keys]), return_inverse=True)
                 held[n] = every, np.bincount(index, np.concatenate([held[n][1], weight[where]]), len(every))
-            if sum(len(keys) for keys, _ in held.values()) > 3_000_000:
+            if sum(len(keys) for keys, _ in held.values()) > 1_000_000:
                 yield from emit()
         yield from emit()
 
@@ -237,7 +239,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", colu
         by, predicted, known, counts = shared.value
         trie = Trie({n: g for n, (g, _) in by.items()} | {0: np.zeros(1, np.uint64)}, {n: c for n, (_, c) in by.items()}, predicted)
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", SLICE_BYTES):
                 found, n = Tokens(part.column("text")), part.num_rows
                 row, index = found.row, found.index
                 cost = trie.score(found.words, found.tails)
