@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.components import staged
 from lakeload.llm.decontaminate import contamination
-from lakeload.llm.pieces import decode_ids, encode_texts
+from lakeload.llm.pieces import spelled
 from lakeload.llm.simhash import near_duplicates
 from lakeload.llm.toxicity import toxicity_scores
 
@@ -41,8 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their piece ids, and the text that the ids spell."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_ids(encode_texts(docs, model).drop("text"), model)
+    return spelled(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

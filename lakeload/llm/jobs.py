@@ -53,9 +53,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents as SentencePiece ids and decode the ids again."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = pieces.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return pieces.decode_ids(encoded, model).select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", "text")
+    found = pieces.spelled(_table(spark, data_dir, "documents").select("doc_id", "text"), _tokenizer("piece_bpe_32k.model"))
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", "text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from lakeload.llm import text
+from lakeload.llm.components import staged
 
 SPACE = "▁"
 # Pieces decoded at once.
@@ -184,3 +185,13 @@ def decode_ids(encoded: DataFrame, model_file: str, column: str = "ids", to: str
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(column).alias("ids"))
     schema = StructType([rows.schema["row"], StructField("text", StringType())])
     return rows.mapInArrow(run, schema).select("row.*", F.col("text").alias(to))
+
+
+def spelled(docs: DataFrame, model_file: str, column: str = "text") -> DataFrame:
+    """Replace every text by what its piece ids spell, and add these as ``ids``.
+
+    The ids are stored in between, so that a task holds the model of one
+    direction only and a lost executor costs no second encoding.
+    """
+    encoded = encode_texts(docs.drop("ids"), model_file, column, to=column).withColumnRenamed(column, "ids")
+    return decode_ids(staged(encoded, "piece-ids"), model_file, to=column)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 
 # Bytes of text handled at once, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Lower case for A-Z only; every other byte stays.
 LOWER = np.arange(256, dtype=np.uint8)

@@ -79,6 +79,7 @@ def test_pieces_equal_the_library(spark, docs, nothing):
     decoded = pieces.decode_ids(encoded, file, column="piece_ids", to="again").collect()
     assert all(r.again == r.text for r in decoded) and len(decoded) == len(ODD)
     assert pieces.decode_ids(pieces.encode_texts(nothing, file), file).count() == 0
+    assert sorted(map(str, pieces.spelled(docs.select("text"), file).select("text").collect())) == sorted(map(str, docs.select("text").collect()))
 
 
 def test_elias_fano():
