@@ -10,20 +10,24 @@ read back after the load.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.ingest import load_table, prepare_batch, target_of
+from lakeload.ingest import current_mark, load_table, prepare_batch, target_of
 from lakeload.jobs.common import (TRANSACTIONS_TABLE_ID, adopt_existing_target, lake_root,
                                   read_data, renamed_source, snapshot, spec_for, with_mode)
 from lakeload.model import TableSpec
+from lakeload.operators.layout import layout
 from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_keys, key_skew,
                                         repeated_rows, split_bounds, tie_conflicts)
 from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
                                           expected_up_to, multiset_difference)
-from lakeload.operators.transforms import latest_per_key
+from lakeload.operators.transforms import latest_per_key, watermark_filter
+from lakeload.sinks.partition_merge import merge_partitions
+from lakeload.sinks.targets import read_table, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
 SOURCE = "src_transactions"
@@ -65,6 +69,22 @@ def incremental_append_transactions(spark: SparkSession, data_dir: str) -> DataF
     return run_load(spark, data_dir, spec, "incremental-append")[0]
 
 
+def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the corrections feed into the target partitioned by region,
+    rewriting only regions that hold or receive a corrected transaction.
+    ``rewritten`` tells for each row of the target whether its region was."""
+    spec = transactions_spec(spark, data_dir, "incremental", "append", partition_column="region_id")
+    existing = read_data(spark, data_dir, EXISTING_TARGET)
+    target = replace(target_of(spec, lake_root(spark, "merge-partitions")), partition_column="region_id")
+    write_and_publish(spark, layout(existing, "region_id"), target)
+    mark = current_mark(spark, target, "modified_at")
+    batch = watermark_filter(read_data(spark, data_dir, "src_corrections").toDF(*existing.columns), "modified_at", mark)
+    touched = merge_partitions(spark, latest_per_key(batch, ["txn_id"], ["modified_at"]), target, ["txn_id"])
+    rewritten = F.col("region_id").isin([r for r in touched if r is not None])
+    return read_table(spark, target.name, existing.columns).withColumn(
+        "rewritten", F.when(F.col("region_id").isNull(), F.lit(None in touched)).otherwise(rewritten))
+
+
 def merge_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the rows changed after the target's mark, keyed on the
     transaction id, latest stamp winning (incremental load, merge mode)."""

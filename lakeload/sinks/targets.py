@@ -17,8 +17,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.transforms import LoadError, quoted
@@ -85,6 +87,9 @@ def _under(location: str, root: str) -> bool:
 
 # File below the target path with the statement that registers its version.
 CURRENT_FILE = "_current.sql"
+STATEMENT_END = ";\n"
+# Table property set while some partitions lie in directories of earlier versions.
+SHARED_PROPERTY = "lakeload.shares_partitions"
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -118,9 +123,12 @@ def target_exists(spark: SparkSession, target: TargetTable) -> bool:
 
 
 def _register(spark: SparkSession, target: TargetTable, statement: str) -> None:
-    spark.sql(statement)
-    if "PARTITIONED BY" in statement:
-        spark.catalog.recoverPartitions(target.name)
+    create, *partitions = statement.split(STATEMENT_END)
+    spark.sql(create)
+    if "PARTITIONED BY" in create:
+        spark.catalog.recoverPartitions(quote_name(target.name))
+    for added in partitions:
+        spark.sql(added)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -157,18 +165,46 @@ def ensure_database(spark: SparkSession, database: str | None, root: str) -> Non
                   f"LOCATION '{root.rstrip('/')}/_databases/{database}.db'")
 
 
+def _create_statement(target: TargetTable, version_dir: str, schema: T.StructType,
+                      not_null: set[str] | None = None, more: str = "") -> str:
+    props = f" TBLPROPERTIES ('{LAKE_PATH_PROPERTY}' = '{target.path}'{more}"
+    if target.primary_key:
+        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
+    part = f" PARTITIONED BY ({quote_name(target.partition_column)})" if target.partition_column else ""
+    return (f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema, not_null)}) "
+            f"USING parquet{part} LOCATION '{version_dir}'{props})")
+
+
+def partition_dirs(spark: SparkSession, target: TargetTable) -> dict:
+    """The directory of every partition value that has files (one row each)."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    rows = spark.table(quote_name(target.name)).select(quoted(target.partition_column), folder).distinct().collect()
+    return {value: unquote(path) for value, path in rows}
+
+
+def publish_partitions(spark: SparkSession, target: TargetTable, version_dir: str,
+                       schema: T.StructType, kept: dict) -> None:
+    """Publish a version made of the partitions written to ``version_dir`` and
+    of the ``kept`` ones (value to directory), which stay where they are."""
+    require_owned(spark, target)
+    statements = [_create_statement(target, version_dir, schema, more=f", '{SHARED_PROPERTY}' = 'true'")]
+    for value, folder in kept.items():
+        literal = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        statements.append(f"ALTER TABLE {quote_name(target.name)} ADD IF NOT EXISTS "
+                          f"PARTITION ({quote_name(target.partition_column)} = {literal}) LOCATION '{folder}'")
+    statement = STATEMENT_END.join(statements)
+    write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
+    _register(spark, target, statement)
+
+
 def publish(spark: SparkSession, target: TargetTable, version_dir: str,
             schema: T.StructType, not_null: set[str] | None = None,
             warehouse_root: str | None = None) -> None:
     """Point the catalog table at ``version_dir`` (already fully written)."""
     require_owned(spark, target)
     ensure_database(spark, target.database, warehouse_root or target.path)
-    props = f" TBLPROPERTIES ('{LAKE_PATH_PROPERTY}' = '{target.path}'"
-    if target.primary_key:
-        props += f", 'primary_key' = '{','.join(target.primary_key)}'"
-    part = f" PARTITIONED BY ({quote_name(target.partition_column)})" if target.partition_column else ""
-    statement = (f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema, not_null)}) "
-                 f"USING parquet{part} LOCATION '{version_dir}'{props})")
+    statement = _create_statement(target, version_dir, schema, not_null)
     write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
     if (target.partition_column is None and table_exists(spark, target.name)
             and _same_columns(spark.table(quote_name(target.name)).schema, schema)):
@@ -238,6 +274,10 @@ def append_files(spark: SparkSession, df: DataFrame, target: TargetTable) -> str
     if not _under(location, target.path):
         raise ValueError(f"target {target.name} reads {location}, which it does not own; "
                          "a replacing load must publish it into its path before appends")
+    if SHARED_PROPERTY in _properties(spark, target.name):
+        # The catalog knows where each partition lies.
+        df.select(*[quoted(c) for c in spark.table(quote_name(target.name)).columns]).write.insertInto(quote_name(target.name))
+        return location
     write_files(df, location, target.partition_column, mode="append")
     if target.partition_column:
         spark.catalog.recoverPartitions(target.name)

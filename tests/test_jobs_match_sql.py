@@ -12,6 +12,7 @@ from tests.oracle import diff, expected_sql
 JOBS = {
     "status_revenue_after_merge": transactions.status_revenue_after_merge,
     "merge_load_transactions": transactions.merge_load_transactions,
+    "merge_touched_partitions": transactions.merge_touched_partitions,
     "full_merge_transactions": transactions.full_merge_transactions,
     "incremental_append_transactions": transactions.incremental_append_transactions,
     "initial_incremental_load": transactions.initial_incremental_load,
