@@ -326,3 +326,8 @@ def csv_control_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{new_run_dir(spark, 'csv-control')}/table_metadata"
     write_control_table(_c(spark, data_dir, "table_metadata"), location, fmt="csv")
     return read_control_table(spark, "table_metadata", location, fmt="csv")
+
+
+def target_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered tables whose loads would overwrite each other."""
+    return VAL.target_write_conflicts(_c(spark, data_dir, "table_metadata"))

@@ -59,6 +59,7 @@ JOBS = {
     "schedule_ingestion": control.schedule_ingestion,
     "schedule_overlaps": control.schedule_overlaps,
     "detect_schema_drift": control.detect_schema_drift,
+    "target_write_conflicts": control.target_write_conflicts,
     "rename_conflicts": control.rename_conflicts,
     "connection_secret_audit": control.connection_secret_audit,
     "layout_spec_check": control.layout_spec_check,
