@@ -4,12 +4,17 @@ The model is a trie of byte contexts. Each byte is predicted from the longest
 context in which it was seen; every longer context on the way pays for an
 escape, and bytes that it did predict are excluded from the shorter one. Contexts
 reach back to the last two bytes of the word before, so a word costs the same
-after equal endings and is scored once per ending and batch.
+after equal endings and is scored once per ending.
+
+The model grows with its training text, so no process ever holds it whole. What
+a byte costs depends on the contexts that end in the same SHARED bytes and on
+shorter ones only: each task builds the tries of some such endings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +27,13 @@ from lakeload.llm.components import staged
 ORDER = 5
 # Bytes of text handled at once; a token takes many times its size while scored.
 SLICE_BYTES = 2 << 20
-# A context or word is common if it makes up this share of the corpus. At most
-# 1 / share of them can, which bounds what executors hold at any corpus size.
+# Strings of a trie, or tokens cut into strings, handled at once.
+BATCH_STRINGS, BATCH_TOKENS = 1_000_000, 100_000
+# A token is common if it makes up this share of all. At most 1 / share of them
+# can, so executors can hold their scores at any corpus size; those of all other
+# tokens are joined.
 COMMON_SHARE = 1 / (1 << 21)
-CONTEXT = ORDER + 2
+SHARED = 3  # bytes before a word's first: the ending before it and START
 START, END = 0x20, 0x0A  # bytes that no word contains
 
 
@@ -33,9 +41,9 @@ class Tokens:
     """The distinct tokens of a text column: words, and one end token (an empty
     word) per row, told apart by the two bytes that end the word before.
 
-    ``row``, ``index``: the row and the distinct token of every token;
-    ``hashes``: of the words alone; ``spelled``, ``begin``: the distinct tokens
-    with what is before and after them, and where each begins."""
+    ``row``, ``index``: the row and the distinct token of every token; ``keys``,
+    ``tails``: of the distinct tokens, a hash and the bytes before; ``hashes``:
+    of their words alone."""
 
     def __init__(self, column: pa.Array):
         found = text.Words(column, text.NOT_SPACE)
@@ -50,10 +58,13 @@ class Tokens:
             longer = known & (size > 1)
             tail[longer, 0] = found.data[end[longer] - 2]
         hashes = np.concatenate([found.hashes(), np.zeros(rows, np.uint64)])
-        _, one, self.index, self.counts = np.unique(text.mix(hashes) + tail.view(np.uint16)[:, 0], return_index=True, return_inverse=True, return_counts=True)
-        starts, ends = (np.concatenate([x, np.zeros(rows, np.int64)])[one] for x in (found.starts, found.ends))
-        self.hashes, self.tails = hashes[one], tail[one]
-        self.words = [found.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        self.keys, self._one, self.index = np.unique(text.mix(hashes) + tail.view(np.uint16)[:, 0], return_index=True, return_inverse=True)
+        self.hashes, self.tails, self._found = hashes[self._one], tail[self._one], found
+
+    def words(self) -> list[bytes]:
+        found, ends = self._found, np.zeros(len(self._found.first) - 1, np.int64)
+        starts, ends = (np.concatenate([x, ends])[self._one] for x in (found.starts, found.ends))
+        return [found.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def _spelled(words: list[bytes], tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +82,15 @@ def _spelled(words: list[bytes], tails: np.ndarray) -> tuple[np.ndarray, np.ndar
     return out, begin
 
 
+def _low(size: int) -> np.uint64:
+    """Mask of the last ``size`` bytes."""
+    return np.uint64((1 << 8 * size) - 1)
+
+
 def _grams(spelled: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Byte strings inside words as integers, with the positions at which they
-    end: those of each length from 1 to ORDER, then (as CONTEXT) the contexts of
-    order ORDER and (as ORDER + 1) these with the byte that follows.
+    end: those of each length from 1 to ORDER, then (as ORDER + 1) the longest
+    contexts with the byte that follows.
 
     The longest contexts are the last ORDER - 1 bytes and, before them, the
     word's start or else how far back it is, since a word's length so far says
@@ -87,122 +103,174 @@ def _grams(spelled: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, np.nda
         where, keys = where[more], keys[more]
         keys = keys | spelled[where - length].astype(np.uint64) << np.uint64(8 * length)
     yield ORDER, where, keys
-    back = np.where(at[where] < ORDER, START, 0x80 | np.minimum(at[where], 0x7F)).astype(np.uint64)
-    keys = keys & np.uint64((1 << 8 * (ORDER - 1)) - 1) | back << np.uint64(8 * (ORDER - 1))
-    yield CONTEXT, where, keys
-    more = spelled[where] != END
-    yield ORDER + 1, where[more] + 1, keys[more] << np.uint64(8) | spelled[where[more] + 1].astype(np.uint64)
+    more = at[where] >= ORDER
+    where, keys = where[more], keys[more]
+    back = np.where(at[where] == ORDER, START, 0x80 | np.minimum(at[where] - 1, 0x7F)).astype(np.uint64)
+    yield ORDER + 1, where, keys | back << np.uint64(8 * ORDER)
+
+
+def _windows(spelled: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte that a word has to pay for, its word, and length and
+    integer of the byte with its longest context."""
+    at = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin))
+    length, gram = np.minimum(at, ORDER) + 1, np.zeros(len(spelled), np.uint64)
+    for n, where, keys in _grams(spelled, begin):
+        gram[where] = keys
+    paid = at >= SHARED
+    return np.repeat(np.arange(len(begin) - 1), np.diff(begin))[paid], length[paid], gram[paid]
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """``hash``, ``tail`` (the ending before), ``word`` and ``count`` of all
-    tokens of the column ``text``."""
+    """All tokens of the column ``text``: ``token`` (a hash of the rest),
+    ``hash`` (of the word), ``tail`` (the ending before), ``word``, ``count`` and
+    ``trained``, the count in rows where ``training`` holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
-                found = Tokens(part.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
-                                                  pa.array(found.words, pa.binary()), pa.array(found.counts)], ["hash", "tail", "word", "count"])
+                found, training = Tokens(part.column("text")), part.column("training").to_numpy(zero_copy_only=False)
+                trained = np.bincount(found.index[training[found.row]], minlength=len(found.keys))
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.hashes.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
+                                                  pa.array(found.words(), pa.binary()), pa.array(np.bincount(found.index, minlength=len(found.keys))), pa.array(trained)], ["token", "hash", "tail", "word", "count", "trained"])
 
-    rows = docs.select("text").mapInArrow(count, "hash bigint, tail int, word binary, count bigint")
-    return rows.groupBy("hash", "tail", "word").agg(F.sum("count").alias("count"))
+    rows = docs.select("text", "training").mapInArrow(count, "token bigint, hash bigint, tail int, word binary, count bigint, trained bigint")
+    return rows.groupBy("token", "hash", "tail", "word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
 
 
-def context_counts(tokens: DataFrame) -> DataFrame:
-    """``length``, ``gram`` and ``count`` of all byte strings and
-    contexts inside the counted tokens."""
+def _spelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Some tokens at a time, with their bytes and where each begins."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {n: (np.zeros(0, np.uint64), np.zeros(0)) for n in range(1, CONTEXT + 1)}
+    def spell(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        table = pa.Table.from_batches(held)
+        return table, *_spelled(table.column("word").to_pylist(), table.column("tail").to_numpy().astype(np.uint16).view(np.uint8).reshape(-1, 2))
 
-        def emit() -> Iterator[pa.RecordBatch]:
-            for n, (keys, counts) in held.items():
-                held[n] = keys[:0], counts[:0]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)),
-                                                  pa.array(counts.astype(np.int64))], ["length", "gram", "count"])
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= BATCH_TOKENS or sum(b.nbytes for b in held) >= SLICE_BYTES:
+            yield spell(held)
+            held = []
+    if held:
+        yield spell(held)
 
-        for batch in batches:
-            spelled, begin = _spelled(batch.column("word").to_pylist(), batch.column("tail").to_numpy().astype(np.uint16).view(np.uint8).reshape(-1, 2))
-            counted = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= 2  # what comes before is counted in its own word
-            weight = np.repeat(batch.column("count").to_numpy().astype(float), np.diff(begin))
+
+def context_counts(tokens: DataFrame) -> DataFrame:
+    """``length``, ``gram`` and ``count`` (in training, maybe 0) of all byte
+    strings inside the tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, spelled, begin in _spelled_batches(batches):
+            counted = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= SHARED - 1  # what comes before is counted in its own word
+            weight = np.repeat(table.column("trained").to_numpy().astype(float), np.diff(begin))
             for n, where, keys in _grams(spelled, begin):
                 where, keys = where[counted[where]], keys[counted[where]]
-                every, index = np.unique(np.concatenate([held[n][0], keys]), return_inverse=True)
-                held[n] = every, np.bincount(index, np.concatenate([held[n][1], weight[where]]), len(every))
-            if sum(len(keys) for keys, _ in held.values()) > 1_000_000:
-                yield from emit()
-        yield from emit()
+                every, index = np.unique(keys, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(every), n, np.int32)), pa.array(every.view(np.int64)),
+                                                  pa.array(np.bincount(index, weight[where], len(every)).astype(np.int64))], ["length", "gram", "count"])
+
+    return tokens.select("tail", "word", "trained").mapInArrow(count, "length int, gram bigint, count bigint").groupBy("length", "gram").agg(F.sum("count").alias("count"))
 
-    return tokens.select("tail", "word", "count").mapInArrow(count, "length int, gram bigint, count bigint").groupBy("length", "gram").agg(F.sum("count").alias("count"))
+
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in a sorted table, -1 where they aren't."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
 
 
 class Trie:
-    """Predicts bytes from counted contexts. ``grams[n]`` holds the common byte
-    strings of kind ``n`` in ascending order and ``counts[n]`` their counts."""
-
-    def __init__(self, grams: dict[int, np.ndarray], counts: dict[int, np.ndarray], total: float):
-        self.grams, self.counts = grams, counts
-        # Per context: logarithms of what follows it in all (seen), of the share
-        # that escapes, and of what is left of the next shorter context's
-        # followers once those of this one are excluded.
-        self.seen, self.escape, self.left = {}, {}, {}
+    """Predicts bytes from counted strings. ``grams[n]`` holds strings of length
+    ``n`` in ascending order and ``counts[n]`` their counts; with a string, all
+    others of its context and all its own endings must be there.
+
+    Half an occurrence of each byte that followed a context is set aside for
+    those that never did."""
+
+    def __init__(self, grams: dict[int, np.ndarray], counts: dict[int, np.ndarray]):
+        # Per context: what follows it in all, what escapes, and what is left of
+        # the next shorter context once the followers of this one are excluded.
+        self.contexts, self.size, self.escape, self.left = {}, {}, {}, {}
+        self.grams, self.mass = {}, {}
         for n in range(ORDER + 1):
-            kind = CONTEXT if n == ORDER else n
-            size = counts[kind] if n else np.array([total])
-            follower = grams[n + 1] & np.uint64(0xFF) != START  # which is context only
-            longer = grams[n + 1][follower]
-            parent = longer >> np.uint64(8)
-            owner = np.searchsorted(grams[kind], parent) if n else np.zeros(len(parent), np.int64)
-            follow = np.bincount(owner, counts[n + 1][follower], len(size))
-            # What follows too rarely to be kept escapes, and half an occurrence
-            # stands for what never followed.
-            escape = np.maximum(size - follow, 0) + 0.5
-            self.escape[n], self.seen[n] = np.log10(escape), np.log10(follow + escape)
+            follower = (grams[n + 1] & np.uint64(0xFF) != START) & (counts[n + 1] > 0)  # START is context only
+            self.grams[n + 1], self.mass[n + 1] = grams[n + 1][follower], counts[n + 1][follower] - 0.5
+            self.contexts[n], owner = np.unique(self.grams[n + 1] >> np.uint64(8), return_inverse=True)
+            self.escape[n] = np.bincount(owner, minlength=len(self.contexts[n])) / 2
+            self.size[n] = np.bincount(owner, self.mass[n + 1], len(self.contexts[n])) + self.escape[n]
             if n:
-                shorter = longer & np.uint64((1 << 8 * n) - 1)
-                used = np.bincount(owner, counts[n][np.searchsorted(grams[n], shorter)], len(size))
-                suffix = np.searchsorted(grams[n - 1], grams[kind] & np.uint64((1 << 8 * (n - 1)) - 1)) if n > 1 else np.zeros(len(size), np.int64)
-                self.left[n] = np.log10(np.maximum(10 ** self.seen[n - 1][suffix] - used, 0.5))
-        self.unseen = -np.log10(max(256 - len(grams[1]), 1))
-
-    def find(self, n: int, keys: np.ndarray) -> np.ndarray:
-        """Numbers of the strings in the trie, -1 where they aren't."""
-        table = self.grams[n]
-        if not len(table):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-        return np.where(table[at] == keys, at, -1)
-
-    def score(self, words: list[bytes], tails: np.ndarray) -> np.ndarray:
-        """log10 probability of each token, its end included."""
-        spelled, begin = _spelled(words, tails)
-        node = np.full((CONTEXT + 1, len(spelled)), -1, np.int32)
-        for n, where, keys in _grams(spelled, begin):
-            # A string can only be common if what follows its first byte is.
-            rest = {CONTEXT: ORDER - 1, ORDER + 1: ORDER}.get(n, n - 1)
-            likely = node[rest, where] >= 0 if rest else np.ones(len(where), bool)
-            where, keys = where[likely], keys[likely]
-            node[n, where] = self.find(n, keys)
-        node[0] = 0
-        todo = np.flatnonzero(np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= 3)
-        out, came = np.zeros(len(spelled)), np.full(len(spelled), -1)
-        for n in range(ORDER, -1, -1):
-            context = node[CONTEXT if n == ORDER else n, todo - 1] if n else np.zeros(len(todo), np.int64)
+                used = self.mass[n][np.searchsorted(self.grams[n], self.grams[n + 1] & _low(n))]
+                shorter = np.searchsorted(self.contexts[n - 1], self.contexts[n] & _low(n - 1))
+                self.left[n] = self.size[n - 1][shorter] - np.bincount(owner, used, len(self.contexts[n]))
+
+    def score(self, length: int, keys: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each string after the others."""
+        out, came, todo = np.zeros(len(keys)), np.full(len(keys), -1), np.arange(len(keys))
+        for n in range(length - 1, -1, -1):
+            context = _find(self.contexts[n], keys[todo] >> np.uint64(8) & _low(n))
             known = context >= 0
             at, context = todo[known], context[known]
-            scale = self.seen[n][context]
-            if n < ORDER:
-                longer = came[at] >= 0
+            scale = self.size[n][context]
+            longer = came[at] >= 0
+            if longer.any():
                 scale[longer] = self.left[n + 1][came[at[longer]]]
-            hit = node[n + 1, at]
+            hit = _find(self.grams[n + 1], keys[at] & _low(n + 1))
             gain = self.escape[n][context]
-            gain[hit >= 0] = np.log10(self.counts[n + 1][hit[hit >= 0]])
-            out[at] += gain - scale
+            gain[hit >= 0] = self.mass[n + 1][hit[hit >= 0]]
+            out[at] += np.log10(gain / scale)
             came[at] = context
             todo = np.concatenate([todo[~known], at[hit < 0]])
-        out[todo] += self.unseen
-        return np.add.reduceat(out, begin[:-1]) if len(words) else np.zeros(0)
+        out[todo] -= np.log10(max(256 - len(self.grams[1]), 1))
+        return out
+
+
+def window_costs(grams: DataFrame) -> DataFrame:
+    """``length``, ``gram`` and ``cost``, the log10 probability of the last byte
+    after the others, of all strings that begin where a word's contexts do."""
+    short = grams.where((F.col("length") <= SHARED) & (F.col("count") > 0)).toArrow()
+    shared = grams.sparkSession.sparkContext.broadcast([short.column(c).to_numpy() for c in ("length", "gram", "count")])
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+
+        def run(final: bool) -> Iterator[pa.RecordBatch]:
+            ending, *rows = (np.concatenate(x) for x in zip(*held, strict=True))
+            done = len(ending) if final else int(np.searchsorted(ending, ending[-1]))
+            held[:] = [[ending[done:], *(x[done:] for x in rows)]]
+            length, gram, count = (np.concatenate([x, y[:done]]) for x, y in zip(shared.value, rows, strict=True))
+            order = np.lexsort((gram.view(np.uint64), length))
+            gram, count = gram[order].view(np.uint64), count[order].astype(float)
+            cuts = np.searchsorted(length[order], np.arange(1, ORDER + 3))
+            parts = {n + 1: slice(a, b) for n, (a, b) in enumerate(pairwise(cuts.tolist()))}
+            trie = Trie({n: gram[p] for n, p in parts.items()}, {n: count[p] for n, p in parts.items()})
+            for n in range(SHARED + 1, ORDER + 2):
+                keys = gram[parts[n]]
+                if n <= ORDER:
+                    keys = keys[keys >> np.uint64(8 * (n - SHARED)) & np.uint64(0xFF) == START]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), pa.array(trie.score(n, keys))], ["length", "gram", "cost"])
+
+        for batch in batches:
+            held.append([batch.column(k).to_numpy() for k in range(4)])
+            if sum(len(x[0]) for x in held) >= BATCH_STRINGS and held[0][0][0] != held[-1][0][-1]:
+                yield from run(final=False)
+        if held:
+            yield from run(final=True)
+
+    ending = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(int(_low(SHARED)))).alias("ending")
+    rows = grams.where(F.col("length") > SHARED).select(ending, "length", "gram", "count")
+    return rows.repartition("ending").sortWithinPartitions("ending").mapInArrow(cost, "length int, gram bigint, cost double")
+
+
+def token_costs(tokens: DataFrame, costs: DataFrame) -> DataFrame:
+    """``token`` and ``cost``, the log10 probability of all its bytes and its end."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, spelled, begin in _spelled_batches(batches):
+            word, length, gram = _windows(spelled, begin)
+            yield pa.RecordBatch.from_arrays([pa.array(table.column("token").to_numpy()[word]), pa.array(length.astype(np.int32)), pa.array(gram.view(np.int64))], ["token", "length", "gram"])
+
+    windows = tokens.select("token", "tail", "word").mapInArrow(cut, "token bigint, length int, gram bigint")
+    return windows.join(costs, ["length", "gram"]).groupBy("token").agg(F.sum("cost").alias("cost"))
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -219,47 +287,37 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", colu
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    tokens = staged(token_counts(rows.where("training")), "token-counts")
-    words = staged(tokens.groupBy("hash").agg(F.sum("count").alias("count")), "word-counts")
-    total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    grams = staged(context_counts(tokens), "context-counts")
-    single = grams.where("length = 1")
-    size = single.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    predicted = single.where(F.col("gram") != START).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    kept = grams.where(F.col("count") >= size * COMMON_SHARE).toArrow()
-    length, gram, count = (kept.column(c).to_numpy() for c in ("length", "gram", "count"))
-    order = np.argsort(gram.view(np.uint64))
-    length, gram, count = length[order], gram[order].view(np.uint64), count[order].astype(float)
-    by = {n: (gram[length == n], count[length == n]) for n in range(1, CONTEXT + 1)}
-    common = words.where(F.col("count") >= total * COMMON_SHARE).toArrow()
-    order = np.argsort(common.column("hash").to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((by, predicted, common.column("hash").to_numpy().view(np.uint64)[order], common.column("count").to_numpy()[order]))
+    tokens = staged(token_counts(rows), "token-counts")
+    words = tokens.groupBy("hash").agg(F.sum("trained").alias("seen"))
+    every = tokens.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    total, vocabulary = words.where("seen > 0").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+    costs = token_costs(tokens, window_costs(staged(context_counts(tokens), "context-counts")))
+    scores = staged(tokens.select("token", "hash", "count").join(words, "hash").join(costs, "token").select(
+        "token", "count", (F.col("seen") > 0).cast("int").alias("known"), F.log10(F.col("seen") + 0.1).alias("base"), "cost"), "token-scores")
+    names = ["token", "known", "base", "cost"]
+    common = scores.where(F.col("count") >= every * COMMON_SHARE).select(names).orderBy("token").toArrow()
+    shared = spark.sparkContext.broadcast([common.column(c).to_numpy() for c in names])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by, predicted, known, counts = shared.value
-        trie = Trie({n: g for n, (g, _) in by.items()} | {0: np.zeros(1, np.uint64)}, {n: c for n, (_, c) in by.items()}, predicted)
+        table, *values = shared.value
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
                 found, n = Tokens(part.column("text")), part.num_rows
-                row, index = found.row, found.index
-                cost = trie.score(found.words, found.tails)
-                at = np.minimum(np.searchsorted(known, found.hashes), max(len(known) - 1, 0))
-                seen = known[at] == found.hashes if len(known) else np.zeros(len(at), bool)
-                base = np.where(seen, np.log10((counts[at] if len(known) else 0) + 0.1), 0)
-                rare = np.flatnonzero(~seen[index])
+                row, index, keys = found.row, found.index, found.keys.view(np.int64)
+                at = _find(table, keys)
+                sums = [np.bincount(row, np.where(at >= 0, v[at], 0)[index], n) if len(v) else np.zeros(n) for v in values]
+                rare = np.flatnonzero(at[index] < 0)
                 rare = rare[np.argsort(row[rare], kind="stable")]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))])
-                yield pa.RecordBatch.from_arrays([
-                    part.column("key"), pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[seen[index]], minlength=n)),
-                    pa.array(np.bincount(row, base[index], n)), pa.array(np.bincount(row, cost[index], n)),
-                    text.lists(found.hashes[index[rare]].view(np.int64), ends)], ["key", "n_tokens", "n_common", "base", "score", "rare"])
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.bincount(row, minlength=n)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                                                  text.lists(keys[index[rare]], ends)], ["key", "n_tokens", "known", "base", "cost", "rare"])
 
-    scored = rows.select("key", "text").mapInArrow(score, "key bigint, n_tokens bigint, n_common bigint, base double, score double, rare array<bigint>")
+    scored = rows.select("key", "text").mapInArrow(score, "key bigint, n_tokens bigint, known bigint, base double, cost double, rare array<bigint>")
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("hash")).join(words, "hash")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.1)).alias("rare_base"))
+    rare = scored.select("row", F.explode("rare").alias("token")).join(scores, "token")
+    rare = rare.groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in names[1:]])
+    known, base, cost = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in names[1:])
     scale = float(np.log10(total + 0.1 * (vocabulary + 1)))
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return scored.join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", n_known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - (F.col("n_tokens") - n_known) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        F.col("key").alias(key), "n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (base - F.col("n_tokens") * scale).alias("base_score"), cost.alias("score"))

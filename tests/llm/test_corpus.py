@@ -166,6 +166,17 @@ def test_language_model(docs, nothing):
     assert ppm.score_documents(nothing, docs["doc_id"] > 0).count() == 0
 
 
+def test_rare_contexts_count_like_common_ones(spark, monkeypatch):
+    rows = [(i, f"common words {'zyxwv zyxwt' if i % 20 == 0 else 'again'}") for i in range(200)] + [(200, "zyxwvt"), (201, "qjqjqj")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = []
+    for share in (0, 0.1, 2):  # all tokens are common, some, none
+        monkeypatch.setattr(ppm, "COMMON_SHARE", share)
+        found.append({r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in ppm.score_documents(frame, frame["doc_id"] < 200).collect()})
+    assert found[0] == found[1] == found[2]
+    assert found[0][200][2] > found[0][201][2] + 3
+
+
 def test_predictions_add_up_to_one():
     """All continuations of a context share a probability of at most one."""
     tokens = text.buffers(pa.array(["the then there these to tea ten"]))[0].tobytes().split()
@@ -175,10 +186,14 @@ def test_predictions_add_up_to_one():
     grams, counts = {0: np.zeros(1, np.uint64)}, {}
     for n, where, keys in ppm._grams(spelled, begin):
         grams[n], counts[n] = np.unique(keys[at[where] >= 2], return_counts=True)
-    trie = ppm.Trie(grams, {n: c.astype(float) for n, c in counts.items()}, float((at >= 3).sum()))
+    trie = ppm.Trie(grams, {n: c.astype(float) for n, c in counts.items()})
     letters = [bytes([x]) for x in range(97, 123)]
     every = [b"", *letters, *[x + y for x in letters for y in letters]]
-    assert 0.1 < (10 ** trie.score(every, np.full((len(every), 2), ppm.START, np.uint8))).sum() <= 1.0001
+    word, length, gram = ppm._windows(*ppm._spelled(every, np.full((len(every), 2), ppm.START, np.uint8)))
+    cost = np.zeros(len(every))
+    for n in np.unique(length):
+        np.add.at(cost, word[length == n], trie.score(n, gram[length == n]))
+    assert 0.1 < (10 ** cost).sum() <= 1.0001
 
 
 def test_counts_follow_edits():
