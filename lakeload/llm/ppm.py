@@ -14,7 +14,6 @@ shorter ones only: each task builds the tries of some such endings.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,14 @@ from pyspark.sql import functions as F
 from lakeload.llm import text
 from lakeload.llm.components import staged
 
-ORDER = 5
+ORDER = 7  # a context and the byte after it fill one 64-bit integer
 # Bytes of text handled at once; a token takes many times its size while scored.
 SLICE_BYTES = 2 << 20
-# Strings of a trie, or tokens cut into strings, handled at once.
-BATCH_STRINGS, BATCH_TOKENS = 1_000_000, 100_000
-# A token is common if it makes up this share of all. At most 1 / share of them
-# can, so executors can hold their scores at any corpus size; those of all other
-# tokens are joined.
+# Windows of a trie, or tokens cut into windows, handled at once.
+BATCH_WINDOWS, BATCH_TOKENS = 1_000_000, 100_000
+# A token or window is common if it makes up this share of all. At most 1 / share
+# of them can, so executors can hold their scores at any corpus size; those of all
+# others are joined.
 COMMON_SHARE = 1 / (1 << 21)
 SHARED = 3  # bytes before a word's first: the ending before it and START
 START, END = 0x20, 0x0A  # bytes that no word contains
@@ -42,8 +41,7 @@ class Tokens:
     word) per row, told apart by the two bytes that end the word before.
 
     ``row``, ``index``: the row and the distinct token of every token; ``keys``,
-    ``tails``: of the distinct tokens, a hash and the bytes before; ``hashes``:
-    of their words alone."""
+    ``tails``: of the distinct tokens, a hash and the bytes before."""
 
     def __init__(self, column: pa.Array):
         found = text.Words(column, text.NOT_SPACE)
@@ -59,7 +57,7 @@ class Tokens:
             tail[longer, 0] = found.data[end[longer] - 2]
         hashes = np.concatenate([found.hashes(), np.zeros(rows, np.uint64)])
         self.keys, self._one, self.index = np.unique(text.mix(hashes) + tail.view(np.uint16)[:, 0], return_index=True, return_inverse=True)
-        self.hashes, self.tails, self._found = hashes[self._one], tail[self._one], found
+        self.tails, self._found = tail[self._one], found
 
     def words(self) -> list[bytes]:
         found, ends = self._found, np.zeros(len(self._found.first) - 1, np.int64)
@@ -87,54 +85,46 @@ def _low(size: int) -> np.uint64:
     return np.uint64((1 << 8 * size) - 1)
 
 
-def _grams(spelled: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Byte strings inside words as integers, with the positions at which they
-    end: those of each length from 1 to ORDER, then (as ORDER + 1) the longest
-    contexts with the byte that follows.
+def _windows(spelled: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte that a word has to pay for, its word, and as one integer
+    (a window) the byte after its longest context.
 
-    The longest contexts are the last ORDER - 1 bytes and, before them, the
-    word's start or else how far back it is, since a word's length so far says
-    much about where it ends."""
+    That context reaches back to the ending before the word. If this takes more
+    than ORDER - 1 bytes, it is the last ORDER - 1 and, before them, the word's
+    start or else how far back it is, since a word's length so far says much
+    about where it ends."""
     at = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin))
-    where, keys = np.arange(len(spelled)), spelled.astype(np.uint64)
-    for length in range(1, ORDER):
-        yield length, where, keys
-        more = at[where] >= length
-        where, keys = where[more], keys[more]
-        keys = keys | spelled[where - length].astype(np.uint64) << np.uint64(8 * length)
-    yield ORDER, where, keys
-    more = at[where] >= ORDER
-    where, keys = where[more], keys[more]
-    back = np.where(at[where] == ORDER, START, 0x80 | np.minimum(at[where] - 1, 0x7F)).astype(np.uint64)
-    yield ORDER + 1, where, keys | back << np.uint64(8 * ORDER)
-
-
-def _windows(spelled: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte that a word has to pay for, its word, and length and
-    integer of the byte with its longest context."""
-    at = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin))
-    length, gram = np.minimum(at, ORDER) + 1, np.zeros(len(spelled), np.uint64)
-    for n, where, keys in _grams(spelled, begin):
-        gram[where] = keys
-    paid = at >= SHARED
-    return np.repeat(np.arange(len(begin) - 1), np.diff(begin))[paid], length[paid], gram[paid]
+    where = np.flatnonzero(at >= SHARED)
+    at, out = at[where], np.zeros(len(where), np.uint64)
+    for k in range(ORDER):
+        out |= np.where(at >= k, spelled[where - k], 0).astype(np.uint64) << np.uint64(8 * k)
+    back = np.where(at < ORDER, 0, np.where(at == ORDER, START, 0x80 | np.minimum(at - 1, 0x7F)))
+    return np.repeat(np.arange(len(begin) - 1), np.diff(begin))[where], out | back.astype(np.uint64) << np.uint64(8 * ORDER)
+
+
+def _lengths(windows: np.ndarray) -> np.ndarray:
+    """Bytes of each window: a short one has its last START in third place."""
+    out = np.full(len(windows), ORDER + 1)
+    for k in range(ORDER - SHARED, 0, -1):
+        out[windows >> np.uint64(8 * k) & np.uint64(0xFF) == START] = k + SHARED
+    return out
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """All tokens of the column ``text``: ``token`` (a hash of the rest),
-    ``hash`` (of the word), ``tail`` (the ending before), ``word``, ``count`` and
-    ``trained``, the count in rows where ``training`` holds."""
+    """All tokens of the column ``text``: ``token`` (a hash of the
+    next two), ``tail`` (the ending before), ``word``, ``count`` and ``trained``, the
+    count in rows where ``training`` holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
                 found, training = Tokens(part.column("text")), part.column("training").to_numpy(zero_copy_only=False)
                 trained = np.bincount(found.index[training[found.row]], minlength=len(found.keys))
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.hashes.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
-                                                  pa.array(found.words(), pa.binary()), pa.array(np.bincount(found.index, minlength=len(found.keys))), pa.array(trained)], ["token", "hash", "tail", "word", "count", "trained"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
+                                                  pa.array(found.words(), pa.binary()), pa.array(np.bincount(found.index, minlength=len(found.keys))), pa.array(trained)], ["token", "tail", "word", "count", "trained"])
 
-    rows = docs.select("text", "training").mapInArrow(count, "token bigint, hash bigint, tail int, word binary, count bigint, trained bigint")
-    return rows.groupBy("token", "hash", "tail", "word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
+    rows = docs.select("text", "training").mapInArrow(count, "token bigint, tail int, word binary, count bigint, trained bigint")
+    return rows.groupBy("token", "tail", "word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
 
 
 def _spelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
@@ -154,21 +144,17 @@ def _spelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Tab
         yield spell(held)
 
 
-def context_counts(tokens: DataFrame) -> DataFrame:
-    """``length``, ``gram`` and ``count`` (in training, maybe 0) of all byte
-    strings inside the tokens."""
+def window_counts(tokens: DataFrame) -> DataFrame:
+    """``window`` and ``count`` (in training, maybe 0) of all windows of the tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, spelled, begin in _spelled_batches(batches):
-            counted = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin)) >= SHARED - 1  # what comes before is counted in its own word
-            weight = np.repeat(table.column("trained").to_numpy().astype(float), np.diff(begin))
-            for n, where, keys in _grams(spelled, begin):
-                where, keys = where[counted[where]], keys[counted[where]]
-                every, index = np.unique(keys, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(every), n, np.int32)), pa.array(every.view(np.int64)),
-                                                  pa.array(np.bincount(index, weight[where], len(every)).astype(np.int64))], ["length", "gram", "count"])
+            word, windows = _windows(spelled, begin)
+            every, index = np.unique(windows, return_inverse=True)
+            counts = np.bincount(index, table.column("trained").to_numpy()[word].astype(float), len(every))
+            yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(counts.astype(np.int64))], ["window", "count"])
 
-    return tokens.select("tail", "word", "trained").mapInArrow(count, "length int, gram bigint, count bigint").groupBy("length", "gram").agg(F.sum("count").alias("count"))
+    return tokens.select("tail", "word", "trained").mapInArrow(count, "window bigint, count bigint").groupBy("window").agg(F.sum("count").alias("count"))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -180,21 +166,26 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Predicts bytes from counted strings. ``grams[n]`` holds strings of length
-    ``n`` in ascending order and ``counts[n]`` their counts; with a string, all
-    others of its context and all its own endings must be there.
+    """Predicts bytes from counted windows. These must be all that have the same
+    SHARED bytes before the last as one of them; ``short`` and ``short_counts``
+    are the last SHARED bytes of all windows, of others too.
 
     Half an occurrence of each byte that followed a context is set aside for
     those that never did."""
 
-    def __init__(self, grams: dict[int, np.ndarray], counts: dict[int, np.ndarray]):
+    def __init__(self, windows: np.ndarray, counts: np.ndarray, short: np.ndarray, short_counts: np.ndarray):
+        lengths = _lengths(windows)
         # Per context: what follows it in all, what escapes, and what is left of
         # the next shorter context once the followers of this one are excluded.
         self.contexts, self.size, self.escape, self.left = {}, {}, {}, {}
         self.grams, self.mass = {}, {}
         for n in range(ORDER + 1):
-            follower = (grams[n + 1] & np.uint64(0xFF) != START) & (counts[n + 1] > 0)  # START is context only
-            self.grams[n + 1], self.mass[n + 1] = grams[n + 1][follower], counts[n + 1][follower] - 0.5
+            if n < SHARED:
+                strings, weight = short, short_counts
+            else:
+                strings, weight = windows[lengths > n], counts[lengths > n]
+            self.grams[n + 1], index = np.unique(strings & _low(n + 1), return_inverse=True)
+            self.mass[n + 1] = np.bincount(index, weight, len(self.grams[n + 1])) - 0.5
             self.contexts[n], owner = np.unique(self.grams[n + 1] >> np.uint64(8), return_inverse=True)
             self.escape[n] = np.bincount(owner, minlength=len(self.contexts[n])) / 2
             self.size[n] = np.bincount(owner, self.mass[n + 1], len(self.contexts[n])) + self.escape[n]
@@ -203,18 +194,19 @@ class Trie:
                 shorter = np.searchsorted(self.contexts[n - 1], self.contexts[n] & _low(n - 1))
                 self.left[n] = self.size[n - 1][shorter] - np.bincount(owner, used, len(self.contexts[n]))
 
-    def score(self, length: int, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each string after the others."""
-        out, came, todo = np.zeros(len(keys)), np.full(len(keys), -1), np.arange(len(keys))
-        for n in range(length - 1, -1, -1):
-            context = _find(self.contexts[n], keys[todo] >> np.uint64(8) & _low(n))
-            known = context >= 0
+    def score(self, windows: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each window after the others."""
+        lengths = _lengths(windows)
+        out, came, todo = np.zeros(len(windows)), np.full(len(windows), -1), np.arange(len(windows))
+        for n in range(ORDER, -1, -1):
+            context = _find(self.contexts[n], windows[todo] >> np.uint64(8) & _low(n))
+            known = (context >= 0) & (lengths[todo] > n)
             at, context = todo[known], context[known]
             scale = self.size[n][context]
             longer = came[at] >= 0
             if longer.any():
                 scale[longer] = self.left[n + 1][came[at[longer]]]
-            hit = _find(self.grams[n + 1], keys[at] & _low(n + 1))
+            hit = _find(self.grams[n + 1], windows[at] & _low(n + 1))
             gain = self.escape[n][context]
             gain[hit >= 0] = self.mass[n + 1][hit[hit >= 0]]
             out[at] += np.log10(gain / scale)
@@ -224,53 +216,57 @@ class Trie:
         return out
 
 
-def window_costs(grams: DataFrame) -> DataFrame:
-    """``length``, ``gram`` and ``cost``, the log10 probability of the last byte
-    after the others, of all strings that begin where a word's contexts do."""
-    short = grams.where((F.col("length") <= SHARED) & (F.col("count") > 0)).toArrow()
-    shared = grams.sparkSession.sparkContext.broadcast([short.column(c).to_numpy() for c in ("length", "gram", "count")])
+def window_costs(counted: DataFrame) -> DataFrame:
+    """Add ``cost``, the log10 probability of a window's last byte after the
+    others, to all counted windows."""
+    short = F.col("window").bitwiseAND(F.lit(int(_low(SHARED))))
+    ends = counted.where("count > 0").groupBy(short.alias("short")).agg(F.sum("count").alias("count")).toArrow()
+    shared = counted.sparkSession.sparkContext.broadcast((ends.column("short").to_numpy().view(np.uint64), ends.column("count").to_numpy()))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
 
-        def run(final: bool) -> Iterator[pa.RecordBatch]:
-            ending, *rows = (np.concatenate(x) for x in zip(*held, strict=True))
+        def run(final: bool) -> pa.RecordBatch:
+            ending, windows, counts = (np.concatenate(x) for x in zip(*held, strict=True))
             done = len(ending) if final else int(np.searchsorted(ending, ending[-1]))
-            held[:] = [[ending[done:], *(x[done:] for x in rows)]]
-            length, gram, count = (np.concatenate([x, y[:done]]) for x, y in zip(shared.value, rows, strict=True))
-            order = np.lexsort((gram.view(np.uint64), length))
-            gram, count = gram[order].view(np.uint64), count[order].astype(float)
-            cuts = np.searchsorted(length[order], np.arange(1, ORDER + 3))
-            parts = {n + 1: slice(a, b) for n, (a, b) in enumerate(pairwise(cuts.tolist()))}
-            trie = Trie({n: gram[p] for n, p in parts.items()}, {n: count[p] for n, p in parts.items()})
-            for n in range(SHARED + 1, ORDER + 2):
-                keys = gram[parts[n]]
-                if n <= ORDER:
-                    keys = keys[keys >> np.uint64(8 * (n - SHARED)) & np.uint64(0xFF) == START]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), pa.array(trie.score(n, keys))], ["length", "gram", "cost"])
+            held[:] = [[ending[done:], windows[done:], counts[done:]]]
+            windows, counts = windows[:done].view(np.uint64), counts[:done]
+            trie = Trie(windows[counts > 0], counts[counts > 0], *shared.value)
+            return pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(counts), pa.array(trie.score(windows))], ["window", "count", "cost"])
 
         for batch in batches:
-            held.append([batch.column(k).to_numpy() for k in range(4)])
-            if sum(len(x[0]) for x in held) >= BATCH_STRINGS and held[0][0][0] != held[-1][0][-1]:
-                yield from run(final=False)
+            held.append([batch.column(k).to_numpy() for k in range(3)])
+            if sum(len(x[0]) for x in held) >= BATCH_WINDOWS and held[0][0][0] != held[-1][0][-1]:
+                yield run(final=False)
         if held:
-            yield from run(final=True)
+            yield run(final=True)
 
-    ending = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(int(_low(SHARED)))).alias("ending")
-    rows = grams.where(F.col("length") > SHARED).select(ending, "length", "gram", "count")
-    return rows.repartition("ending").sortWithinPartitions("ending").mapInArrow(cost, "length int, gram bigint, cost double")
+    ending = F.shiftrightunsigned("window", 8).bitwiseAND(F.lit(int(_low(SHARED)))).alias("ending")
+    rows = counted.select(ending, "window", "count").repartition("ending").sortWithinPartitions("ending")
+    return rows.mapInArrow(cost, "window bigint, count bigint, cost double")
 
 
 def token_costs(tokens: DataFrame, costs: DataFrame) -> DataFrame:
-    """``token`` and ``cost``, the log10 probability of all its bytes and its end."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``token``, ``hash`` (of the word), ``count`` and ``cost``, the log10
+    probability of all its bytes and its end."""
+    size = costs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    common = costs.where(F.col("count") > size * COMMON_SHARE).select("window", "cost").orderBy("window").toArrow()
+    shared = costs.sparkSession.sparkContext.broadcast([common.column(c).to_numpy() for c in ("window", "cost")])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, cost = shared.value
         for table, spelled, begin in _spelled_batches(batches):
-            word, length, gram = _windows(spelled, begin)
-            yield pa.RecordBatch.from_arrays([pa.array(table.column("token").to_numpy()[word]), pa.array(length.astype(np.int32)), pa.array(gram.view(np.int64))], ["token", "length", "gram"])
+            word, windows = _windows(spelled, begin)
+            at = _find(known, windows.view(np.int64))
+            hit, rare = at >= 0, np.flatnonzero(at < 0)
+            ends = np.searchsorted(word[rare], np.arange(table.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([*[table.column(c).combine_chunks() for c in ("token", "hash", "count")], pa.array(np.bincount(word[hit], cost[at[hit]], table.num_rows).astype(float)),
+                                              text.lists(windows[rare].view(np.int64), ends)], ["token", "hash", "count", "cost", "rare"])
 
-    windows = tokens.select("token", "tail", "word").mapInArrow(cut, "token bigint, length int, gram bigint")
-    return windows.join(costs, ["length", "gram"]).groupBy("token").agg(F.sum("cost").alias("cost"))
+    found = staged(tokens.withColumn("hash", F.xxhash64("word")).mapInArrow(add, "token bigint, hash bigint, count bigint, cost double, rare array<bigint>"), "token-windows")
+    rare = found.select("token", F.explode("rare").alias("window")).join(costs.select("window", F.col("cost").alias("one")), "window")
+    rare = rare.groupBy("token").agg(F.sum("one").alias("more"))
+    return found.join(rare, "token", "left").select("token", "hash", "count", (F.col("cost") + F.coalesce("more", F.lit(0.0))).alias("cost"))
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -288,11 +284,11 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", colu
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     tokens = staged(token_counts(rows), "token-counts")
-    words = tokens.groupBy("hash").agg(F.sum("trained").alias("seen"))
+    words = staged(tokens.groupBy(F.xxhash64("word").alias("hash")).agg(F.sum("trained").alias("seen")), "word-counts")
     every = tokens.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     total, vocabulary = words.where("seen > 0").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    costs = token_costs(tokens, window_costs(staged(context_counts(tokens), "context-counts")))
-    scores = staged(tokens.select("token", "hash", "count").join(words, "hash").join(costs, "token").select(
+    scores = token_costs(tokens, staged(window_costs(staged(window_counts(tokens), "window-counts")), "window-costs"))
+    scores = staged(scores.join(words, "hash").select(
         "token", "count", (F.col("seen") > 0).cast("int").alias("known"), F.log10(F.col("seen") + 0.1).alias("base"), "cost"), "token-scores")
     names = ["token", "known", "base", "cost"]
     common = scores.where(F.col("count") >= every * COMMON_SHARE).select(names).orderBy("token").toArrow()

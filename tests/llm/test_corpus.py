@@ -182,18 +182,12 @@ def test_predictions_add_up_to_one():
     tokens = text.buffers(pa.array(["the then there these to tea ten"]))[0].tobytes().split()
     tails = np.full((len(tokens), 2), ppm.START, np.uint8)
     spelled, begin = ppm._spelled(tokens, tails)
-    at = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin))
-    grams, counts = {0: np.zeros(1, np.uint64)}, {}
-    for n, where, keys in ppm._grams(spelled, begin):
-        grams[n], counts[n] = np.unique(keys[at[where] >= 2], return_counts=True)
-    trie = ppm.Trie(grams, {n: c.astype(float) for n, c in counts.items()})
+    windows, counts = np.unique(ppm._windows(spelled, begin)[1], return_counts=True)
+    trie = ppm.Trie(windows, counts, windows & ppm._low(ppm.SHARED), counts)
     letters = [bytes([x]) for x in range(97, 123)]
     every = [b"", *letters, *[x + y for x in letters for y in letters]]
-    word, length, gram = ppm._windows(*ppm._spelled(every, np.full((len(every), 2), ppm.START, np.uint8)))
-    cost = np.zeros(len(every))
-    for n in np.unique(length):
-        np.add.at(cost, word[length == n], trie.score(n, gram[length == n]))
-    assert 0.1 < (10 ** cost).sum() <= 1.0001
+    word, windows = ppm._windows(*ppm._spelled(every, np.full((len(every), 2), ppm.START, np.uint8)))
+    assert 0.1 < (10 ** np.bincount(word, trie.score(windows))).sum() <= 1.0001
 
 
 def test_counts_follow_edits():
