@@ -1,7 +1,8 @@
 """Even shards that keep linked documents together, by label propagation.
 
-The first document of each linked group starts in some shard, all shards alike.
-Round by round, the others join the shard that most of their neighbours are in,
+Large groups are placed whole, the largest first, each into the emptiest shard. The
+first document of every other group starts in some shard, in proportion to the room
+left. Round by round, the others join the shard that most of their neighbours are in,
 or move there, as far as it has room. Documents without links, or that found no
 room, cut nothing more wherever they go, so they come last and fill every shard
 to its exact size. Only joins, aggregates and bounded
@@ -10,15 +11,20 @@ windows over ids are used; texts are read once and never shuffled.
 
 from __future__ import annotations
 
+import heapq
 from functools import reduce
 from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import staged
 
 BUCKETS = 1024
+# A group is large if it fills more than this share of a shard, so there are at
+# most shards / LARGE of them.
+LARGE = 1 / 64
 
 
 def numbered(rows: DataFrame, within: list[str], name: str, by: str) -> DataFrame:
@@ -36,29 +42,64 @@ def numbered(rows: DataFrame, within: list[str], name: str, by: str) -> DataFram
 
 def text_links(texts: DataFrame, largest: int) -> DataFrame:
     """Link each row to the first row (``a``, ``b``: row numbers) with the same
-    text. A group of more than ``largest`` rows is split by hash into parts of
-    about that size, since no shard could hold it whole."""
+    text. A group of more than ``largest`` rows, which no shard could hold
+    whole, is cut into parts of that size."""
     same = ["size", "text_crc32", "text_hash"]
     groups = texts.groupBy(*same).agg(F.count("*").alias("copies")).where("copies > 1")
-    parts = texts.join(groups, same).withColumn("part", F.pmod(F.xxhash64("row"), F.ceil(F.col("copies") / largest)))
+    copies = texts.join(groups, same)
+    whole = copies.where(F.col("copies") <= largest).select(*same, "row", F.lit(0).cast("bigint").alias("part"))
+    cut = staged(copies.where(F.col("copies") > largest).select(*same, "row"), "oversized")
+    parts = whole.union(numbered(cut, same, "number", by="row").select(*same, "row", F.floor(F.col("number") / largest).alias("part")))
     first = parts.groupBy(*same, "part").agg(F.min("row").alias("b"))
     return parts.join(first, [*same, "part"]).where("row <> b").select(F.col("row").alias("a"), "b")
 
 
+def place_large(links: DataFrame, total: int, shards: int) -> DataFrame:
+    """``row`` and ``shard`` of the rows of large groups (rows linked to one ``b``),
+    the largest first into the emptiest shard. A group that fits in none whole
+    is left out."""
+    groups = links.groupBy("b").agg((F.count("*") + 1).alias("size")).where(F.col("size") > total / shards * LARGE)
+    room = [(-(total // shards + (s < total % shards)), s) for s in range(shards)]
+    heapq.heapify(room)
+    placed = []
+    for group in groups.orderBy(F.desc("size"), "b").toArrow().to_pylist():
+        free, shard = room[0]
+        if group["size"] <= -free:
+            heapq.heapreplace(room, (free + group["size"], shard))
+            placed.append((group["b"], shard))
+    firsts, chosen = zip(*placed, strict=True) if placed else ((), ())
+    found = links.sparkSession.createDataFrame(pa.table({"b": pa.array(firsts, pa.int64()), "shard": pa.array(chosen, pa.int32())}))
+    return found.select(F.col("b").alias("row"), "shard").union(links.join(found, "b").select("a", "shard"))
+
+
 def _capacity(shard: Column, total: int, shards: int) -> Column:
     return F.lit(total // shards) + F.when(shard < total % shards, 1).otherwise(0)
 
 
-def propagate(nodes: DataFrame, links: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
-    """``row`` and ``shard`` of the linked rows that label propagation places.
+def _passed(number: Column, room: list[int]) -> Column:
+    """The shard of each number if shards are filled one after the other."""
+    return reduce(add, [(number >= sum(room[:s + 1])).cast("int") for s in range(len(room) - 1)], F.lit(0))
+
+
+def _room(state: DataFrame, total: int, shards: int) -> list[int]:
+    filled = dict(state.groupBy("shard").count().collect())
+    return [total // shards + (s < total % shards) - filled.get(s, 0) for s in range(shards)]
+
+
+def propagate(placed: DataFrame, links: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
+    """``row`` and ``shard`` of the rows ``placed`` before, which stay, and of the
+    other linked rows that label propagation places.
 
     In each round a row counts the shards of those neighbours that rank before
     it (by row number first, by a new random rank in every later round, so
     that two neighbours never swap places) and asks for the commonest shard.
     Requests are granted in hashed batches up to the shard's free room."""
+    links = staged(links.join(placed.select(F.col("row").alias("b")), "b", "left_anti").select("a", "b"), "free-links")
     both = staged(links.union(links.select("b", "a")), "links")
-    first = links.select(F.col("b").alias("row")).distinct().join(links.select(F.col("a").alias("row")), "row", "left_anti")
-    state = staged(numbered(nodes.join(first, "row", "left_semi").select("row"), [], "number", by="row").select("row", F.pmod("number", F.lit(shards)).cast("int").alias("shard")), "shards")
+    first = staged(links.select(F.col("b").alias("row")).distinct().join(links.select(F.col("a").alias("row")), "row", "left_anti"), "first")
+    room, count = _room(placed, total, shards), max(first.count(), 1)
+    start = numbered(first, [], "number", by="row").select("row", _passed(F.floor(F.col("number") * sum(room) / count), room).alias("shard"))
+    state = staged(placed.union(start), "shards")
     for turn in range(rounds):
         rank = [F.xxhash64(F.lit(turn), F.col(c)) if turn else F.col(c) for c in ("a", "b")]
         votes = both.where(rank[1] < rank[0]).join(state.withColumnRenamed("row", "b"), "b").groupBy("a", "shard").count()
@@ -90,13 +131,10 @@ def shard_documents(docs: DataFrame, shards: int, rounds: int = 6, key: str = "d
     texts = staged(docs.select(F.col(key).alias("id"), (F.octet_length(value) + 16).cast("bigint").alias("size"), F.crc32(value).alias("text_crc32"),
                                F.xxhash64(value).alias("text_hash"), F.monotonically_increasing_id().alias("row")), "texts")
     total = texts.count()
-    links = staged(text_links(texts, max(1, total // shards // 8)), "text-links")
-    state = propagate(texts, links, total, shards, rounds)
-    filled = dict(state.groupBy("shard").count().collect())
-    room = [total // shards + (s < total % shards) - filled.get(s, 0) for s in range(shards)]
+    links = staged(text_links(texts, max(1, total // shards)), "text-links")
+    state = propagate(staged(place_large(links, total, shards), "large-groups"), links, total, shards, rounds)
     rest = texts.join(state, "row", "left_anti").join(links.withColumnRenamed("a", "row"), "row", "left")
     single = numbered(rest.select("row", F.coalesce("b", "row").alias("group")), [], "number", by="group")
-    passed = [(F.col("number") >= sum(room[:s + 1])).cast("int") for s in range(shards - 1)]
-    placed = staged(state.union(single.select("row", reduce(add, passed, F.lit(0)).alias("shard"))), "placed")
+    placed = staged(state.union(single.select("row", _passed(F.col("number"), _room(state, total, shards)).alias("shard"))), "placed")
     rows = staged(texts.drop("text_hash").join(placed, "row"), "sharded")
     return numbered(rows, ["shard"], "slot", by="row").select("id", "size", "text_crc32", "shard", "slot")

@@ -269,3 +269,15 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, nothing):
     odd = sharding.shard_documents(docs, shards=4).collect()
     assert len(odd) == len(ODD) and {r.text_crc32 for r in odd if r.id in (1, 2)} == {zlib.crc32(b"")}
     assert sharding.shard_documents(nothing, shards=4).count() == 0
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = [250, 90, 80, 70, 60, 40, 30, 20, 2, 2, 2, 2]  # a shard holds 100 rows
+    texts = [f"copy {g}" for g, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"single {i}" for i in range(1000 - len(texts))]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), shards=10).collect()
+    assert set(Counter(r.shard for r in found).values()) == {100}
+    shards = {}
+    for r in found:
+        shards.setdefault(texts[r.id], set()).add(r.shard)
+    assert [len(shards[f"copy {g}"]) for g in range(len(sizes))] == [3] + [1] * (len(sizes) - 1)
