@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import chat, decontaminate, pieces, ppm, sharding, simhash, token_counts, token_files, toxicity, vectors
+from lakeload.llm import chat, decontaminate, periodic, pieces, ppm, sharding, simhash, token_counts, token_files, toxicity, vectors
 from lakeload.llm.components import staged
 from lakeload.session import new_run_dir
 
@@ -94,3 +94,16 @@ def edited_token_counts(docs: DataFrame) -> DataFrame:
     """Token counts of documents before and after their ``edits``."""
     found = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.tiktoken"))
     return found.select("doc_id", "tokens_before", "tokens_after", "encoded_chars", F.length("edited_text").cast("bigint").alias("edited_chars"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text, the one with most repeats, and digests of
+    all runs and of the text without what they only repeat."""
+    found = periodic.periodic_runs(docs.select("doc_id", "text"), least=24, repeats=3)
+    most = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("fewer"), r["start"].alias("start"),
+                                                              r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.select("doc_id", "runs", "collapsed", most.alias("most"))
+    return best.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+                       F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -8,6 +8,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes of text handled at once, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
@@ -28,7 +31,7 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 _MASK = np.array([0] + [(1 << (8 * k)) - 1 for k in range(1, 9)], dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding about ``limit`` bytes of text, or
     ``limit`` entries of a list column."""
     values = batch.column(column)
@@ -55,12 +58,13 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """Words of a text column: ``data[starts[i]:ends[i]]`` is word ``i``, and
-    row ``r`` holds words ``first[r]`` to ``first[r + 1]``."""
+    row ``r`` holds words ``first[r]`` to ``first[r + 1]``. A-Z become lower case
+    unless ``lower`` is false."""
 
-    def __init__(self, column: pa.Array, inside: np.ndarray):
+    def __init__(self, column: pa.Array, inside: np.ndarray, lower: bool = True):
         raw, offsets = buffers(column)
         self.data = np.zeros(len(raw) + 8, np.uint8)  # room to read 8 bytes anywhere
-        self.data[:len(raw)] = LOWER[raw]
+        self.data[:len(raw)] = LOWER[raw] if lower else raw
         member = inside[self.data[:len(raw)]]
         begin, end = member.copy(), member.copy()
         begin[1:] &= ~member[:-1]
@@ -130,6 +134,30 @@ def encode_pieces(column: pa.Array, cut: Callable[[np.ndarray], np.ndarray],
     return ids[np.arange(total[-1]) + shift], total[np.searchsorted(starts, offsets)]
 
 
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An Arrow text column from UTF-8 bytes and row offsets."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
+
+
+def with_columns(docs: DataFrame, column: str, new: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Add the columns ``new`` (DDL) that ``compute`` makes of the texts in ``column``.
+    Others pass through; those with a new column's name are replaced."""
+    added = T.StructType.fromDDL(new)
+    taken = {f.name.lower() for f in added.fields}
+    rest = [f for f in docs.schema.fields if f.name.lower() not in taken]
+    names = [f.name for f in rest]
+    given = docs.select(*[F.col(f"`{n}`") for n in (names if column in names else [*names, column])])
+    at = given.columns.index(column)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, at):
+                columns = [*part.columns[:len(names)], *compute(part.column(at))]
+                yield pa.RecordBatch.from_arrays(columns, [*names, *added.fieldNames()])
+
+    return given.mapInArrow(extend, T.StructType(rest + added.fields))
+
+
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
