@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import chat, decontaminate, periodic, pieces, ppm, sharding, simhash, token_counts, token_files, toxicity, vectors
+from lakeload.llm import chat, decontaminate, periodic, pieces, ppm, resample, sharding, simhash, token_counts, token_files, toxicity, vectors
 from lakeload.llm.components import staged
 from lakeload.session import new_run_dir
 
@@ -107,3 +107,9 @@ def describe_runs(docs: DataFrame) -> DataFrame:
     return best.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
                        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those like the benchmark."""
+    found = resample.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25, least_words=20)
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

@@ -139,12 +139,14 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-def with_columns(docs: DataFrame, column: str, new: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+def with_columns(docs: DataFrame, column: str, new: str, compute: Callable[[pa.Array], list[pa.Array]],
+                 keep_text: bool = True) -> DataFrame:
     """Add the columns ``new`` (DDL) that ``compute`` makes of the texts in ``column``.
-    Others pass through; those with a new column's name are replaced."""
+    Others pass through, ``column`` only if asked; those with a new column's name
+    are replaced."""
     added = T.StructType.fromDDL(new)
     taken = {f.name.lower() for f in added.fields}
-    rest = [f for f in docs.schema.fields if f.name.lower() not in taken]
+    rest = [f for f in docs.schema.fields if f.name.lower() not in taken and (keep_text or f.name != column)]
     names = [f.name for f in rest]
     given = docs.select(*[F.col(f"`{n}`") for n in (names if column in names else [*names, column])])
     at = given.columns.index(column)
