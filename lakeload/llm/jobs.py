@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import chat, decontaminate, periodic, pieces, ppm, resample, sharding, simhash, token_counts, token_files, toxicity, vectors
+from lakeload.llm import chat, decontaminate, periodic, pieces, ppm, privacy, resample, sharding, simhash, token_counts, token_files, toxicity, vectors
 from lakeload.llm.components import staged
 from lakeload.session import new_run_dir
 
@@ -113,3 +113,12 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a quarter of the documents, preferring those like the benchmark."""
     found = resample.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25, least_words=20)
     return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All private parts of the documents: personal data and words that reveal it."""
+    found = privacy.private_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in privacy.KINDS]
+    data = F.filter("spans", lambda s: s["kind"].isin(*privacy.KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed(data), 256).alias("base_sha256"), listed("spans").alias("spans"))
