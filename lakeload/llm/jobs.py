@@ -119,6 +119,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All private parts of the documents: personal data and words that reveal it."""
     found = privacy.private_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in privacy.KINDS]
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    counts = [number(kind).alias(f"n_{kind}") for kind in privacy.KINDS]
     data = F.filter("spans", lambda s: s["kind"].isin(*privacy.KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(data), 256).alias("base_sha256"), listed("spans").alias("spans"))
