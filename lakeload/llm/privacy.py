@@ -32,8 +32,9 @@ KINDS = ("email", "ip", "card", "phone")
 # Words on either side of a protected value that count as close to it.
 NEAR = 50
 # Different surroundings needed to judge a word beside a value. Surroundings
-# that are copies of one another count about once.
+# that are copies of one another, as one of SIGNS signatures shows, count about once.
 SURROUNDINGS = 3
+SIGNS = 4
 # Share of a value's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.85, 0.95
 # Bits of the filter that tells which words may matter (2**FILTER_BITS / 8 bytes).
@@ -107,7 +108,7 @@ def _surroundings(spans: list[tuple[str, int, int, str]], starts: np.ndarray, en
         if len(words):
             threes = text.mix(text.mix(text.mix(words[:-2]) + words[1:-1]) + words[2:]) if len(words) > 2 else words
             whole = xxhash.xxh3_64_intdigest(words.tobytes())
-            out.append({"value": xxhash.xxh3_64_intdigest(f"{kind}:{plain}".encode()), "whole": whole, "sign": threes.min(), "words": words.view(np.int64)})
+            out.append({"value": xxhash.xxh3_64_intdigest(f"{kind}:{plain}".encode()), "whole": whole, "signs": [text.mix(threes + np.uint64(k)).min() for k in range(SIGNS)], "words": words.view(np.int64)})
     return out
 
 
@@ -133,7 +134,8 @@ def _look(values: pa.Array) -> list[pa.Array]:
         spans.append([{"kind": k, "start": a, "end": b} for k, a, b, _ in mine])
         edges.append(len(beside))
     words = text.lists(np.concatenate([np.zeros(0, np.int64), *[x["words"] for x in beside]]), np.append(0, np.cumsum([len(x["words"]) for x in beside])))
-    close = pa.StructArray.from_arrays([*[_signed([x[k] for x in beside]) for k in ("value", "whole", "sign")], words], ["value", "whole", "sign", "words"])
+    signs = text.lists(np.array([x["signs"] for x in beside], np.uint64).ravel().view(np.int64), SIGNS * np.arange(len(beside) + 1))
+    close = pa.StructArray.from_arrays([*[_signed([x[k] for x in beside]) for k in ("value", "whole")], signs, words], ["value", "whole", "signs", "words"])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     return [pa.array(spans, kind), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), close), pa.array(np.diff(found.first))]
 
@@ -166,13 +168,21 @@ def occurrences(docs: DataFrame, column: str, words: DataFrame) -> DataFrame:
     return docs.select(F.col(column).alias("text")).mapInArrow(count, "word bigint, total bigint").groupBy("word").agg(F.sum("total").alias("total"))
 
 
+def _alike(places: DataFrame) -> DataFrame:
+    """``alike`` for each place of a value: the least of those that share a signature."""
+    signs = places.select("value", "whole", F.posexplode("signs").alias("k", "sign"))
+    first = signs.groupBy("value", "k", "sign").agg(F.min("whole").alias("first"))
+    return signs.join(first, ["value", "k", "sign"]).groupBy("value", "whole").agg(F.min("first").alias("alike"))
+
+
 def disclosing_words(docs: DataFrame, column: str, looked: DataFrame) -> DataFrame:
     """``word`` (a hash) and ``disclosure`` of the words that reveal a protected value."""
     beside = looked.select(F.explode("beside").alias("b")).select("b.*")
     # Copies of one place are counted, but taken apart into words only once.
-    places = staged(beside.groupBy("value", "whole").agg(F.count("*").alias("copies"), F.first("sign").alias("sign"), F.first("words").alias("words")), "places")
+    places = staged(beside.groupBy("value", "whole").agg(F.count("*").alias("copies"), F.first("signs").alias("signs"), F.first("words").alias("words")), "places")
     reach = places.groupBy("value").agg(F.sum(F.col("copies") * F.size("words")).alias("reach"))
-    each = places.select("value", "sign", "copies", F.explode("words").alias("word")).groupBy("value", "word", "sign").agg(F.sum("copies").alias("near"), F.count("*").alias("n"))
+    alike = places.join(_alike(places), ["value", "whole"])
+    each = alike.select("value", "alike", "copies", F.explode("words").alias("word")).groupBy("value", "word", "alike").agg(F.sum("copies").alias("near"), F.count("*").alias("n"))
     pairs = each.groupBy("value", "word").agg(F.sum("near").alias("near"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
     pairs = staged(pairs.where(F.col("n") * F.col("n") >= SURROUNDINGS * F.col("squares")).select("value", "word", "near"), "pairs")
     words = looked.agg(F.sum("n_words")).first()[0] or 0
@@ -218,7 +228,7 @@ def private_spans(docs: DataFrame, column: str = "text", keep_text: bool = False
     columns pass through, the text itself only if ``keep_text``; a column named
     ``spans`` is replaced.
     """
-    inner = f"spans {SPANS}, beside array<struct<value:bigint,whole:bigint,sign:bigint,words:array<bigint>>>, n_words bigint"
+    inner = f"spans {SPANS}, beside array<struct<value:bigint,whole:bigint,signs:array<bigint>,words:array<bigint>>>, n_words bigint"
     names = [c for c in docs.columns if c.lower() != "spans" and (keep_text or c != column)]
     given = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row") if names else F.lit(None).alias("row"), *_same_text(column), F.col(column).alias("text"))
     looked = staged(text.with_columns(given, "text", inner, _look, keep_text=False), "protected")
