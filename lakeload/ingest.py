@@ -31,8 +31,9 @@ from lakeload.operators.transforms import (LoadError, conform_types, enforce_not
                                            typed_literal, watermark_filter)
 from lakeload.plans.specs import load_specs, select_tables
 from lakeload.session import workspace_root
+from lakeload.sinks.partition_merge import merge_partitions
 from lakeload.sinks.targets import (MARK_COLUMN_PROPERTY, MARK_PROPERTY, TargetTable, append_files,
-                                    catalog_name, quote_name, read_table, target_exists,
+                                    catalog_name, partition_column_of, quote_name, read_table, target_exists,
                                     write_and_publish)
 from lakeload.sources.readers import SourceReader
 
@@ -207,6 +208,13 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
             # Nothing to merge: the published version stays as it is.
             rows = 0
             new_mark = current_mark(spark, target, wm_col) if wm_col else None
+        elif exists and part and partition_column_of(spark, target.name) == part:
+            # Only partitions that hold or receive keys of the batch are rewritten.
+            kept = latest_per_key(batch, keys, [wm_col] if wm_col else []).observe(obs, *metrics)
+            merge_partitions(spark, kept, target, keys, not_null=spec.not_null, arrange=arranged)
+            rows, new_mark = obs.get["rows"], obs.get.get("mark")
+            if wm_col and mode == "upsert":
+                new_mark = current_mark(spark, target, wm_col)  # the batch may hold older rows only
         else:
             # Batch rows carry a tag so that the count of upserted keys is
             # observed on the rows being written, above the layout's shuffle

@@ -19,8 +19,8 @@ from lakeload.model import TableSpec
 from lakeload.operators.transforms import rename_columns
 from lakeload.plans.specs import select_tables
 from lakeload.session import new_run_dir
-from lakeload.sinks.targets import (Lake, TargetTable, adopt_by_reference, adopt_files, quote_name, read_version,
-                                    table_location)
+from lakeload.sinks.targets import (Lake, TargetTable, adopt_by_reference, adopt_files, quote_name, read_table, read_version,
+                                    shares_partitions, table_location)
 from lakeload.sources.control import control_table
 
 # Control rows of the two extracts the data folder carries.
@@ -63,10 +63,13 @@ def with_mode(spec: TableSpec, table_type: str, write_mode: str) -> TableSpec:
                                mode=modes[(table_type, write_mode)], status="planned")
 
 
-def lake_root(spark: SparkSession, label: str) -> str:
+def lake_root(spark: SparkSession, label: str, declared_names: bool = False) -> str:
     """A fresh lake for one run of a job: a folder and databases of its own, so
-    a run never meets the tables of a real catalog or of another run."""
-    return Lake(f"{new_run_dir(spark, label)}/lake", uuid.uuid4().hex[:8])
+    a run never meets the tables of a real catalog or of another run. With
+    ``declared_names`` tables are registered exactly as the control rows name
+    them; those of an earlier run give way, those made elsewhere stay."""
+    folder = f"{new_run_dir(spark, label)}/lake"
+    return folder if declared_names else Lake(folder, uuid.uuid4().hex[:8])
 
 
 def adopt_existing_target(spark: SparkSession, data_dir: str, name: str, spec: TableSpec,
@@ -88,7 +91,11 @@ def adopt_existing_target(spark: SparkSession, data_dir: str, name: str, spec: T
 def snapshot(spark: SparkSession, target: TargetTable, columns: list[str]) -> DataFrame:
     """The published version of ``target`` read back from its directory, in
     ``columns`` order. Reading the directory (not the catalog name) keeps the
-    result stable if the name is later re-pointed."""
+    result stable if the name is later re-pointed. A version that shares
+    partitions with earlier ones lies in several directories, which only the
+    catalog knows."""
+    if shares_partitions(spark, target.name):
+        return read_table(spark, target.name, columns)
     location = table_location(spark, target.name)
     table_schema = spark.table(quote_name(target.name)).schema
     by_lower = {f.name.lower(): f for f in table_schema.fields}

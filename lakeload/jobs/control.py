@@ -184,7 +184,7 @@ def create_target_tables(spark: SparkSession, data_dir: str,
     """Create an empty typed target for every named table of a connection."""
     report = DDL.create_target_tables(spark, _c(spark, data_dir, "table_metadata"),
                                       _c(spark, data_dir, "column_metadata"), connection_id,
-                                      lake_root(spark, "create-targets"))
+                                      lake_root(spark, "create-targets", declared_names=True))
     return report.drop("error")
 
 

@@ -37,6 +37,6 @@ def publish_to_target_path(spark: SparkSession, data_dir: str,
     and register it there; every replacing write goes to a fresh directory
     below that path and is switched to only once complete."""
     spec = spec_for(spark, data_dir, EMPLOYEES_TABLE_ID)
-    root = path_root or lake_root(spark, "employees-path")
+    root = path_root or lake_root(spark, "employees-path", declared_names=True)
     load_table(spark, spec, file_reader(spark, data_dir), root)
     return read_table(spark, target_of(spec, root).name, _columns(spark, data_dir, spec))

@@ -1,18 +1,38 @@
-"""Keyed merges that rewrite only the partitions they touch."""
+"""Keyed merges and rewrites that leave untouched partitions as they are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators.layout import layout
-from lakeload.operators.merge import merge_replace
+from lakeload.operators.merge import merge_greatest, merge_replace
 from lakeload.operators.transforms import quoted
 from lakeload.sinks.targets import (TargetTable, new_version_dir, partition_dirs, publish_partitions,
                                     quote_name, write_files)
 
 
-def merge_partitions(spark: SparkSession, kept: DataFrame, target: TargetTable, keys: list[str]) -> set:
+def within(column: str, values: set) -> Column:
+    """Whether ``column`` has one of the ``values``, of which NULL may be one."""
+    inside = F.coalesce(quoted(column).isin([v for v in values if v is not None]), F.lit(False))
+    return inside | quoted(column).isNull() if None in values else inside
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, target: TargetTable, touched: set, version_dir: str,
+                       not_null: set[str] | None = None) -> None:
+    """Publish ``rows`` in place of the ``touched`` partitions, whose old files stay
+    on disk. All other partitions keep their files and are published beside them."""
+    schema = spark.table(quote_name(target.name)).schema
+    write_files(rows, version_dir, target.partition_column)
+    others = {v: d for v, d in partition_dirs(spark, target).items() if v not in touched}
+    publish_partitions(spark, target, version_dir, schema, others, not_null)
+
+
+def merge_partitions(spark: SparkSession, kept: DataFrame, target: TargetTable, keys: list[str],
+                     order: list[str] | None = None, not_null: set[str] | None = None,
+                     arrange: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> set:
     """Upsert ``kept`` (one row per key) into a partitioned target.
 
     A partition is touched if it holds a key of the batch or receives one of its
@@ -20,6 +40,9 @@ def merge_partitions(spark: SparkSession, kept: DataFrame, target: TargetTable,
     anew; the files of all others stay as they are and are published again
     beside them. Returns the touched partition values; an empty batch touches
     and publishes nothing. Keys are compared by equality and must not be NULL.
+    With ``order`` (columns) ``kept`` may hold several rows of a key, and none
+    replaces a greater one of the target. ``arrange`` lays out the rows to write,
+    given also rows of the same distribution.
     """
     part = target.partition_column
     version_dir = new_version_dir(target)
@@ -31,11 +54,9 @@ def merge_partitions(spark: SparkSession, kept: DataFrame, target: TargetTable,
     touched = {r[0] for r in holding.select(quoted(part)).union(kept.select(quoted(part))).distinct().collect()}
     if not touched:
         return touched
-    inside = quoted(part).isin([v for v in touched if v is not None])
-    old = current.where(inside | quoted(part).isNull() if None in touched else inside)
-    merged = merge_replace(old, kept, keys)
+    old = current.where(within(part, touched))
+    merged = merge_replace(old, kept, keys) if order is None else merge_greatest(old, kept, keys, order)
     stats = old.unionByName(kept)
-    write_files(layout(merged, part, stats=stats), version_dir, part)
-    others = {v: d for v, d in partition_dirs(spark, target).items() if v not in touched}
-    publish_partitions(spark, target, version_dir, current.schema, others)
+    rows = arrange(merged, stats) if arrange else layout(merged, part, stats=stats)
+    replace_partitions(spark, rows, target, touched, version_dir, not_null)
     return touched

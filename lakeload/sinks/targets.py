@@ -17,7 +17,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +87,8 @@ def _under(location: str, root: str) -> bool:
 # File below the target path with the statement that registers its version.
 CURRENT_FILE = "_current.sql"
 STATEMENT_END = ";\n"
+# How the catalog spells a partition without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Table property set while some partitions lie in directories of earlier versions.
 SHARED_PROPERTY = "lakeload.shares_partitions"
 
@@ -175,29 +176,47 @@ def _create_statement(target: TargetTable, version_dir: str, schema: T.StructTyp
             f"USING parquet{part} LOCATION '{version_dir}'{props})")
 
 
+def partition_column_of(spark: SparkSession, name: str) -> str | None:
+    """The column by which the catalog table ``name`` is partitioned."""
+    found = [c.name for c in spark.catalog.listColumns(quote_name(name)) if c.isPartition]
+    return found[0] if found else None
+
+
 def partition_dirs(spark: SparkSession, target: TargetTable) -> dict:
-    """The directory of every partition value that has files (one row each)."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-    rows = spark.table(quote_name(target.name)).select(quoted(target.partition_column), folder).distinct().collect()
-    return {value: unquote(path) for value, path in rows}
+    """The directory of every partition value, as the catalog knows it."""
+    jvm, state = spark.sparkContext._jvm, spark._jsparkSession.sessionState()
+    table = state.sqlParser().parseTableIdentifier(quote_name(target.name))
+    found = state.catalog().listPartitions(table, jvm.scala.Option.empty())
+    texts, folders = [], []
+    for part in jvm.scala.jdk.javaapi.CollectionConverters.asJava(found):
+        texts.extend(jvm.scala.jdk.javaapi.CollectionConverters.asJava(part.spec()).values())
+        folders.append(jvm.org.apache.hadoop.fs.Path(part.location()).toString())
+    dtype = spark.table(quote_name(target.name)).schema[target.partition_column].dataType
+    rows = spark.createDataFrame([(None if t == NULL_PARTITION else t,) for t in texts], "value string")
+    return dict(zip([r[0] for r in rows.select(F.col("value").cast(dtype)).collect()], folders, strict=True))
 
 
 def publish_partitions(spark: SparkSession, target: TargetTable, version_dir: str,
-                       schema: T.StructType, kept: dict) -> None:
+                       schema: T.StructType, kept: dict, not_null: set[str] | None = None) -> None:
     """Publish a version made of the partitions written to ``version_dir`` and
     of the ``kept`` ones (value to directory), which stay where they are."""
     require_owned(spark, target)
-    statements = [_create_statement(target, version_dir, schema, more=f", '{SHARED_PROPERTY}' = 'true'")]
+    statement = _create_statement(target, version_dir, schema, not_null, more=f", '{SHARED_PROPERTY}' = 'true'")
+    places = []
     for value, folder in kept.items():
-        literal = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-        statements.append(f"ALTER TABLE {quote_name(target.name)} ADD IF NOT EXISTS "
-                          f"PARTITION ({quote_name(target.partition_column)} = {literal}) LOCATION '{folder}'")
-    statement = STATEMENT_END.join(statements)
+        literal = "NULL" if value is None else _text(str(value))
+        places.append(f"PARTITION ({quote_name(target.partition_column)} = {literal}) LOCATION {_text(folder)}")
+    if places:
+        statement += f"{STATEMENT_END}ALTER TABLE {quote_name(target.name)} ADD IF NOT EXISTS {' '.join(places)}"
     write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
     _register(spark, target, statement)
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def publish(spark: SparkSession, target: TargetTable, version_dir: str,
             schema: T.StructType, not_null: set[str] | None = None,
             warehouse_root: str | None = None) -> None:
@@ -247,6 +266,11 @@ def read_version(spark: SparkSession, directory: str, schema: T.StructType,
     return df.select(*[quoted(f.name) for f in schema.fields])
 
 
+def shares_partitions(spark: SparkSession, name: str) -> bool:
+    """Whether some partitions of a table lie in directories of earlier versions."""
+    return SHARED_PROPERTY in _properties(spark, name)
+
+
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a published target through the catalog, in declared column order
     when given (the catalog lists a partition column last)."""
@@ -274,7 +298,7 @@ def append_files(spark: SparkSession, df: DataFrame, target: TargetTable) -> str
     if not _under(location, target.path):
         raise ValueError(f"target {target.name} reads {location}, which it does not own; "
                          "a replacing load must publish it into its path before appends")
-    if SHARED_PROPERTY in _properties(spark, target.name):
+    if shares_partitions(spark, target.name):
         # The catalog knows where each partition lies.
         df.select(*[quoted(c) for c in spark.table(quote_name(target.name)).columns]).write.insertInto(quote_name(target.name))
         return location

@@ -64,6 +64,13 @@ def test_publish_keeps_previous_directory(spark, sf001, scratch):
     assert loc2.replace("file:", "").startswith(os.path.join(root, "dw_employees"))
 
 
+def test_publish_registers_the_declared_name(spark, sf001):
+    spark.sql("DROP TABLE IF EXISTS bronze_hr.dw_employees")
+    published = employees.publish_to_target_path(spark, sf001)
+    assert table_location(spark, "bronze_hr.dw_employees").split("/")[-2] == "dw_employees"
+    assert published.count() == spark.table("bronze_hr.dw_employees").count() > 0
+
+
 def test_approximate_profiles_within_tolerance(spark, sf001):
     src = spark.read.parquet(f"{sf001}/src_transactions.parquet")
     total = src.count()

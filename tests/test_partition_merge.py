@@ -1,9 +1,14 @@
 """Merges that rewrite only the partitions they touch."""
 
+from dataclasses import replace
+
+from lakeload.ingest import current_mark, load_table, target_of
+from lakeload.model import TableSpec
 from lakeload.session import new_run_dir
 from lakeload.sinks.partition_merge import merge_partitions
-from lakeload.sinks.targets import (TargetTable, append_files, partition_dirs, quote_name, target_exists,
+from lakeload.sinks.targets import (TargetTable, append_files, partition_dirs, quote_name, read_table, target_exists,
                                     write_and_publish)
+from lakeload.streaming.ingest import merge_batch_writer
 
 SCHEMA = "id bigint, value string, region string"
 
@@ -34,3 +39,31 @@ def test_other_partitions_keep_their_files(spark):
     append_files(spark, spark.createDataFrame(more, SCHEMA), target)
     assert content() == sorted(merged + more, key=str)
     spark.sql(f"DROP TABLE {quote_name(target.name)}")
+
+
+def merge_spec():
+    return TableSpec(table_id="sales", connection_id="c", table_name="sales", target_name="touched_sales", target_table_name="touched_sales",
+                     table_type="incremental", write_mode="merge", mode="upsert_new", primary_key_columns="id", watermark_column="stamp",
+                     partition_column="region")
+
+
+def test_ordinary_merges_leave_other_partitions_alone(spark):
+    schema, root = "id bigint, stamp bigint, region int", new_run_dir(spark, "ordinary")
+    spec = merge_spec()
+    target = target_of(spec, root)
+    load = lambda rows, spec=spec: load_table(spark, spec, lambda _: spark.createDataFrame(rows, schema), root)
+    content = lambda: sorted(map(tuple, read_table(spark, target.name, ["id", "stamp", "region"]).collect()), key=str)
+    load([(1, 10, 1), (2, 11, 2), (3, 12, None)])
+    before = partition_dirs(spark, target)
+    report = load([(1, 10, 1), (2, 11, 2), (1, 20, 3), (1, 19, 2)])
+    after = partition_dirs(spark, target)
+    assert (report["rows_written"], report["watermark"]) == (1, None) and content() == [(1, 20, 3), (2, 11, 2), (3, 12, None)]
+    assert set(after) == {2, 3, None} and after[2] == before[2] and after[None] == before[None]
+    assert load([(1, 20, 3)])["rows_written"] == 0 and partition_dirs(spark, target) == after
+    # A full merge may bring older rows; the mark follows the rows that are left.
+    load([(1, 5, 3)], replace(spec, table_type="full", mode="upsert"))
+    assert current_mark(spark, target, "stamp") == 12
+    write = merge_batch_writer(spark, spec, root)
+    write(spark.createDataFrame([(2, 9, 2), (1, 6, 1)], schema), 0)
+    assert content() == [(1, 6, 1), (2, 11, 2), (3, 12, None)] and partition_dirs(spark, target)[None] == before[None]
+    spark.sql(f"DROP TABLE {quote_name(target.name)}")
