@@ -26,22 +26,28 @@ from lakeload.llm.components import staged
 ORDER = 7  # a context and the byte after it fill one 64-bit integer
 # Bytes of text handled at once; a token takes many times its size while scored.
 SLICE_BYTES = 2 << 20
-# Windows of a trie, or tokens cut into windows, handled at once.
-BATCH_WINDOWS, BATCH_TOKENS = 1_000_000, 100_000
-# A token or window is common if it makes up this share of all. At most 1 / share
-# of them can, so executors can hold their scores at any corpus size; those of all
-# others are joined.
-COMMON_SHARE = 1 / (1 << 21)
+# Windows of a trie handled at once, and counts that a task gathers before it passes them on.
+BATCH_WINDOWS, GATHERED = 1_000_000, 4_000_000
+# Executors hold the scores of the commonest windows and words, up to so many of
+# each (16 bytes an entry); those of all others are joined.
+HELD = {"window": 4_000_000, "word": 2_000_000}
 SHARED = 3  # bytes before a word's first: the ending before it and START
 START, END = 0x20, 0x0A  # bytes that no word contains
 
 
+# By how many bytes come before one: which bytes of its window are text, and what
+# stands before them.
+KEPT = np.array([(1 << 8 * min(n + 1, ORDER)) - 1 for n in range(ORDER + 1)], np.uint64)
+BACK = np.array([0 if n < ORDER else (START if n == ORDER else 0x80 | min(n - 1, 0x7F)) << 8 * ORDER for n in range(0x81)], np.uint64)
+
+
 class Tokens:
     """The distinct tokens of a text column: words, and one end token (an empty
     word) per row, told apart by the two bytes that end the word before.
 
     ``row``, ``index``: the row and the distinct token of every token; ``keys``,
-    ``tails``: of the distinct tokens, a hash and the bytes before."""
+    ``hashes``, ``tails``: of the distinct tokens, a hash, that of the word alone
+    and the bytes before."""
 
     def __init__(self, column: pa.Array):
         found = text.Words(column, text.NOT_SPACE)
@@ -56,28 +62,22 @@ class Tokens:
             longer = known & (size > 1)
             tail[longer, 0] = found.data[end[longer] - 2]
         hashes = np.concatenate([found.hashes(), np.zeros(rows, np.uint64)])
-        self.keys, self._one, self.index = np.unique(text.mix(hashes) + tail.view(np.uint16)[:, 0], return_index=True, return_inverse=True)
-        self.tails, self._found = tail[self._one], found
-
-    def words(self) -> list[bytes]:
-        found, ends = self._found, np.zeros(len(self._found.first) - 1, np.int64)
-        starts, ends = (np.concatenate([x, ends])[self._one] for x in (found.starts, found.ends))
-        return [found.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-
-
-def _spelled(words: list[bytes], tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word after the ending before it and START, and with END, one after
-    the other, and where each begins."""
-    size = np.array([len(w) for w in words], np.int64)
-    begin = np.concatenate([[0], np.cumsum(size + 4)])
-    out = np.empty(begin[-1], np.uint8)
-    inside = np.ones(begin[-1], bool)
-    for k in range(3):
-        inside[begin[:-1] + k] = False
-    inside[begin[1:] - 1] = False
-    out[inside] = np.frombuffer(b"".join(words), np.uint8)
-    out[begin[:-1]], out[begin[:-1] + 1], out[begin[:-1] + 2], out[begin[1:] - 1] = tails[:, 0], tails[:, 1], START, END
-    return out, begin
+        self.keys, self.index = text.distinct(text.mix(hashes) + tail.view(np.uint16)[:, 0])
+        one = np.empty(len(self.keys), np.int64)
+        one[self.index] = np.arange(len(self.index))  # some occurrence of each
+        self.hashes, self.tails = hashes[one], tail[one]
+        none = np.zeros(rows, np.int64)
+        self.starts, self.ends = (np.concatenate([x, none])[one] for x in (found.starts, found.ends))
+        self.data = found.data
+
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct word after the ending before it and START, and with END,
+        one after the other, and where each begins."""
+        begin = np.concatenate([[0], np.cumsum(self.ends - self.starts + SHARED + 1)])
+        at = np.arange(begin[-1]) + np.repeat(self.starts - begin[:-1] - SHARED, np.diff(begin))
+        out = self.data[np.clip(at, 0, len(self.data) - 1)]
+        out[begin[:-1]], out[begin[:-1] + 1], out[begin[:-1] + 2], out[begin[1:] - 1] = self.tails[:, 0], self.tails[:, 1], START, END
+        return out, begin
 
 
 def _low(size: int) -> np.uint64:
@@ -95,11 +95,11 @@ def _windows(spelled: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.nda
     about where it ends."""
     at = np.arange(len(spelled)) - np.repeat(begin[:-1], np.diff(begin))
     where = np.flatnonzero(at >= SHARED)
-    at, out = at[where], np.zeros(len(where), np.uint64)
-    for k in range(ORDER):
-        out |= np.where(at >= k, spelled[where - k], 0).astype(np.uint64) << np.uint64(8 * k)
-    back = np.where(at < ORDER, 0, np.where(at == ORDER, START, 0x80 | np.minimum(at - 1, 0x7F)))
-    return np.repeat(np.arange(len(begin) - 1), np.diff(begin))[where], out | back.astype(np.uint64) << np.uint64(8 * ORDER)
+    at = at[where]
+    padded = np.concatenate([np.zeros(ORDER, np.uint8), spelled])
+    # The eight bytes up to each one, of which those before the word's own don't count.
+    out = np.ndarray((len(spelled),), ">u8", padded, strides=(1,))[where].astype(np.uint64)
+    return np.repeat(np.arange(len(begin) - 1), np.diff(begin))[where], out & KEPT[np.minimum(at, ORDER)] | BACK[np.minimum(at, len(BACK) - 1)]
 
 
 def _lengths(windows: np.ndarray) -> np.ndarray:
@@ -110,51 +110,41 @@ def _lengths(windows: np.ndarray) -> np.ndarray:
     return out
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """All tokens of the column ``text``: ``token`` (a hash of the
-    next two), ``tail`` (the ending before), ``word``, ``count`` and ``trained``, the
-    count in rows where ``training`` holds."""
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the total count of each."""
+    found = pa.table({"key": keys, "count": counts}).group_by("key", use_threads=False).aggregate([("count", "sum")])
+    return found.column("key").to_numpy(), found.column("count_sum").to_numpy()
+
+
+def counts(docs: DataFrame) -> DataFrame:
+    """How often each word (``is_word``; ``key`` is its hash) and window occurs in the
+    texts with ``training``; ``count`` is 0 for those that only others have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {True: [], False: []}  # words, windows
+
+        def passed(kind: bool, least: int) -> Iterator[pa.RecordBatch]:
+            if sum(len(keys) for keys, _ in held[kind]) > least:
+                keys, n = _sums(*(np.concatenate(x) for x in zip(*held[kind], strict=True)))
+                held[kind] = [(keys, n)]
+                if len(keys) > least // 2:
+                    held[kind] = []
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind)), pa.array(keys.view(np.int64)), pa.array(n)], ["is_word", "key", "count"])
+
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
                 found, training = Tokens(part.column("text")), part.column("training").to_numpy(zero_copy_only=False)
                 trained = np.bincount(found.index[training[found.row]], minlength=len(found.keys))
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.tails.view(np.uint16)[:, 0].astype(np.int32)),
-                                                  pa.array(found.words(), pa.binary()), pa.array(np.bincount(found.index, minlength=len(found.keys))), pa.array(trained)], ["token", "tail", "word", "count", "trained"])
-
-    rows = docs.select("text", "training").mapInArrow(count, "token bigint, tail int, word binary, count bigint, trained bigint")
-    return rows.groupBy("token", "tail", "word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
-
-
-def _spelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Some tokens at a time, with their bytes and where each begins."""
-
-    def spell(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        table = pa.Table.from_batches(held)
-        return table, *_spelled(table.column("word").to_pylist(), table.column("tail").to_numpy().astype(np.uint16).view(np.uint8).reshape(-1, 2))
+                word, windows = _windows(*found.spelled())
+                held[True].append(_sums(found.hashes, trained))
+                held[False].append(_sums(windows, trained[word]))
+                for kind in held:
+                    yield from passed(kind, GATHERED)
+        for kind in held:
+            yield from passed(kind, 0)
 
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= BATCH_TOKENS or sum(b.nbytes for b in held) >= SLICE_BYTES:
-            yield spell(held)
-            held = []
-    if held:
-        yield spell(held)
-
-
-def window_counts(tokens: DataFrame) -> DataFrame:
-    """``window`` and ``count`` (in training, maybe 0) of all windows of the tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, spelled, begin in _spelled_batches(batches):
-            word, windows = _windows(spelled, begin)
-            every, index = np.unique(windows, return_inverse=True)
-            counts = np.bincount(index, table.column("trained").to_numpy()[word].astype(float), len(every))
-            yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(counts.astype(np.int64))], ["window", "count"])
-
-    return tokens.select("tail", "word", "trained").mapInArrow(count, "window bigint, count bigint").groupBy("window").agg(F.sum("count").alias("count"))
+    rows = docs.select("text", "training").mapInArrow(count, "is_word boolean, key bigint, count bigint")
+    return rows.groupBy("is_word", "key").agg(F.sum("count").alias("count"))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -246,27 +236,20 @@ def window_costs(counted: DataFrame) -> DataFrame:
     return rows.mapInArrow(cost, "window bigint, count bigint, cost double")
 
 
-def token_costs(tokens: DataFrame, costs: DataFrame) -> DataFrame:
-    """``token``, ``hash`` (of the word), ``count`` and ``cost``, the log10
-    probability of all its bytes and its end."""
-    size = costs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    common = costs.where(F.col("count") > size * COMMON_SHARE).select("window", "cost").orderBy("window").toArrow()
-    shared = costs.sparkSession.sparkContext.broadcast([common.column(c).to_numpy() for c in ("window", "cost")])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, cost = shared.value
-        for table, spelled, begin in _spelled_batches(batches):
-            word, windows = _windows(spelled, begin)
-            at = _find(known, windows.view(np.int64))
-            hit, rare = at >= 0, np.flatnonzero(at < 0)
-            ends = np.searchsorted(word[rare], np.arange(table.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([*[table.column(c).combine_chunks() for c in ("token", "hash", "count")], pa.array(np.bincount(word[hit], cost[at[hit]], table.num_rows).astype(float)),
-                                              text.lists(windows[rare].view(np.int64), ends)], ["token", "hash", "count", "cost", "rare"])
-
-    found = staged(tokens.withColumn("hash", F.xxhash64("word")).mapInArrow(add, "token bigint, hash bigint, count bigint, cost double, rare array<bigint>"), "token-windows")
-    rare = found.select("token", F.explode("rare").alias("window")).join(costs.select("window", F.col("cost").alias("one")), "window")
-    rare = rare.groupBy("token").agg(F.sum("one").alias("more"))
-    return found.join(rare, "token", "left").select("token", "hash", "count", (F.col("cost") + F.coalesce("more", F.lit(0.0))).alias("cost"))
+def held_apart(table: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, Column]:
+    """``key`` and ``value`` of the rows with the greatest ``count``, ``most`` at most,
+    by key, and the condition that holds for all others."""
+    level = F.floor(8 * F.log2(F.col("count") + 1))
+    cut, total = None, 0
+    for at, n in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += n
+        if total > most:
+            break
+        cut = at
+    common = table.where(level >= cut if cut is not None else F.lit(False)).select("key", "value").toArrow()
+    keys, values = common.column("key").to_numpy(), common.column("value").to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order], level < cut if cut is not None else F.lit(True)
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -283,37 +266,55 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", colu
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    tokens = staged(token_counts(rows), "token-counts")
-    words = staged(tokens.groupBy(F.xxhash64("word").alias("hash")).agg(F.sum("trained").alias("seen")), "word-counts")
-    every = tokens.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    total, vocabulary = words.where("seen > 0").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    scores = token_costs(tokens, staged(window_costs(staged(window_counts(tokens), "window-counts")), "window-costs"))
-    scores = staged(scores.join(words, "hash").select(
-        "token", "count", (F.col("seen") > 0).cast("int").alias("known"), F.log10(F.col("seen") + 0.1).alias("base"), "cost"), "token-scores")
-    names = ["token", "known", "base", "cost"]
-    common = scores.where(F.col("count") >= every * COMMON_SHARE).select(names).orderBy("token").toArrow()
-    shared = spark.sparkContext.broadcast([common.column(c).to_numpy() for c in names])
+    counted = staged(counts(rows), "ppm-counts")
+    words = counted.where("is_word").select("key", "count", F.col("count").alias("value"))
+    costs = staged(window_costs(counted.where("NOT is_word").select(F.col("key").alias("window"), "count")), "ppm-costs")
+    costs = costs.select(F.col("window").alias("key"), "count", F.col("cost").alias("value"))
+    total, vocabulary = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    known_words, seen, other_words = held_apart(words, HELD["word"])
+    known_windows, cost, other_windows = held_apart(costs, HELD["window"])
+    shared = spark.sparkContext.broadcast((known_words, seen, known_windows, cost))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, *values = shared.value
+        known_words, seen, known_windows, cost = shared.value
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
                 found, n = Tokens(part.column("text")), part.num_rows
-                row, index, keys = found.row, found.index, found.keys.view(np.int64)
-                at = _find(table, keys)
-                sums = [np.bincount(row, np.where(at >= 0, v[at], 0)[index], n) if len(v) else np.zeros(n) for v in values]
-                rare = np.flatnonzero(at[index] < 0)
-                rare = rare[np.argsort(row[rare], kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))])
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.bincount(row, minlength=n)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                                                  text.lists(keys[index[rare]], ends)], ["key", "n_tokens", "known", "base", "cost", "rare"])
-
-    scored = rows.select("key", "text").mapInArrow(score, "key bigint, n_tokens bigint, known bigint, base double, cost double, rare array<bigint>")
-    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("token")).join(scores, "token")
-    rare = rare.groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in names[1:]])
-    known, base, cost = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in names[1:])
+                at = _find(known_words, found.hashes.view(np.int64))
+                count = np.where(at >= 0, seen[at], 0) if len(seen) else np.zeros(len(at))
+                word, windows = _windows(*found.spelled())
+                place = _find(known_windows, windows.view(np.int64))
+                hit, rare = place >= 0, np.flatnonzero(place < 0)
+                each = np.bincount(word[hit], cost[place[hit]], len(at)) if len(cost) else np.zeros(len(at))
+                values = [(at >= 0) & (count > 0), np.where(at >= 0, np.log10(count + 0.1), 0), each]
+                sums = [np.bincount(found.row, v[found.index], n) for v in values]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("key"), pa.array(np.bincount(found.row, minlength=n)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                    _per_row(found, found.hashes, np.flatnonzero(at < 0), np.arange(len(at)), n), _per_row(found, windows, rare, word, n)], names)
+
+    names = ["key", "n_tokens", "known", "base", "cost", "words", "windows"]
+    kept = rows.select("key", "text")
+    scored = kept.mapInArrow(score, f"key {kept.schema[0].dataType.simpleString()}, n_tokens bigint, known bigint, base double, cost double, words array<bigint>, windows array<bigint>")
+    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "ppm-scored")
+    rare_words = scored.select("row", F.explode("words").alias("key")).join(words.where(other_words), "key").select(
+        "row", (F.col("value") > 0).cast("bigint").alias("known"), F.log10(F.col("value") + 0.1).alias("base"), F.lit(0.0).alias("cost"))
+    rare_windows = scored.select("row", F.explode("windows").alias("key")).join(costs.where(other_windows), "key").select(
+        "row", F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("base"), F.col("value").alias("cost"))
+    rare = rare_words.union(rare_windows).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "cost")])
+    known, base, cost = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "cost"))
     scale = float(np.log10(total + 0.1 * (vocabulary + 1)))
     return scored.join(rare, "row", "left").select(
         F.col("key").alias(key), "n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         (base - F.col("n_tokens") * scale).alias("base_score"), cost.alias("score"))
+
+
+def _per_row(found: Tokens, keys: np.ndarray, rare: np.ndarray, token: np.ndarray, rows: int) -> pa.Array:
+    """For each row the ``rare`` ones of ``keys``, as often as their ``token`` occurs in it."""
+    size = np.bincount(token[rare], minlength=len(found.keys))
+    begin = np.append(0, np.cumsum(size))[:-1]  # ``token`` ascends, hence also over ``rare``
+    order = np.argsort(found.row, kind="stable")
+    index = found.index[order]
+    many = size[index]
+    ends = np.append(0, np.cumsum(many))
+    at = np.arange(ends[-1]) + np.repeat(begin[index] - ends[:-1], many)
+    return text.lists(keys[rare][at].view(np.int64), ends[np.searchsorted(found.row[order], np.arange(rows + 1))])

@@ -110,6 +110,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some integers, as they first come, and the number of each."""
+    codes = pa.array(keys).dictionary_encode()
+    return codes.dictionary.to_numpy(), codes.indices.to_numpy()
+
+
 def encode_pieces(column: pa.Array, cut: Callable[[np.ndarray], np.ndarray],
                   encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts piece by piece, each distinct piece once.

@@ -170,8 +170,8 @@ def test_rare_contexts_count_like_common_ones(spark, monkeypatch):
     rows = [(i, f"common words {'zyxwv zyxwt' if i % 20 == 0 else 'again'}") for i in range(200)] + [(200, "zyxwvt"), (201, "qjqjqj")]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = []
-    for share in (0, 0.1, 2):  # all tokens are common, some, none
-        monkeypatch.setattr(ppm, "COMMON_SHARE", share)
+    for most in (1000, 8, 0):  # executors hold all scores, some, none
+        monkeypatch.setattr(ppm, "HELD", {"window": most, "word": most // 4})
         found.append({r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in ppm.score_documents(frame, frame["doc_id"] < 200).collect()})
     assert found[0] == found[1] == found[2]
     assert found[0][200][2] > found[0][201][2] + 3
@@ -179,14 +179,16 @@ def test_rare_contexts_count_like_common_ones(spark, monkeypatch):
 
 def test_predictions_add_up_to_one():
     """All continuations of a context share a probability of at most one."""
-    tokens = text.buffers(pa.array(["the then there these to tea ten"]))[0].tobytes().split()
-    tails = np.full((len(tokens), 2), ppm.START, np.uint8)
-    spelled, begin = ppm._spelled(tokens, tails)
-    windows, counts = np.unique(ppm._windows(spelled, begin)[1], return_counts=True)
+    def windows_of(words):  # one text each, as after the start of a text
+        found = ppm.Tokens(pa.array(words))
+        word, windows = ppm._windows(*found.spelled())
+        first = ~(found.tails != ppm.START).any(axis=1)
+        return word[first[word]], windows[first[word]]
+
+    windows, counts = np.unique(windows_of("the then there these to tea ten".split())[1], return_counts=True)
     trie = ppm.Trie(windows, counts, windows & ppm._low(ppm.SHARED), counts)
-    letters = [bytes([x]) for x in range(97, 123)]
-    every = [b"", *letters, *[x + y for x in letters for y in letters]]
-    word, windows = ppm._windows(*ppm._spelled(every, np.full((len(every), 2), ppm.START, np.uint8)))
+    letters = [chr(x) for x in range(97, 123)]
+    word, windows = windows_of(["", *letters, *[x + y for x in letters for y in letters]])
     assert 0.1 < (10 ** np.bincount(word, trie.score(windows))).sum() <= 1.0001
 
 
