@@ -33,8 +33,8 @@ from lakeload.plans.specs import load_specs, select_tables
 from lakeload.session import workspace_root
 from lakeload.sinks.partition_merge import merge_partitions
 from lakeload.sinks.targets import (MARK_COLUMN_PROPERTY, MARK_PROPERTY, TargetTable, append_files,
-                                    catalog_name, partition_column_of, quote_name, read_table, target_exists,
-                                    write_and_publish)
+                                    catalog_name, partition_column_of, properties, quote_name, read_table,
+                                    record_properties, target_exists, write_and_publish)
 from lakeload.sources.readers import SourceReader
 
 REPORT_FIELDS = [
@@ -69,7 +69,12 @@ def prepare_batch(spec: TableSpec, source: DataFrame, mark=None) -> DataFrame:
     guarded against NULLs in non-nullable columns."""
     wm = _source_column(source, spec.watermark)
     batch = watermark_filter(source, wm, mark) if wm else source
-    batch = rename_columns(batch, spec.renames)
+    return conformed(spec, rename_columns(batch, spec.renames))
+
+
+def conformed(spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """Renamed rows, cast to the declared types and guarded against NULLs in
+    non-nullable columns."""
     present = {c.lower() for c in batch.columns}
     types = {k: v for k, v in spec.declared_types().items() if k in present}
     batch = conform_types(batch, types)
@@ -118,9 +123,7 @@ def _mark_value(text: str, dtype: T.DataType):
 def record_mark(spark: SparkSession, target: TargetTable, column: str, value) -> None:
     """Keep the mark a load wrote with the published target."""
     dtype = _column_type(spark, target, column)
-    text = _mark_text(value, dtype).replace("'", "")
-    spark.sql(f"ALTER TABLE {quote_name(target.name)} SET TBLPROPERTIES "
-              f"('{MARK_PROPERTY}' = '{text}', '{MARK_COLUMN_PROPERTY}' = '{column}')")
+    record_properties(spark, target.name, {MARK_PROPERTY: _mark_text(value, dtype), MARK_COLUMN_PROPERTY: column})
 
 
 def _column_type(spark: SparkSession, target: TargetTable, column: str) -> T.DataType:
@@ -140,8 +143,7 @@ def current_mark(spark: SparkSession, target: TargetTable, column: str):
     if not target_exists(spark, target):
         return None
     table, known = spark.table(quote_name(target.name)), None
-    props = {r["key"]: r["value"] for r in
-             spark.sql(f"SHOW TBLPROPERTIES {quote_name(target.name)}").collect()}
+    props = properties(spark, target.name)
     if props.get(MARK_COLUMN_PROPERTY, "").lower() == column.lower() and MARK_PROPERTY in props:
         dtype = _column_type(spark, target, column)
         known = _mark_value(props[MARK_PROPERTY], dtype)

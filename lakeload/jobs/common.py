@@ -19,8 +19,8 @@ from lakeload.model import TableSpec
 from lakeload.operators.transforms import rename_columns
 from lakeload.plans.specs import select_tables
 from lakeload.session import new_run_dir
-from lakeload.sinks.targets import (Lake, TargetTable, adopt_by_reference, adopt_files, quote_name, read_table, read_version,
-                                    shares_partitions, table_location)
+from lakeload.sinks.targets import (Lake, TargetTable, adopt_by_reference, adopt_files, lies_apart, quote_name, read_table, read_version,
+                                    table_location)
 from lakeload.sources.control import control_table
 
 # Control rows of the two extracts the data folder carries.
@@ -91,10 +91,9 @@ def adopt_existing_target(spark: SparkSession, data_dir: str, name: str, spec: T
 def snapshot(spark: SparkSession, target: TargetTable, columns: list[str]) -> DataFrame:
     """The published version of ``target`` read back from its directory, in
     ``columns`` order. Reading the directory (not the catalog name) keeps the
-    result stable if the name is later re-pointed. A version that shares
-    partitions with earlier ones lies in several directories, which only the
-    catalog knows."""
-    if shares_partitions(spark, target.name):
+    result stable if the name is later re-pointed. Versions that
+    share files with earlier ones are read through the catalog."""
+    if lies_apart(spark, target.name):
         return read_table(spark, target.name, columns)
     location = table_location(spark, target.name)
     table_schema = spark.table(quote_name(target.name)).schema

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.ingest import current_mark, load_table, prepare_batch, target_of
@@ -26,12 +26,16 @@ from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_
 from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
                                           expected_up_to, multiset_difference)
 from lakeload.operators.transforms import latest_per_key, watermark_filter
-from lakeload.sinks.partition_merge import merge_partitions
-from lakeload.sinks.targets import read_table, write_and_publish
+from lakeload.recover import recover_missed
+from lakeload.sinks.compaction import compact_files, file_inventory
+from lakeload.sinks.evolution import evolve_columns
+from lakeload.sinks.partition_merge import merge_partitions, within
+from lakeload.sinks.targets import read_table, target_exists, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
 SOURCE = "src_transactions"
 EXISTING_TARGET = "dw_transactions"
+BACKFILL_START, BACKFILL_STEP = datetime(2026, 1, 1, tzinfo=timezone.utc), timedelta(days=7)
 
 
 def transactions_spec(spark: SparkSession, data_dir: str, table_type: str | None = None,
@@ -80,9 +84,7 @@ def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     mark = current_mark(spark, target, "modified_at")
     batch = watermark_filter(read_data(spark, data_dir, "src_corrections").toDF(*existing.columns), "modified_at", mark)
     touched = merge_partitions(spark, latest_per_key(batch, ["txn_id"], ["modified_at"]), target, ["txn_id"])
-    rewritten = F.col("region_id").isin([r for r in touched if r is not None])
-    return read_table(spark, target.name, existing.columns).withColumn(
-        "rewritten", F.when(F.col("region_id").isNull(), F.lit(None in touched)).otherwise(rewritten))
+    return read_table(spark, target.name, existing.columns).withColumn("rewritten", within("region_id", touched))
 
 
 def merge_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,51 @@ def repartition_transactions_output(spark: SparkSession, data_dir: str) -> DataF
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file").alias("n_files")))
 
 
+def recover_missed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the late, tied and unstamped rows that the strict mark skipped; what is
+    past the mark stays pending."""
+    spec = transactions_spec(spark, data_dir, "incremental", "merge")
+    root = lake_root(spark, "recover-missed")
+    target = adopt_existing_target(spark, data_dir, EXISTING_TARGET, spec, root)
+    recover_missed(spark, spec, read_data(spark, data_dir, SOURCE), root)
+    return snapshot(spark, target, output_columns(spark, data_dir, spec))
+
+
+def evolve_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a target created before the source had ``Channel`` and ``Note`` to its
+    edited column metadata (new, renamed and wider columns), then load on."""
+    spec = transactions_spec(spark, data_dir, "incremental", "append", partition_column=None, optimize_zorder_by=None, repartition_columns=None)
+    root = lake_root(spark, "evolve-columns")
+    target = target_of(spec, root)
+    write_and_publish(spark, read_data(spark, data_dir, EXISTING_TARGET).drop("channel", "note"), target)
+    edited = {"CustomerRef": {"final_name": "customer_id"}, "LineNo": {"type": "bigint"}, "Amount": {"type": "decimal(20,2)"}}
+    spec = replace(spec, columns=tuple(replace(c, **edited.get(c.column_name, {})) for c in spec.columns))
+    source = read_data(spark, data_dir, SOURCE)
+    columns = prepare_batch(spec, source).schema.fields
+    evolve_columns(spark, target, columns, {"customer_ref": "customer_id"})
+    load_table(spark, spec, file_reader(spark, data_dir), root)
+    return read_table(spark, target.name, [c.name for c in columns])
+
+
+def compact_target_files(spark: SparkSession, data_dir: str, bound: int = 8) -> DataFrame:
+    """Backfill the target week by week, then rewrite the regions that this left with
+    more than ``bound`` files; returns each region's contents and files."""
+    spec = transactions_spec(spark, data_dir, "incremental", "append")
+    source = read_data(spark, data_dir, SOURCE)
+    target, _ = backfill_in_windows(spark, spec, source, lake_root(spark, "compact"), BACKFILL_START, BACKFILL_STEP)
+    region = spec.final("RegionID")
+    if not target_exists(spark, target):  # no stamped rows, nothing loaded
+        return source.limit(0).groupBy(F.col("RegionID").alias(region)).agg(*_contents("TxnID", "Amount"), F.lit(0).cast("bigint").alias("n_files"))
+    compact_files(spark, target, bound)
+    contents = read_table(spark, target.name).groupBy(region).agg(*_contents("txn_id", "amount"))
+    files = file_inventory(spark, target).select(F.col("value").alias("_value"), "n_files")
+    return contents.join(files, F.col(region).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def _contents(key: str, amount: str) -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.count_distinct(key).alias("transactions"), F.sum(amount).cast("decimal(38,2)").alias("revenue")]
+
+
 def target_high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's high-water mark (greatest non-NULL ``modified_at``) and
     its row count, in one aggregate."""
@@ -160,8 +207,7 @@ def parallel_source_scan(spark: SparkSession, data_dir: str, n: int = 8,
 
 
 def backfill_by_watermark_windows(spark: SparkSession, data_dir: str,
-                                  start: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc),
-                                  step: timedelta = timedelta(days=7)) -> DataFrame:
+                                  start: datetime = BACKFILL_START, step: timedelta = BACKFILL_STEP) -> DataFrame:
     """Backfill an empty target window by window until it has caught up."""
     spec = transactions_spec(spark, data_dir, "incremental", "append")
     root = lake_root(spark, "backfill")

@@ -14,6 +14,7 @@ only when every task has succeeded.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -93,10 +94,46 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SHARED_PROPERTY = "lakeload.shares_partitions"
 
 
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+# Property of a view that shows a table's files under other column names: the table,
+# and the view's names with those in the files (JSON).
+FILES_PROPERTY, NAMES_PROPERTY = "lakeload.files_table", "lakeload.column_names"
+
+
+def _listed(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
 
 
+def files_behind(spark: SparkSession, name: str) -> tuple[str, dict[str, str]]:
+    """The catalog table that holds the files of a target, and the names that its
+    columns have there if they were renamed after it was loaded."""
+    if not table_exists(spark, name) or spark.catalog.getTable(name).tableType != "VIEW":
+        return name, {}
+    listed = _listed(spark, name)
+    if FILES_PROPERTY not in listed:
+        return name, {}
+    return listed[FILES_PROPERTY], json.loads(listed[NAMES_PROPERTY])
+
+
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """What is recorded about a target, such as its high-water mark."""
+    return _listed(spark, files_behind(spark, name)[0])
+
+
+def record_properties(spark: SparkSession, name: str, values: dict[str, str]) -> None:
+    """Record ``values`` about a target until its next version is published."""
+    if values:
+        pairs = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in values.items())
+        spark.sql(f"ALTER TABLE {quote_name(files_behind(spark, name)[0])} SET TBLPROPERTIES ({pairs})")
+
+
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Take a target out of the catalog; its files stay."""
+    table, _ = files_behind(spark, name)
+    if table != name:
+        spark.sql(f"DROP VIEW IF EXISTS {quote_name(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+
+
 def require_owned(spark: SparkSession, target: TargetTable) -> str | None:
     """The lake path of the catalog entry with the target's name, or None if
     there is no entry. A table that wasn't created here is left alone: the load
@@ -104,7 +141,7 @@ def require_owned(spark: SparkSession, target: TargetTable) -> str | None:
     location = table_location(spark, target.name)
     if location is None:
         return None
-    owner = _properties(spark, target.name).get(LAKE_PATH_PROPERTY)
+    owner = properties(spark, target.name).get(LAKE_PATH_PROPERTY)
     if owner is None and not _under(location, target.path):
         raise LoadError(f"table {target.name} exists and was not created by this engine; it is left as it is")
     return owner or target.path
@@ -124,19 +161,19 @@ def target_exists(spark: SparkSession, target: TargetTable) -> bool:
 
 
 def _register(spark: SparkSession, target: TargetTable, statement: str) -> None:
-    create, *partitions = statement.split(STATEMENT_END)
+    create, *more = statement.split(STATEMENT_END)
     spark.sql(create)
     if "PARTITIONED BY" in create:
-        spark.catalog.recoverPartitions(quote_name(target.name))
-    for added in partitions:
-        spark.sql(added)
+        spark.catalog.recoverPartitions(create.split(" (", 1)[0].removeprefix("CREATE TABLE "))
+    for following in more:
+        spark.sql(following)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Directory the catalog table currently reads, or None if it is missing."""
     if not table_exists(spark, name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(files_behind(spark, name)[0])}").collect()
     for r in rows:
         if r["col_name"] == "Location":
             return r["data_type"]
@@ -196,23 +233,36 @@ def partition_dirs(spark: SparkSession, target: TargetTable) -> dict:
     return dict(zip([r[0] for r in rows.select(F.col("value").cast(dtype)).collect()], folders, strict=True))
 
 
-def publish_partitions(spark: SparkSession, target: TargetTable, version_dir: str,
-                       schema: T.StructType, kept: dict, not_null: set[str] | None = None) -> None:
-    """Publish a version made of the partitions written to ``version_dir`` and
-    of the ``kept`` ones (value to directory), which stay where they are."""
-    require_owned(spark, target)
-    statement = _create_statement(target, version_dir, schema, not_null, more=f", '{SHARED_PROPERTY}' = 'true'")
+def registration(target: TargetTable, version_dir: str, schema: T.StructType, kept: dict,
+                 not_null: set[str] | None = None) -> str:
+    """Statements that register the partitions below ``version_dir`` and, beside
+    them, the ``kept`` ones (value to directory)."""
+    statement = _create_statement(target, version_dir, schema, not_null, more=f", '{SHARED_PROPERTY}' = 'true'" if kept else "")
     places = []
     for value, folder in kept.items():
         literal = "NULL" if value is None else _text(str(value))
         places.append(f"PARTITION ({quote_name(target.partition_column)} = {literal}) LOCATION {_text(folder)}")
     if places:
         statement += f"{STATEMENT_END}ALTER TABLE {quote_name(target.name)} ADD IF NOT EXISTS {' '.join(places)}"
+    return statement
+
+
+def switch(spark: SparkSession, target: TargetTable, statement: str) -> None:
+    """Register the version that ``statement`` describes in place of the current one."""
     write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
+    drop_entry(spark, target.name)
     _register(spark, target, statement)
 
 
+def publish_partitions(spark: SparkSession, target: TargetTable, version_dir: str,
+                       schema: T.StructType, kept: dict, not_null: set[str] | None = None) -> None:
+    """Publish a version made of the partitions written to ``version_dir`` and
+    of the ``kept`` ones (value to directory), which stay where they are."""
+    require_owned(spark, target)
+    statement = registration(target, version_dir, schema, kept, not_null)
+    switch(spark, target, statement)
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -225,7 +275,7 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
     ensure_database(spark, target.database, warehouse_root or target.path)
     statement = _create_statement(target, version_dir, schema, not_null)
     write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
-    if (target.partition_column is None and table_exists(spark, target.name)
+    if (target.partition_column is None and table_exists(spark, target.name) and not files_behind(spark, target.name)[1]
             and _same_columns(spark.table(quote_name(target.name)).schema, schema)):
         # One metastore update: readers never see the table missing.
         spark.sql(f"ALTER TABLE {quote_name(target.name)} SET LOCATION '{version_dir}'")
@@ -234,7 +284,7 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
                   f"('{MARK_PROPERTY}', '{MARK_COLUMN_PROPERTY}')")
         spark.catalog.refreshTable(quote_name(target.name))
         return
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
+    drop_entry(spark, target.name)
     _register(spark, target, statement)
 
 
@@ -266,9 +316,15 @@ def read_version(spark: SparkSession, directory: str, schema: T.StructType,
     return df.select(*[quoted(f.name) for f in schema.fields])
 
 
+def lies_apart(spark: SparkSession, name: str) -> bool:
+    """Whether only the catalog can read a target: its files lie in directories of
+    several versions or have other column names."""
+    return bool(files_behind(spark, name)[1]) or shares_partitions(spark, name)
+
+
 def shares_partitions(spark: SparkSession, name: str) -> bool:
     """Whether some partitions of a table lie in directories of earlier versions."""
-    return SHARED_PROPERTY in _properties(spark, name)
+    return SHARED_PROPERTY in properties(spark, name)
 
 
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -298,13 +354,17 @@ def append_files(spark: SparkSession, df: DataFrame, target: TargetTable) -> str
     if not _under(location, target.path):
         raise ValueError(f"target {target.name} reads {location}, which it does not own; "
                          "a replacing load must publish it into its path before appends")
+    table, names = files_behind(spark, target.name)
+    df = df.select(*[quoted(c).alias(names.get(c, c)) for c in df.columns])
     if shares_partitions(spark, target.name):
         # The catalog knows where each partition lies.
-        df.select(*[quoted(c) for c in spark.table(quote_name(target.name)).columns]).write.insertInto(quote_name(target.name))
+        df.select(*[quoted(c) for c in spark.table(quote_name(table)).columns]).write.insertInto(quote_name(table))
         return location
-    write_files(df, location, target.partition_column, mode="append")
-    if target.partition_column:
-        spark.catalog.recoverPartitions(target.name)
+    part = target.partition_column
+    write_files(df, location, names.get(part, part), mode="append")
+    if part:
+        spark.catalog.recoverPartitions(quote_name(table))
+    spark.catalog.refreshTable(quote_name(table))
     spark.catalog.refreshTable(quote_name(target.name))
     return location
 
@@ -327,6 +387,6 @@ def adopt_by_reference(spark: SparkSession, location: str, schema: T.StructType,
     props = f"'{LAKE_PATH_PROPERTY}' = '{target.path}'"
     if target.primary_key:
         props += f", 'primary_key' = '{','.join(target.primary_key)}'"
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(target.name)}")
+    drop_entry(spark, target.name)
     spark.sql(f"CREATE TABLE {quote_name(target.name)} ({ddl_columns(schema)}) USING parquet "
               f"LOCATION '{location}' TBLPROPERTIES ({props})")

@@ -13,6 +13,8 @@ JOBS = {
     "status_revenue_after_merge": transactions.status_revenue_after_merge,
     "merge_load_transactions": transactions.merge_load_transactions,
     "merge_touched_partitions": transactions.merge_touched_partitions,
+    "recover_missed_transactions": transactions.recover_missed_transactions,
+    "evolve_target_columns": transactions.evolve_target_columns,
     "full_merge_transactions": transactions.full_merge_transactions,
     "incremental_append_transactions": transactions.incremental_append_transactions,
     "initial_incremental_load": transactions.initial_incremental_load,
