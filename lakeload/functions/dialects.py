@@ -71,6 +71,24 @@ def sql_literal_text(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+# Dialects that write identifiers in backticks; in double quotes they would read them as text.
+BACKTICK_DIALECTS = ("mysql", "mariadb", "bigquery")
+
+
+def quoted_identifier(dialect_col: Column, name: Column) -> Column:
+    """``name`` as an identifier in the dialect's own quotes, embedded ones doubled."""
+    def within(mark: str) -> Column:
+        return F.concat(F.lit(mark), F.replace(name, F.lit(mark), F.lit(2 * mark)), F.lit(mark))
+
+    return F.when(dialect_col.isin(*BACKTICK_DIALECTS), within("`")).otherwise(within('"'))
+
+
+def quoted_identifier_text(dialect: str | None, name: str) -> str:
+    """Python-side twin of :func:`quoted_identifier`, for one name."""
+    mark = "`" if dialect in BACKTICK_DIALECTS else '"'
+    return mark + name.replace(mark, 2 * mark) + mark
+
+
 def tables_query(dialect_col: Column, schema: Column) -> Column:
     """Catalog query listing the tables of one schema, as ``table_name``."""
     lit_schema = sql_literal(catalog_name(dialect_col, schema))

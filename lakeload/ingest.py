@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.history import next_load_no, record_load
 from lakeload.model import TableSpec
 from lakeload.operators.layout import layout
 from lakeload.operators.merge import merge_replace
@@ -248,7 +249,7 @@ def load_table(spark: SparkSession, spec: TableSpec, reader: SourceReader,
 
 
 def _load_entry(spark: SparkSession, group: list[TableSpec], reader: SourceReader,
-                lake_root: str) -> dict:
+                lake_root: str, history: str | None = None, load_no: int = 0) -> dict:
     spec = group[0]
     entry = {"table_id": spec.table_id, "target_name": spec.target_name, "mode": None,
              "status": spec.status, "rows_written": None, "watermark": None, "error": None}
@@ -261,27 +262,31 @@ def _load_entry(spark: SparkSession, group: list[TableSpec], reader: SourceReade
     else:
         try:
             entry = load_table(spark, spec, reader, lake_root)
+            if history:
+                record_load(spark, history, load_no, entry, target_of(spec, lake_root))
         except Exception as exc:  # report and continue with the next table
             entry.update(mode=spec.mode, status="failed", error=str(exc) or type(exc).__name__)
     return entry
 
 
 def run_specs(spark: SparkSession, specs: list[TableSpec], reader: SourceReader,
-              lake_root: str, parallel_loads: int = 4) -> list[dict]:
+              lake_root: str, parallel_loads: int = 4, history: str | None = None) -> list[dict]:
     """Load specs, up to ``parallel_loads`` tables at a time (each table is
     its own chain of Spark jobs, so several small tables share the cluster
     instead of queueing); one table's failure never stops the rest. Two
-    specs with the same target are never loaded at the same time."""
+    specs with the same target (ignoring case, as the catalog does) are never
+    loaded at the same time. Finished loads are recorded at ``history``, if given."""
+    load_no = next_load_no(spark, history) if history else 0
     by_id: dict[str, list[TableSpec]] = {}
     for s in specs:
         by_id.setdefault(s.table_id, []).append(s)
     groups = [by_id[t] for t in sorted(by_id)]
     by_target: dict[str, list[list[TableSpec]]] = {}
     for g in groups:
-        by_target.setdefault(g[0].target_name, []).append(g)
+        by_target.setdefault((g[0].target_name or "").lower(), []).append(g)
 
     def run_target(chain: list[list[TableSpec]]) -> list[dict]:
-        return [_load_entry(spark, g, reader, lake_root) for g in chain]
+        return [_load_entry(spark, g, reader, lake_root, history, load_no) for g in chain]
 
     chains = list(by_target.values())
     if parallel_loads <= 1 or len(chains) <= 1:
@@ -308,12 +313,13 @@ def ingest_tables(spark: SparkSession, tables: DataFrame, conns: DataFrame,
                   columns: DataFrame, reader: SourceReader, lake_root: str,
                   table_ids: str | list[str] | None = None,
                   connection_id: str | None = None, active_only: bool = False,
-                  with_errors: bool = False, parallel_loads: int = 4) -> DataFrame:
+                  with_errors: bool = False, parallel_loads: int = 4, history: str | None = None) -> DataFrame:
     """The ingestion entry point: pick tables by id list and/or connection,
-    load each as planned, and return the per-table load report."""
+    load each as planned, and return the per-table load report. ``history`` is
+    where finished loads are recorded for good."""
     chosen = select_tables(tables, table_ids, connection_id, active_only=active_only)
     specs = collect_specs(chosen, conns, columns)
-    return report_frame(spark, run_specs(spark, specs, reader, lake_root, parallel_loads),
+    return report_frame(spark, run_specs(spark, specs, reader, lake_root, parallel_loads, history),
                         with_errors)
 
 

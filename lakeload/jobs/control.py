@@ -13,13 +13,15 @@ from lakeload.jobs.common import TRANSACTIONS_TABLE_ID, lake_root, read_data
 from lakeload.plans import catalog as CAT
 from lakeload.plans import ddl as DDL
 from lakeload.plans import discovery as DISC
+from lakeload.plans import drift as DRIFT
+from lakeload.plans import reads as READS
 from lakeload.plans import specs as SP
 from lakeload.plans import suggest as SUG
 from lakeload.plans import validation as VAL
 from lakeload.plans.collapse import collapse_table_rows
 from lakeload.session import new_run_dir, path_exists, workspace_root
-from lakeload.sources.control import (control_schema, control_table, conform_to_schema,
-                                      read_control_table, write_control_table)
+from lakeload.sources.control import (CONTROL_KEYS, control_schema, control_table, conform_to_schema, describe_store,
+                                      read_control_table, set_up_store, write_control_table)
 
 
 def _c(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -179,6 +181,19 @@ def read_control_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_control_table(spark, "table_metadata", f"{data_dir}/table_metadata.parquet")
 
 
+def plan_source_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each registered table is read from its source database."""
+    return READS.plan_source_reads(_c(spark, data_dir, "table_metadata"), _c(spark, data_dir, "column_metadata"), _c(spark, data_dir, "connection_metadata"))
+
+
+def set_up_control_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a store that holds connections and tables only, and describe every
+    column of all its control tables afterwards."""
+    store = control_store(spark, data_dir, ["connection_metadata", "table_metadata"], "set-up")
+    created = set_up_store(spark, store, {n: _c(spark, data_dir, n) for n in CONTROL_KEYS})
+    return describe_store(spark, store, created)
+
+
 def create_target_tables(spark: SparkSession, data_dir: str,
                          connection_id: str = "crm_pg") -> DataFrame:
     """Create an empty typed target for every named table of a connection."""
@@ -259,6 +274,12 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _c(spark, data_dir, "source_columns"))
 
 
+def schema_drift_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift as proposed column control rows, stored for review."""
+    found = DRIFT.propose_column_rows(*[_c(spark, data_dir, n) for n in ("table_metadata", "column_metadata", "source_columns", "connection_metadata")])
+    return DRIFT.store_proposals(spark, found, f"{new_run_dir(spark, 'schema-drift')}/column_proposals")
+
+
 def rename_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables whose renames would give two columns one name."""
     return VAL.rename_conflicts(_c(spark, data_dir, "column_metadata"))

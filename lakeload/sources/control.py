@@ -8,10 +8,14 @@ exactly as stored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.session import list_dir
+
 # Fixed schemas of the control tables, as Spark DDL. The last column of
 # table_metadata (source_schema) and of column_metadata (ordinal_position) were
 # appended to the original definitions; older stores lack them.
@@ -125,3 +129,29 @@ def write_control_table(df: DataFrame, location: str, fmt: str = "parquet",
 def control_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the control table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return read_control_table(spark, name, f"{data_dir}/{name}.parquet")
+
+
+def set_up_store(spark: SparkSession, store: str, rows: dict[str, DataFrame]) -> set[str]:
+    """Create each control table that ``store`` (a folder of Parquet tables) lacks,
+    with its given ``rows``; those it has stay as they are. Returns the names of the
+    created ones. A table whose creation was stopped counts as lacking."""
+    lacking = {n for n in rows if not any(f == "_SUCCESS" or f.endswith(".parquet") for f in list_dir(spark, f"{store}/{n}"))}
+    for name in sorted(lacking):
+        write_control_table(conform_to_schema(rows[name], control_schema(name)), f"{store}/{name}", mode="append")
+    return lacking
+
+
+def describe_store(spark: SparkSession, store: str, created: set[str]) -> DataFrame:
+    """Every column of the control tables in ``store``: position, type, the table's
+    rows and those with a value, and whether the table is among ``created``."""
+    parts = []
+    for name in CONTROL_KEYS:
+        fields = control_schema(name).fields
+        table = read_control_table(spark, name, f"{store}/{name}")
+        counted = table.agg(F.count("*").alias("table_rows"), *[F.count(F.col(f"`{f.name}`")).alias(f"_{i}") for i, f in enumerate(fields)])
+        entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal_position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                            F.col(f"_{i}").alias("filled_rows")) for i, f in enumerate(fields)]
+        parts.append(counted.select("table_rows", F.explode(F.array(*entries)).alias("c")).select(
+            F.lit(name).alias("table_name"), "c.column_name", "c.ordinal_position", "c.data_type", F.lit(name in created).alias("created"),
+            "table_rows", "c.filled_rows"))
+    return reduce(DataFrame.union, parts)

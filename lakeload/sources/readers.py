@@ -8,12 +8,14 @@ database's WHERE clause over JDBC, into row-group pruning for Parquet.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.functions.dialects import quoted_identifier_text
 from lakeload.model import TableSpec
 from lakeload.operators.transforms import LoadError, quoted
 from lakeload.session import path_exists
@@ -21,13 +23,13 @@ from lakeload.session import path_exists
 SourceReader = Callable[[TableSpec], DataFrame]
 
 
-def split_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
+def split_predicates(column: str, lower: int, upper: int, n: int, dialect: str | None = None) -> list[str]:
     """WHERE clauses cutting ``column`` into ``n`` ranges between ``lower``
     and ``upper``. The first range is open below (and takes NULLs), the last
     open above, so together they cover every row exactly once whatever the
     bounds."""
     n = max(1, int(n))
-    q = '"' + column.replace('"', '""') + '"'
+    q = quoted_identifier_text(dialect, column)
     if n == 1 or upper <= lower:
         return ["1 = 1"]
     width = (upper - lower) / n
@@ -81,27 +83,45 @@ def split_options(column: str, lower: int, upper: int, num_partitions: int) -> d
             "upperBound": str(upper + 1), "numPartitions": str(num_partitions)}
 
 
-def jdbc_reader(spark: SparkSession, split_column: str | None = None,
+def quoted_source(spec: TableSpec) -> str:
+    """The schema-qualified source table, each name in the dialect's own quotes."""
+    if spec.table_name is None:
+        raise LoadError(f"table {spec.table_id} has no source table name")
+    return ".".join(quoted_identifier_text(spec.dialect, n) for n in (spec.source_schema, spec.table_name) if n)
+
+
+@dataclass(frozen=True)
+class SourceRead:
+    """How one table is read: quoted names, and in how many parallel range queries."""
+    source_table: str
+    split_column: str | None = None
+    num_splits: int = 1
+
+
+def jdbc_reader(spark: SparkSession, reads: Mapping[str, SourceRead] | None = None, split_column: str | None = None,
                 num_partitions: int = 8, fetchsize: int = 10000,
                 bounds: tuple[int, int] | None = None, split_on_key: bool = True) -> SourceReader:
-    """Read ``schema.table`` over JDBC with the spec's URL, user and options.
+    """Read source tables over JDBC with the spec's URL, user and options.
 
-    The read is cut into ``num_partitions`` parallel range queries on
-    ``split_column``, or, without one, on the table's first primary-key
-    column when the source stores it as an integer. Bounds default to the
-    source's own minimum and maximum, fetched with one small aggregate query
-    pushed to the database.
+    ``reads`` plans the read of each table by its id. Others are cut into
+    ``num_partitions`` parallel range queries on ``split_column``, or, without
+    one, on the table's first primary-key column when the source stores it as
+    an integer. Bounds default to the source's own minimum and maximum, fetched
+    with one small aggregate query pushed to the database.
     """
 
     def read(spec: TableSpec) -> DataFrame:
         opts = jdbc_options(spec, fetchsize)
-        table = spec.source_table
-        column = split_column or (_integral_key(spark, opts, table, spec) if split_on_key else None)
-        if column:
-            lo_hi = bounds or source_bounds(spark, opts, table, column)
+        plan = (reads or {}).get(spec.table_id)
+        if plan is None:
+            table = quoted_source(spec)
+            column = split_column or (_integral_key(spark, opts, table, spec) if split_on_key else None)
+            plan = SourceRead(table, column and quoted_identifier_text(spec.dialect, column), num_partitions)
+        if plan.split_column and plan.num_splits > 1:
+            lo_hi = bounds or source_bounds(spark, opts, plan.source_table, plan.split_column)
             if lo_hi is not None:
-                opts.update(split_options(column, lo_hi[0], lo_hi[1], num_partitions))
-        return spark.read.format("jdbc").options(**opts).option("dbtable", table).load()
+                opts.update(split_options(plan.split_column, lo_hi[0], lo_hi[1], plan.num_splits))
+        return spark.read.format("jdbc").options(**opts).option("dbtable", plan.source_table).load()
 
     return read
 
@@ -128,13 +148,15 @@ def _integral_key(spark: SparkSession, opts: dict, table: str, spec: TableSpec)
     return None
 
 
+def bounds_query(table: str, column: str) -> str:
+    """Query for the least and greatest value of ``column``, both names quoted."""
+    return f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+
+
 def source_bounds(spark: SparkSession, opts: dict, table: str, column: str):
     """The source's minimum and maximum of ``column``, from one aggregate query run in
     the database."""
-    q = '"' + column.replace('"', '""') + '"'
-    row = (spark.read.format("jdbc").options(**opts)
-           .option("query", f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}")
-           .load().first())
+    row = spark.read.format("jdbc").options(**opts).option("query", bounds_query(table, column)).load().first()
     if row is None or row[0] is None:
         return None
     return int(row[0]), int(row[1])

@@ -54,6 +54,8 @@ JOBS = {
     "plan_connection_ingestion": control.plan_connection_ingestion,
     "read_control_tables": control.read_control_tables,
     "csv_control_round_trip": control.csv_control_round_trip,
+    "plan_source_reads": control.plan_source_reads,
+    "schema_drift_apply": control.schema_drift_apply,
     "onboarding_status": control.onboarding_status,
     "onboarding_backlog": control.onboarding_backlog,
     "datamart_tables": control.datamart_tables,
