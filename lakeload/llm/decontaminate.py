@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm import text
+from lakeload.llm.components import staged
 
 GRAM = 5
 # Benchmark words sent to the executors at once (16 bytes each); a larger
@@ -116,17 +117,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, colum
     ``hits`` (word spans ``start``, ``end`` covered by such passages, merged)
     and ``items`` (distinct item keys as strings, sorted). NULL, empty and
     wordless texts have no words and no hits; items without words or with a
-    NULL key match nothing that is reported. Other columns pass through.
+    NULL key match nothing that is reported. Other columns pass through; those named
+    like a new one are replaced.
     """
     spans = "array<struct<start:int,end:int>>"
-    names = docs.columns
-    rows = docs.select(F.col(column).alias("text"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.lit(None).cast("int").alias("n_words"),
+    names = [c for c in docs.columns if c.lower() not in ("n_words", "hits", "items")]
+    kept = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.lit(None)
+    rows = docs.select(F.col(column).alias("text"), kept.alias("row"), F.lit(None).cast("int").alias("n_words"),
                        F.array().cast(spans).alias("hits"), F.array().cast("array<string>").alias("items"))
-    for block in _blocks(benchmark, item_key, item_column):
+    blocks = _blocks(benchmark, item_key, item_column)
+    for number, block in enumerate(blocks, 1):
         found = block.toArrow()
         index = docs.sparkSession.sparkContext.broadcast((vars(Index(found.column("text").combine_chunks(), window)), found.column("item").to_pylist()))
         rows = rows.mapInArrow(_matcher(index), rows.schema)
-    return rows.select("row.*", "n_words", "hits", "items")
+        if number < len(blocks):
+            # Each pass is finished and stored before the next, so executors hold one block at a time.
+            rows = staged(rows, "searched")
+            index.unpersist()
+    return rows.select(*(["row.*"] if names else []), "n_words", "hits", "items")
 
 
 def _matcher(index):

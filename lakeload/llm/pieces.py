@@ -51,6 +51,8 @@ class PieceModel:
         for piece in self.ids:
             for form in {piece.encode(), piece.replace(SPACE, " ").encode()}:
                 self.inside[list(form[:-1]), list(form[1:])] = True
+        if self.inside[32, 32]:  # a text may mix spaces with the mark itself
+            self.inside[0x81, 32] = self.inside[32, 0xE2] = True
         self.bytes = [0] * 256
         self.surface = [b""] * len(proto.pieces)
         for i, p in enumerate(proto.pieces):
@@ -158,9 +160,10 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text", to: str
 
 
 def decode_ids(encoded: DataFrame, model_file: str, column: str = "ids", to: str = "text") -> DataFrame:
-    """Add the text of piece ids as ``to``: the exact inverse of encoding.
+    """Add the text of piece ids as ``to``: the inverse of encoding.
 
-    NULL stays NULL, no ids give an empty text. Ids that don't come from a
+    Pieces mark a space by U+2581, so where a text holds that character itself, its
+    ids are those of a space and spell one. All other texts come back exactly. NULL stays NULL, no ids give an empty text. Ids that don't come from a
     text and form no valid UTF-8 are decoded with replacement characters.
     Other columns pass through; a column already named ``to`` is replaced.
     """

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from lakeload.llm import text
 from lakeload.llm.components import staged
 
-# Labelled rows to learn from, and lexicon terms to keep: bounds of the model.
+# Labelled rows to learn from, which also bounds the lexicon.
 MAX_ROWS = 20_000
-MAX_TERMS = 20_000
+# Signatures of a text, how many of them copies must share in a row to be compared,
+# and which part of all they must share to count as copies.
+SIGNS, BAND, ALIKE = 24, 4, 0.7
 # Evidence (log-likelihood ratio) that a term marks toxic texts, on top of twice
 # the logarithm of the labelled rows: more rows bring more terms, of which some
 # look telling by chance.
@@ -67,22 +69,42 @@ def _known(table: np.ndarray, found: text.Words) -> tuple[np.ndarray, np.ndarray
     return pairs // len(table), pairs % len(table)
 
 
+def _signatures(found: text.Words) -> np.ndarray:
+    """SIGNS smallest hashes of three words in a row for each text (rows). Texts of
+    fewer words are one run; copies have equal signatures whatever stands beside them."""
+    first, size = found.first[:-1], np.diff(found.first)
+    words = np.append(found.hashes(), np.zeros(2, np.uint64))
+    last = np.repeat(found.first[1:], size)
+    at = np.arange(len(last))
+    second, third = (np.where(at + k < last, words[k:len(at) + k], np.uint64(0)) for k in (1, 2))
+    threes = text.mix(text.mix(text.mix(words[:-2]) + second) + third)
+    kept = (at + 2 < last) | (at == np.repeat(first, size))
+    threes, row = threes[kept], found.rows()[kept]
+    out = np.zeros((len(size), SIGNS), np.uint64)
+    starts = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else row
+    for k in range(SIGNS if len(row) else 0):
+        out[row[starts], k] = np.minimum.reduceat(text.mix(threes ^ text.mix(np.array([k], np.uint64))), starts)
+    return out
+
+
 def without_copies(fit: DataFrame) -> DataFrame:
-    """One row per group of copies in ``fit``. Copies and most near copies have
-    the same smallest hash of three words in a row; left in, a toxic text that
-    occurs many times would make all its words look toxic."""
+    """``fit`` without rows whose three-word runs are mostly those of a row with a
+    smaller key; left in, a toxic text that occurs many times would make all its
+    words look toxic. Rows that merely share a phrase stay."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text"):
-                found = text.Words(part.column("text"), text.ALPHANUMERIC)
-                words = np.append(found.hashes(), np.zeros(3, np.uint64))
-                threes = text.mix(text.mix(text.mix(words[:-2]) + words[1:-1]) + words[2:])
-                least = np.minimum.reduceat(threes, found.first[:-1])
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(least.view(np.int64))], ["key", "sign"])
+                signs = _signatures(text.Words(part.column("text"), text.ALPHANUMERIC))
+                yield pa.RecordBatch.from_arrays([part.column("key"), text.lists(signs.ravel().view(np.int64), SIGNS * np.arange(len(signs) + 1))], ["key", "signs"])
 
-    one = fit.select("key", "text").mapInArrow(sign, "key bigint, sign bigint").groupBy("sign").agg(F.min("key").alias("key"))
-    return fit.join(one, "key", "left_semi")
+    signs = staged(fit.select("key", "text").mapInArrow(sign, "key bigint, signs array<bigint>"), "signatures")
+    bands = F.array(*[F.xxhash64(F.lit(k), F.slice("signs", k + 1, BAND)) for k in range(0, SIGNS, BAND)])
+    rows = signs.select("key", "signs", F.explode(bands).alias("band"))
+    first = rows.groupBy("band").agg(F.min(F.struct("key", "signs")).alias("first"))
+    alike = F.aggregate(F.zip_with("signs", "first.signs", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    copies = rows.join(first, "band").where((F.col("key") > F.col("first.key")) & (alike >= ALIKE * SIGNS)).select("key").distinct()
+    return fit.join(copies, "key", "left_anti")
 
 
 def _share(seen: Column, expected: Column) -> Column:
@@ -112,8 +134,7 @@ def lexicon(fit: DataFrame) -> np.ndarray:
     rows, toxic = F.col("rows"), F.col("toxic")
     evidence = 2 * (_share(toxic, rows * t / n) + _share(rows - toxic, rows * (n - t) / n) + _share(t - toxic, (n - rows) * t / n) + _share(n - t - rows + toxic, (n - rows) * (n - t) / n))
     kept = counts.where(toxic >= MIN_PRECISION * (rows + 2)).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE + 2 * float(np.log(n)))
-    best = kept.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term").toArrow()
-    return np.sort(best.column("term").to_numpy().view(np.uint64))
+    return np.sort(kept.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
 
 def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:

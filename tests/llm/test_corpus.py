@@ -283,3 +283,32 @@ def test_groups_that_fit_a_shard_stay_whole(spark):
     for r in found:
         shards.setdefault(texts[r.id], set()).add(r.shard)
     assert [len(shards[f"copy {g}"]) for g in range(len(sizes))] == [3] + [1] * (len(sizes) - 1)
+
+
+def test_contamination_replaces_its_own_columns(spark):
+    frame = spark.createDataFrame([(1, "one two three", 7, "x", "y")], "doc_id int, text string, hits int, items string, n_words string")
+    found = decontaminate.contamination(frame, spark.createDataFrame([(1, "two")], "item_id int, text string"))
+    assert found.columns == ["doc_id", "text", "n_words", "hits", "items"] and found.first().n_words == 3 and len(found.first().hits) == 1
+
+
+def test_space_marks_inside_texts(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    file, rnd = f"{TOKENIZERS}/piece_bpe_32k.model", random.Random(9)
+    texts = ["".join(rnd.choice([" ", "▁", "a", "the", "é", "  "]) for _ in range(rnd.randint(1, 12))) for _ in range(600)]
+    library = SentencePieceProcessor(model_file=file)
+    encoded = pieces.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), file)
+    for r in pieces.decode_ids(encoded, file, to="again").collect():
+        assert r.ids == library.encode(r.text) and r.again == r.text.replace("▁", " ")
+
+
+def test_copies_are_told_by_their_own_words(spark):
+    rnd = random.Random(10)
+    prose = lambda n: " ".join("".join(rnd.choice("abcdefgh") for _ in range(4)) for _ in range(n))
+    copied, short, phrase = prose(40), "just two", prose(8)
+    rows = [(0, copied), (1, short), *[(k, prose(20)) for k in range(2, 30)], (30, copied), (31, prose(3)), (32, short), (33, copied + " end")]
+    rows += [(40 + k, f"{prose(30)} {phrase} {prose(30)}") for k in range(20)]
+    for parts in (1, 4):
+        frame = spark.createDataFrame(rows, "key bigint, text string").repartition(parts)
+        left = {r.key for r in toxicity.without_copies(frame).collect()}
+        assert left == {k for k, _ in rows} - {30, 32, 33}
