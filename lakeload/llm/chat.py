@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+# Tokens of a sequence's conversations, written out, for each token it may hold.
+UNPACKED = 64
 SPAN = "struct<start:int,end:int>"
 PACKED = (f"tokens array<int>, positions array<int>, turns array<struct<start:int,end:int,parent:int,attends:array<{SPAN}>>>, "
           f"loss array<{SPAN}>, conversations array<struct<key:bigint,turn:int>>")
@@ -86,7 +88,9 @@ def pack_conversations(messages: DataFrame, ranks_file: str, longest: int = 16_3
     Conversations are sorted by their turns, so those with a common beginning
     are neighbours; a sequence ends once it has ``longest`` tokens, and the next
     one repeats the beginning it needs, which also spreads a beginning shared by
-    very many conversations over many sequences. One conversation is never cut.
+    very many conversations over many sequences. So does a sequence whose conversations,
+    written out, have UNPACKED times as many tokens: equal conversations add none to
+    it, yet all must be read back. One conversation is never cut.
 
     NULL roles and texts count as empty. Messages with equal ``order`` are taken
     by role, then text; repeated messages stay repeated. A NULL key is one
@@ -100,7 +104,7 @@ def pack_conversations(messages: DataFrame, ranks_file: str, longest: int = 16_3
         template, tree, done = Template(ranks_file), _Tree(learned_role), []
         for batch in batches:
             for row in batch.to_pylist():
-                if len(tree.tokens) >= longest:
+                if len(tree.tokens) >= longest or tree.unpacked >= UNPACKED * longest:
                     done.append(tree.packed())
                     tree = _Tree(learned_role)
                 tree.add(row["key"], [(t["role"], t["text"]) for t in row["turns"]], template)
@@ -128,6 +132,7 @@ class _Tree:
         self.turns: list[dict] = []
         self.loss: list[dict] = []
         self.conversations: list[dict] = []
+        self.unpacked = 0  # tokens of all conversations, shared turns counted each time
         self.path: list[tuple[tuple[str, str], int]] = []
 
     def add(self, key: int, turns: list[tuple[str, str]], template: Template) -> None:
@@ -143,11 +148,16 @@ class _Tree:
             position = sum(x["end"] - x["start"] for x in above)
             self.tokens += ids
             self.positions += range(position, position + len(ids))
-            self.turns.append({"start": start, "end": start + len(ids), "parent": parent, "attends": [*above, {"start": start, "end": start + len(ids)}]})
+            if above and above[-1]["end"] == start:  # right after its parent: one interval
+                above, own = above[:-1], {"start": above[-1]["start"], "end": start + len(ids)}
+            else:
+                own = {"start": start, "end": start + len(ids)}
+            self.turns.append({"start": start, "end": start + len(ids), "parent": parent, "attends": [*above, own]})
             if turn[0] == self.learned_role:
                 self.loss.append({"start": start + begin, "end": start + end})
             self.path.append((turn, len(self.turns) - 1))
         self.conversations.append({"key": key, "turn": self.path[-1][1]})
+        self.unpacked += sum(x["end"] - x["start"] for x in self.turns[self.path[-1][1]]["attends"])
 
     def packed(self) -> dict:
         return {k: getattr(self, k) for k in ("tokens", "positions", "turns", "loss", "conversations")}

@@ -119,11 +119,23 @@ def test_chat_round_trip(spark):
         assert found[k].learned == [t for r, t in expected if r == "assistant"]
     for r in packed.collect():
         for t in r.turns:  # positions go on where the attended part before ends
-            before = sum(s.end - s.start for s in t.attends[:-1])
-            assert r.positions[t.start:t.end] == list(range(before, before + t.end - t.start))
+            before = sum(s.end - s.start for s in t.attends) - (t.end - t.start)
+            assert t.attends[-1].end == t.end and r.positions[t.start:t.end] == list(range(before, before + t.end - t.start))
+            assert all(a.end < b.start for a, b in zip(t.attends, t.attends[1:]))  # neighbours are joined
     assert chat.pack_conversations(messages.limit(0), ranks).count() == 0
 
 
+def test_equal_and_endless_conversations(spark):
+    ranks = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    equal = [(k, 0, "user", "hello there") for k in range(3000)]
+    endless = [(-1, t, "user" if t % 2 else "assistant", f"turn {t}") for t in range(4000)]
+    packed = chat.pack_conversations(spark.createDataFrame(equal + endless, "conv_id int, turn int, role string, text string"), ranks, longest=100).cache()
+    assert max(len(r.conversations) for r in packed.collect()) <= 64 * 100 / 4
+    assert max(len(t.attends) for r in packed.collect() for t in r.turns) == 1
+    found = {r.key: len(r.turns) for r in chat.unpack_conversations(packed, ranks).collect()}
+    assert len(found) == 3001 and found[-1] == 4000 and found[7] == 1
+
+
 @pytest.mark.parametrize("block", [4_000_000, 20])
 def test_contamination_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
