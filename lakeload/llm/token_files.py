@@ -11,6 +11,7 @@ value without decoding the others.
 
 from __future__ import annotations
 
+import bisect
 import re
 import struct
 import uuid
@@ -51,10 +52,8 @@ class EliasFano:
         return cls(n, base, width, np.packbits(bits.astype(np.uint8).ravel(), bitorder="little"),
                    np.packbits(high, bitorder="little"), ones[::SAMPLE].astype("<u4" if n and ones[-1] < 1 << 32 else "<u8"))
 
-    def __getitem__(self, i: int) -> int:
-        """Value ``i``: the select sample before it, then a short scan."""
-        if not 0 <= i < self.size:
-            raise IndexError(i)
+    def _one(self, i: int) -> int:
+        """Where the unary part of value ``i`` ends: the select sample before it, then a short scan."""
         at, skip = int(self.samples[i // SAMPLE]), i % SAMPLE
         byte = at // 8
         window = np.unpackbits(self.high[byte:byte + 64], bitorder="little")
@@ -62,17 +61,26 @@ class EliasFano:
         while (found := int(window.sum())) <= skip:
             skip, byte = skip - found, byte + 64
             window = np.unpackbits(self.high[byte:byte + 64], bitorder="little")
-        one = byte * 8 + int(np.flatnonzero(window)[skip])
+        return byte * 8 + int(np.flatnonzero(window)[skip])
+
+    def __getitem__(self, i: int) -> int:
+        """Value ``i`` alone."""
+        if not 0 <= i < self.size:
+            raise IndexError(i)
         first = i * self.width
         low = int.from_bytes(self.low[first // 8:(first + self.width + 7) // 8].tobytes(), "little") >> first % 8
-        return self.base + ((one - i) << self.width | low & (1 << self.width) - 1)
-
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.size]
-        bits = np.unpackbits(self.low, bitorder="little")[:self.size * self.width].reshape(self.size, self.width)
-        low = (bits.astype(np.int64) << np.arange(self.width)).sum(axis=1, dtype=np.int64)
-        return self.base + ((ones - np.arange(self.size)) << self.width) + low
+        return self.base + ((self._one(i) - i) << self.width | low & (1 << self.width) - 1)
+
+    def part(self, begin: int, end: int) -> np.ndarray:
+        """Values ``begin`` to ``end`` (not included)."""
+        if begin >= end:
+            return np.zeros(0, np.int64)
+        first, last = self._one(begin), self._one(end - 1)
+        ones = np.flatnonzero(np.unpackbits(self.high[first // 8:last // 8 + 1], bitorder="little")[first % 8:])[:end - begin] + first
+        bit = begin * self.width
+        bits = np.unpackbits(self.low[bit // 8:(end * self.width + 7) // 8], bitorder="little")[bit % 8:][:(end - begin) * self.width]
+        low = (bits.reshape(end - begin, self.width).astype(np.int64) << np.arange(self.width)).sum(axis=1, dtype=np.int64)
+        return self.base + ((ones - np.arange(begin, end)) << self.width) + low
 
     def to_bytes(self) -> bytes:
         head = struct.pack("<6q", self.size, self.base, self.width, len(self.low), len(self.high), self.samples.itemsize)
@@ -186,33 +194,60 @@ def token_files(spark: SparkSession, directory: str) -> DataFrame:
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
-def read_token_files(spark: SparkSession, directory: str) -> DataFrame:
+class TokenFile:
+    """One open token file. Offsets and keys stay compressed; what is asked for is
+    selected."""
+
+    def __init__(self, file: pa.NativeFile, row: dict):
+        self.file, self.before = file, row["start"]
+        file.seek(file.size() - struct.calcsize(FOOTER))
+        magic, self.item, total, self.count, self.nulls, stops, names, _ = struct.unpack(FOOTER, file.read(struct.calcsize(FOOTER)))
+        if magic != MAGIC or self.count != row["n_docs"] or total != row["n_tokens"]:
+            raise ValueError(f"{row['file']} is not the token file its table describes")
+        file.seek(total * self.item)
+        self.ends, self.keys = EliasFano.from_bytes(file.read(stops)), EliasFano.from_bytes(file.read(names))
+
+    def read(self, at: int, to: int) -> pa.RecordBatch:
+        """Documents ``at`` to ``to`` (not included) with their ids."""
+        ends = self.ends.part(at, to)
+        begins = np.append(self.ends[at - 1] if at else 0, ends[:-1])
+        self.file.seek(int(begins[0]) * self.item)
+        ids = np.frombuffer(self.file.read(int(ends[-1] - begins[0]) * self.item), f"<u{self.item}").astype(np.int32)
+        known = self.keys.part(max(at - self.nulls, 0), max(to - self.nulls, 0))
+        return pa.RecordBatch.from_arrays([
+            pa.concat_arrays([pa.nulls(to - at - len(known), pa.int64()), pa.array(known, pa.int64())]),
+            pa.array(begins + self.before), pa.array(ends - begins), text.lists(ids, np.append(begins, ends[-1]) - begins[0])],
+            ["key", "start", "n_tokens", "ids"])
+
+    def slices(self) -> Iterator[tuple[int, int]]:
+        """All documents in runs of about SLICE_BYTES ids."""
+        at = 0
+        while at < self.count:
+            reached = (self.ends[at - 1] if at else 0) + SLICE_BYTES
+            to = max(at + 1, bisect.bisect_right(self.ends, reached, at, self.count))
+            yield at, to
+            at = to
+
+    def places(self, key: int) -> tuple[int, int]:
+        """The documents with this key."""
+        held = self.count - self.nulls
+        return self.nulls + bisect.bisect_left(self.keys, key, 0, held), self.nulls + bisect.bisect_right(self.keys, key, 0, held)
+
+
+def read_token_files(spark: SparkSession, directory: str, keys: list[int] | None = None) -> DataFrame:
     """Read the documents back: ``key``, ``start`` (ids of all documents
-    before it), ``n_tokens`` (with the end id) and ``ids``."""
+    before it), ``n_tokens`` (with the end id) and ``ids``.
+
+    With ``keys`` only those documents are read: they are looked up in the
+    compressed keys, and no other ids are touched. Unknown keys give nothing."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(directory)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            with store.open_input_file(f"{root}/{row['file']}") as f:
-                f.seek(f.size() - struct.calcsize(FOOTER))
-                magic, item, total, count, nulls, stops, names, _ = struct.unpack(FOOTER, f.read(struct.calcsize(FOOTER)))
-                if magic != MAGIC or count != row["n_docs"] or total != row["n_tokens"]:
-                    raise ValueError(f"{row['file']} is not the token file its table describes")
-                f.seek(total * item)
-                ends = EliasFano.from_bytes(f.read(stops)).values()
-                keys = EliasFano.from_bytes(f.read(names)).values()
-                begins = np.concatenate([[0], ends[:-1]])
-                at = 0
-                while at < count:
-                    to = max(at + 1, int(np.searchsorted(ends, begins[at] + SLICE_BYTES, side="right")))
-                    f.seek(int(begins[at]) * item)
-                    ids = np.frombuffer(f.read(int(ends[to - 1] - begins[at]) * item), f"<u{item}").astype(np.int32)
-                    known = keys[max(at - nulls, 0):max(to - nulls, 0)]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.concat_arrays([pa.nulls(to - at - len(known), pa.int64()), pa.array(known, pa.int64())]),
-                        pa.array(begins[at:to] + row["start"]), pa.array(ends[at:to] - begins[at:to]),
-                        text.lists(ids, np.append(begins[at:to], ends[to - 1]) - begins[at])], ["key", "start", "n_tokens", "ids"])
-                    at = to
+            with store.open_input_file(f"{root}/{row['file']}") as file:
+                found = TokenFile(file, row)
+                parts = found.slices() if keys is None else map(found.places, sorted(set(keys)))
+                yield from (found.read(at, to) for at, to in parts if at < to)
 
     files = token_files(spark, directory).select("file", "n_docs", "n_tokens", "start")
     return files.repartition(max(1, files.count())).mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids array<int>")

@@ -85,7 +85,10 @@ def test_pieces_equal_the_library(spark, docs, nothing):
 def test_elias_fano():
     for values in ([], [5], [0, 0, 0], [-3, 10, 10, 1 << 40], np.cumsum(np.random.default_rng(1).integers(0, 900, 5000)).tolist()):
         held = token_files.EliasFano.from_bytes(token_files.EliasFano.build(np.array(values, np.int64)).to_bytes())
-        assert held.values().tolist() == values
+        assert held.part(0, len(values)).tolist() == values
+        for begin in range(0, len(values), 97):
+            end = min(begin + 60, len(values))
+            assert held.part(begin, end).tolist() == values[begin:end]
         assert [held[i] for i in range(0, len(values), 97)] == values[::97]
 
 
@@ -100,6 +103,8 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     expected = Counter((k, tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2])) for k, t in ODD)
     assert Counter((r.key, tuple(r.ids)) for r in found) == expected
     assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found]])[:-1].tolist()
+    some = token_files.read_token_files(spark, str(tmp_path / "a"), keys=[9, 4, 777, 4]).collect()
+    assert sorted(some) == sorted(r for r in found if r.key in (4, 9)) and len(some) == 3
     token_files.write_token_files(nothing, str(tmp_path / "b"), file, end_id=2)
     assert token_files.read_token_files(spark, str(tmp_path / "b")).count() == 0
 
