@@ -30,7 +30,7 @@ from lakeload.recover import recover_missed
 from lakeload.sinks.compaction import compact_files, file_inventory
 from lakeload.sinks.evolution import evolve_columns
 from lakeload.sinks.partition_merge import merge_partitions, within
-from lakeload.sinks.targets import read_table, target_exists, write_and_publish
+from lakeload.sinks.targets import TargetTable, read_table, table_location, target_exists, withdraw_version, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
 SOURCE = "src_transactions"
@@ -73,18 +73,42 @@ def incremental_append_transactions(spark: SparkSession, data_dir: str) -> DataF
     return run_load(spark, data_dir, spec, "incremental-append")[0]
 
 
+def publish_by_region(spark: SparkSession, data_dir: str, spec: TableSpec, root: str) -> tuple[TargetTable, list[str]]:
+    """Publish the existing target partitioned by region; returns it and its columns."""
+    existing = read_data(spark, data_dir, EXISTING_TARGET)
+    target = replace(target_of(spec, root), partition_column="region_id")
+    write_and_publish(spark, layout(existing, "region_id"), target)
+    return target, existing.columns
+
+
+def merge_corrections(spark: SparkSession, data_dir: str, target: TargetTable, columns: list[str]) -> set:
+    """Upsert the corrections feed's rows past the target's mark; returns the regions
+    that hold or receive a corrected transaction, the only ones rewritten."""
+    mark = current_mark(spark, target, "modified_at")
+    batch = watermark_filter(read_data(spark, data_dir, "src_corrections").toDF(*columns), "modified_at", mark)
+    return merge_partitions(spark, latest_per_key(batch, ["txn_id"], ["modified_at"]), target, ["txn_id"])
+
+
+def withdraw_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections feed, take that load back, and go on with the extract as
+    if it had never happened."""
+    spec = transactions_spec(spark, data_dir, "incremental", "merge")
+    root = lake_root(spark, "withdraw-load")
+    target, columns = publish_by_region(spark, data_dir, spec, root)
+    if merge_corrections(spark, data_dir, target, columns):
+        withdraw_version(spark, target, table_location(spark, target.name))
+    load_table(spark, spec, file_reader(spark, data_dir), root)
+    return read_table(spark, target.name, columns)
+
+
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the corrections feed into the target partitioned by region,
     rewriting only regions that hold or receive a corrected transaction.
     ``rewritten`` tells for each row of the target whether its region was."""
     spec = transactions_spec(spark, data_dir, "incremental", "append", partition_column="region_id")
-    existing = read_data(spark, data_dir, EXISTING_TARGET)
-    target = replace(target_of(spec, lake_root(spark, "merge-partitions")), partition_column="region_id")
-    write_and_publish(spark, layout(existing, "region_id"), target)
-    mark = current_mark(spark, target, "modified_at")
-    batch = watermark_filter(read_data(spark, data_dir, "src_corrections").toDF(*existing.columns), "modified_at", mark)
-    touched = merge_partitions(spark, latest_per_key(batch, ["txn_id"], ["modified_at"]), target, ["txn_id"])
-    return read_table(spark, target.name, existing.columns).withColumn("rewritten", within("region_id", touched))
+    target, columns = publish_by_region(spark, data_dir, spec, lake_root(spark, "merge-partitions"))
+    touched = merge_corrections(spark, data_dir, target, columns)
+    return read_table(spark, target.name, columns).withColumn("rewritten", within("region_id", touched))
 
 
 def merge_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

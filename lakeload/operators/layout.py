@@ -54,7 +54,7 @@ def _bucket(c: Column, cuts: list, numbers: list[int]) -> Column:
 
 
 def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
-                bits: int = ZORDER_BITS, stats: DataFrame | None = None) -> DataFrame:
+                bits: int = ZORDER_BITS, stats: DataFrame | None = None, total: int | None = None) -> DataFrame:
     """Add the Z-order (bit-interleaved) value of ``keys`` as column ``out``.
 
     Each key is mapped to equal-depth buckets, cut at values of a bounded random
@@ -62,13 +62,15 @@ def with_zorder(df: DataFrame, keys: list[str], out: str = "_z",
     over the whole range, so that it counts as much as the others; NULL comes
     first. ``stats`` (rows with the key columns whose distribution matches
     ``df``, such as the inputs of a merge) spares computing ``df`` for the
-    sample. An empty input has a single bucket.
+    sample, and ``total``, their number, spares counting them. An empty input has
+    a single bucket.
     """
     fields = {f.name.lower(): f for f in df.schema.fields}
     chosen = [fields[k.lower()] for k in keys]
     source = stats if stats is not None else df
     sample = source.select(*[_comparable(quoted(f.name), f.dataType).alias(f"k{i}") for i, f in enumerate(chosen)])
-    rows = sample.orderBy(F.rand(7)).limit(SAMPLE_ROWS).collect()
+    total = sample.count() if total is None else total
+    rows = sample.sample(min(1.0, SAMPLE_ROWS / max(total, 1)), seed=7).collect()
     buckets = []
     for i, f in enumerate(chosen):
         cuts = cut_values([r[i] for r in rows], 2 ** bits)
@@ -95,7 +97,7 @@ def file_ranges(rows: DataFrame, partition_column: str | None, bound: int | None
     else:
         files = F.ceil(F.col("_n") / ROWS_PER_FILE)
     before = Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_value", files.cast("int").alias("_files")).withColumn(
+    return counts.select("_value", "_n", files.cast("int").alias("_files")).withColumn(
         "_first", F.coalesce(F.sum("_files").over(before), F.lit(0)))
 
 
@@ -117,7 +119,7 @@ def layout(df: DataFrame, partition_column: str | None = None,
 
     Without ``num_files`` the number of files follows from the number of rows.
     The file numbers come from one aggregate over the partition column, joined
-    back on it, so any number of partition values works alike. ``stats`` (rows
+    back on it; the catalog holds an entry per partition value too. ``stats`` (rows
     with the same distribution, such as the inputs of a merge) spares computing
     ``df`` for the row counts and the sample.
     """
@@ -131,10 +133,13 @@ def layout(df: DataFrame, partition_column: str | None = None,
             return df.repartition(n, *cols)
         return df.repartition(*cols) if cols else df
     ranges = file_ranges(stats if stats is not None else df, partition_column, n)
-    total = ranges.agg(F.sum("_files")).first()[0] or 1
+    # One small row per partition value, counted once and joined as a local table.
+    found = ranges.collect()
+    ranges = df.sparkSession.createDataFrame(found, ranges.schema).select("_value", "_files", "_first")
+    total = sum(r["_files"] for r in found) or 1
     names = df.columns
     if zorder_columns:
-        out = with_zorder(df, zorder_columns, stats=stats)
+        out = with_zorder(df, zorder_columns, stats=stats, total=sum(r["_n"] for r in found))
         share = F.col("_z").cast("double") / float(2 ** (ZORDER_BITS * len(zorder_columns)))
     else:
         out = df

@@ -85,8 +85,8 @@ def _under(location: str, root: str) -> bool:
     return norm == root or norm.startswith(root + "/")
 
 
-# File below the target path with the statement that registers its version.
-CURRENT_FILE = "_current.sql"
+# Files below the target path with the statements that register its version and the one before.
+CURRENT_FILE, PREVIOUS_FILE = "_current.sql", "_previous.sql"
 STATEMENT_END = ";\n"
 # How the catalog spells a partition without a value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -247,13 +247,38 @@ def registration(target: TargetTable, version_dir: str, schema: T.StructType, ke
     return statement
 
 
+def _keep_statement(spark: SparkSession, target: TargetTable, statement: str) -> None:
+    """Make ``statement`` the one that registers the current version; that of the
+    version before is kept beside it."""
+    current = f"{target.path.rstrip('/')}/{CURRENT_FILE}"
+    if (before := read_text(spark, current)) and before != statement:
+        write_text(spark, f"{target.path.rstrip('/')}/{PREVIOUS_FILE}", before)
+    write_text(spark, current, statement)
+
+
 def switch(spark: SparkSession, target: TargetTable, statement: str) -> None:
     """Register the version that ``statement`` describes in place of the current one."""
-    write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
+    _keep_statement(spark, target, statement)
     drop_entry(spark, target.name)
     _register(spark, target, statement)
 
 
+def withdraw_version(spark: SparkSession, target: TargetTable, version: str) -> bool:
+    """Take back the load that wrote ``version`` (a directory): readers find the
+    version before it again, file for file. What the load recorded, its high-water
+    mark above all, goes with it.
+
+    Returns whether anything was withdrawn: not if ``version`` is no longer current,
+    so withdrawing twice changes nothing more. Its files stay for inspection."""
+    if not target_exists(spark, target) or table_location(spark, target.name).removeprefix("file:") != version.removeprefix("file:"):
+        return False
+    before = read_text(spark, f"{target.path.rstrip('/')}/{PREVIOUS_FILE}")
+    if before is None:
+        raise LoadError(f"target {target.name} has no version before {version}")
+    switch(spark, target, before)
+    return True
+
+
 def publish_partitions(spark: SparkSession, target: TargetTable, version_dir: str,
                        schema: T.StructType, kept: dict, not_null: set[str] | None = None) -> None:
     """Publish a version made of the partitions written to ``version_dir`` and
@@ -274,7 +299,7 @@ def publish(spark: SparkSession, target: TargetTable, version_dir: str,
     require_owned(spark, target)
     ensure_database(spark, target.database, warehouse_root or target.path)
     statement = _create_statement(target, version_dir, schema, not_null)
-    write_text(spark, f"{target.path.rstrip('/')}/{CURRENT_FILE}", statement)
+    _keep_statement(spark, target, statement)
     if (target.partition_column is None and table_exists(spark, target.name) and not files_behind(spark, target.name)[1]
             and _same_columns(spark.table(quote_name(target.name)).schema, schema)):
         # One metastore update: readers never see the table missing.
