@@ -27,19 +27,40 @@ from lakeload.llm.components import staged
 SPACE = "▁"
 # Pieces decoded at once.
 SLICE_PIECES = 1 << 20
-# Words whose ids a task remembers from one batch to the next; common words come early.
-REMEMBERED = 100_000
+# Words whose ids, and pairs of pieces whose fit, a task remembers from one batch to
+# the next; common ones come early.
+REMEMBERED, JOINS = 100_000, 200_000
+
+
+def _stored(model_file: str):
+    """The model file's contents."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    proto = sentencepiece_model_pb2.ModelProto()
+    with open(model_file, "rb") as f:
+        proto.ParseFromString(f.read())
+    return proto
+
+
+def surfaces(model_file: str) -> tuple[list[bytes], bool]:
+    """What each id spells, and whether texts were encoded with a space before them."""
+    proto = _stored(model_file)
+    out = [b""] * len(proto.pieces)
+    for i, p in enumerate(proto.pieces):
+        if p.type == 6:
+            out[i] = bytes([int(p.piece[3:5], 16)])
+        elif p.type == 1:
+            out[i] = p.piece.replace(SPACE, " ").encode()
+    return out, proto.normalizer_spec.add_dummy_prefix
 
 
 class PieceModel:
-    """A byte-pair SentencePiece model with byte fallback."""
+    """A byte-pair SentencePiece model with byte fallback, for encoding."""
 
     def __init__(self, model_file: str):
-        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+        from sentencepiece import SentencePieceProcessor
 
-        proto = sentencepiece_model_pb2.ModelProto()
-        with open(model_file, "rb") as f:
-            proto.ParseFromString(f.read())
+        proto = _stored(model_file)
         spec = proto.normalizer_spec
         if proto.trainer_spec.model_type != 2 or spec.name != "identity" or spec.remove_extra_whitespaces or not proto.trainer_spec.byte_fallback:
             raise ValueError("only byte-pair models with byte fallback that leave texts as they are can be used")
@@ -54,13 +75,9 @@ class PieceModel:
         if self.inside[32, 32]:  # a text may mix spaces with the mark itself
             self.inside[0x81, 32] = self.inside[32, 0xE2] = True
         self.bytes = [0] * 256
-        self.surface = [b""] * len(proto.pieces)
         for i, p in enumerate(proto.pieces):
             if p.type == 6:
                 self.bytes[int(p.piece[3:5], 16)] = i
-                self.surface[i] = bytes([int(p.piece[3:5], 16)])
-            elif p.type == 1:
-                self.surface[i] = p.piece.replace(SPACE, " ").encode()
         self.stems = {p[:k] for p in self.ids for k in range(1, len(p) + 1)}
         spec.add_dummy_prefix = False
         self.merge = SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -70,7 +87,7 @@ class PieceModel:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether merging the text of the two pieces gives just them."""
-        if len(self.joins) > 400_000:
+        if len(self.joins) > JOINS:
             self.joins.clear()
         known = left < 0 or self.merge.encode(self.names[left] + self.names[right]) == [left, right]
         self.joins[left << 32 | right] = known
@@ -152,6 +169,9 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text", to: str
                 if values.null_count:
                     lists = pa.ListArray.from_arrays(lists.offsets, lists.values, mask=values.is_null())
                 yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
+        # The same process decodes next: give back what encoding held.
+        del model
+        pa.default_memory_pool().release_unused()
 
     names = [c for c in docs.columns if c != to]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(column).alias("text"))
@@ -169,9 +189,9 @@ def decode_ids(encoded: DataFrame, model_file: str, column: str = "ids", to: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
-        surface, cut = pa.array(model.surface, pa.binary()), int(model.prefix)
-        size = np.array([len(x) for x in model.surface], np.int64)
+        spelled, prefix = surfaces(model_file)
+        surface, cut = pa.array(spelled, pa.binary()), int(prefix)
+        size = np.array([len(x) for x in spelled], np.int64)
         for batch in batches:
             for part in text.slices(batch, "ids", SLICE_PIECES):
                 values = part.column("ids")
