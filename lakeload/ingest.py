@@ -33,6 +33,7 @@ from lakeload.operators.transforms import (LoadError, conform_types, enforce_not
 from lakeload.plans.specs import load_specs, select_tables
 from lakeload.session import workspace_root
 from lakeload.sinks.partition_merge import merge_partitions
+from lakeload.sinks.statistics import file_statistics
 from lakeload.sinks.targets import (MARK_COLUMN_PROPERTY, MARK_PROPERTY, TargetTable, append_files,
                                     catalog_name, partition_column_of, properties, quote_name, read_table,
                                     record_properties, target_exists, write_and_publish)
@@ -140,7 +141,8 @@ def current_mark(spark: SparkSession, target: TargetTable, column: str):
 
     The mark recorded by the last load is a lower bound: a load that was stopped
     after adding its files has not recorded theirs. The greatest value above it
-    is looked up with a pushed-down filter, which skips the files below."""
+    is looked up with a pushed-down filter, which skips the files below. Without a
+    recorded mark, the files' own statistics give it."""
     if not target_exists(spark, target):
         return None
     table, known = spark.table(quote_name(target.name)), None
@@ -150,6 +152,8 @@ def current_mark(spark: SparkSession, target: TargetTable, column: str):
         known = _mark_value(props[MARK_PROPERTY], dtype)
         if known is not None:
             table = table.where(quoted(column) > typed_literal(known, dtype))
+    elif column.lower() != (partition_column_of(spark, target.name) or "").lower():
+        return file_statistics(spark, target, column).agg(F.max("greatest")).first()[0]
     newer = table.agg(F.max(quoted(column))).first()[0]
     return known if newer is None else newer
 

@@ -30,6 +30,7 @@ from lakeload.recover import recover_missed
 from lakeload.sinks.compaction import compact_files, file_inventory
 from lakeload.sinks.evolution import evolve_columns
 from lakeload.sinks.partition_merge import merge_partitions, within
+from lakeload.sinks.statistics import partition_status
 from lakeload.sinks.targets import TargetTable, read_table, table_location, target_exists, withdraw_version, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
@@ -101,6 +102,16 @@ def withdraw_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target.name, columns)
 
 
+def target_partition_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large and how fresh each region's part of the target is, from what its
+    files record."""
+    spec = transactions_spec(spark, data_dir)
+    target, _ = publish_by_region(spark, data_dir, spec, lake_root(spark, "partition-status"))
+    return partition_status(spark, target, "modified_at").select(
+        F.col("value").alias("region_id"), "n_rows", F.col("nulls").alias("unstamped"), F.col("least").alias("first_modified_at"),
+        F.col("greatest").alias("last_modified_at"), "n_files")
+
+
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the corrections feed into the target partitioned by region,
     rewriting only regions that hold or receive a corrected transaction.

@@ -5,6 +5,7 @@ with NULLs, repeated rows and repeated keys."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.jobs import control, employees, ingestion, streams, transactions
 from tests.oracle import diff, expected_sql
@@ -77,6 +78,13 @@ JOBS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_partition_status(spark, data_root, odd_dir, folder):
+    data_dir = odd_dir if folder == "odd" else os.path.join(data_root, folder)
+    found = transactions.target_partition_status(spark, data_dir).withColumn("n_files", F.least("n_files", F.lit(1)))
+    assert diff(found, expected_sql("partition_contents"), data_dir) is None
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_root, odd_dir, name, folder):
