@@ -26,7 +26,7 @@ from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_
 from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
                                           expected_up_to, multiset_difference)
 from lakeload.operators.transforms import latest_per_key, watermark_filter
-from lakeload.recover import recover_missed
+from lakeload.recover import recover_missed, repair_differences
 from lakeload.sinks.compaction import compact_files, file_inventory
 from lakeload.sinks.evolution import evolve_columns
 from lakeload.sinks.partition_merge import merge_partitions, within
@@ -181,6 +181,16 @@ def recover_missed_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     return snapshot(spark, target, output_columns(spark, data_dir, spec))
 
 
+def repair_target_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions whose target rows differ from what the extract says up to
+    the mark, and repair just those."""
+    spec = transactions_spec(spark, data_dir, "incremental", "merge")
+    root = lake_root(spark, "repair-differences")
+    adopt_existing_target(spark, data_dir, EXISTING_TARGET, spec, root)
+    found = repair_differences(spark, spec, read_data(spark, data_dir, SOURCE), root)
+    return spark.createDataFrame([], "txn_id bigint, issue string, target_rows bigint, columns array<string>") if found is None else found
+
+
 def evolve_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a target created before the source had ``Channel`` and ``Note`` to its
     edited column metadata (new, renamed and wider columns), then load on."""

@@ -7,7 +7,7 @@ collapses repeats before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.transforms import latest_per_key, quoted
@@ -61,6 +61,44 @@ def checksums_by(expected: DataFrame, actual: DataFrame, group: str, amount: str
                           & (F.col("expected_amount") == F.col("target_amount")))
 
 
+# Groups of keys whose digests are compared before any row is.
+DIGESTS = 1 << 16
+
+
+def _digests(rows: DataFrame, keys: list[str], columns: list[str], side: str) -> DataFrame:
+    """Row count and order-free digests of each group of keys."""
+    row = F.xxhash64(*[F.coalesce(quoted(c).cast("string"), F.lit("\u0000")) for c in columns])
+    return rows.groupBy(_group(keys).alias("_group")).agg(F.struct(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).alias(side))
+
+
+def _group(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*[quoted(k) for k in keys]), F.lit(DIGESTS))
+
+
+def key_differences(expected: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Every key whose ``target`` rows aren't exactly its ``expected`` row (one a key), once.
+
+    ``issue`` is ``unknown`` (nothing expected), ``missing``, ``repeated`` or
+    ``changed``; ``columns`` are those in which a target row differs. Keys are dealt
+    into groups first, and only groups whose digests differ are compared row by row,
+    so two nearly equal tables are hardly shuffled.
+    """
+    names = expected.columns
+    both = _digests(expected, keys, names, "_e").join(_digests(target, keys, names, "_t"), "_group", "full")
+    differing = F.broadcast(both.where(~F.col("_e").eqNullSafe(F.col("_t"))).select("_group"))  # at most DIGESTS numbers
+    left, right = (rows.withColumn("_group", _group(keys)).join(differing, "_group", "left_semi").drop("_group") for rows in (expected, target))
+    renamed = left.select(*[quoted(k) for k in keys], F.struct(*[quoted(c).alias(f"c{i}") for i, c in enumerate(names)]).alias("_expected"))
+    held = right.select(*[quoted(k) for k in keys], F.struct(*[quoted(c).alias(f"c{i}") for i, c in enumerate(names)]).alias("_held"))
+    joined = held.join(renamed, keys, "full")
+    there = F.col("_held").isNotNull() & F.col("_expected").isNotNull()
+    apart = [F.max(there & ~F.col("_held")[f"c{i}"].eqNullSafe(F.col("_expected")[f"c{i}"])).alias(f"_{i}") for i in range(len(names))]
+    found = joined.groupBy(*[quoted(k) for k in keys]).agg(F.count("_held").alias("target_rows"), F.count("_expected").alias("_known"), *apart)
+    columns = F.filter(F.array(*[F.when(F.col(f"_{i}"), F.lit(c)) for i, c in enumerate(names)]), lambda c: c.isNotNull())
+    issue = (F.when(F.col("_known") == 0, "unknown").when(F.col("target_rows") == 0, "missing").when(F.col("target_rows") > 1, "repeated")
+             .when(F.size("columns") > 0, "changed"))
+    return found.withColumn("columns", columns).withColumn("issue", issue).where("issue IS NOT NULL").select(*keys, "issue", "target_rows", "columns")
+
+
 def audit_incremental(source: DataFrame, target: DataFrame, key_src: str, wm_src: str,
                       key_tgt: str, wm_tgt: str, mark) -> DataFrame:
     """One row auditing the incremental state of a target at ``mark``:

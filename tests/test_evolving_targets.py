@@ -9,7 +9,7 @@ from lakeload.ingest import current_mark, load_table, record_mark, target_of
 from lakeload.jobs import transactions
 from lakeload.model import ColumnSpec, TableSpec
 from lakeload.operators.transforms import LoadError
-from lakeload.recover import recover_missed
+from lakeload.recover import recover_missed, repair_differences
 from lakeload.session import new_run_dir
 from lakeload.sinks.compaction import compact_files, file_inventory
 from lakeload.sinks.evolution import evolve_columns
@@ -111,3 +111,17 @@ def test_missed_rows_are_loaded_once(spark):
     assert current_mark(spark, target, "stamp") == 20 and partition_dirs(spark, target)[3] == untouched
     assert recover_missed(spark, spec, late, root) == 0
     spark.sql("DROP TABLE missed_sales")
+
+
+def test_repair_leaves_only_unknown_keys(spark):
+    root, schema = new_run_dir(spark, "repair"), "id bigint, amount int, region int, stamp bigint"
+    spec = spec_of("repaired_sales", "upsert_new")
+    target, rows = target_of(spec, root), lambda rows: spark.createDataFrame(rows, schema)
+    source = rows([(1, 1, 1, 10), (2, 2, 2, 20), (2, 1, 2, 19), (3, 3, 3, 5), (4, 4, None, None), (9, 9, 9, 21)])
+    assert repair_differences(spark, spec, source, root) is None
+    write_and_publish(spark, rows([(1, 1, 1, 10), (2, 7, 1, 20), (3, 3, 3, 5), (3, 3, 3, 5), (5, 5, 5, 6)]), target)
+    found = sorted(map(tuple, repair_differences(spark, spec, source, root).collect()))
+    assert found == [(2, "changed", 1, ["amount", "region"]), (3, "repeated", 2, []), (4, "missing", 0, []), (5, "unknown", 1, [])]
+    assert content(spark, target, "id", "amount", "region", "stamp") == [(1, 1, 1, 10), (2, 2, 2, 20), (3, 3, 3, 5), (4, 4, None, None), (5, 5, 5, 6)]
+    assert [r.issue for r in repair_differences(spark, spec, source, root).collect()] == ["unknown"] and current_mark(spark, target, "stamp") == 20
+    spark.sql("DROP TABLE repaired_sales")

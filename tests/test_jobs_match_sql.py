@@ -16,6 +16,7 @@ JOBS = {
     "merge_touched_partitions": transactions.merge_touched_partitions,
     "recover_missed_transactions": transactions.recover_missed_transactions,
     "evolve_target_columns": transactions.evolve_target_columns,
+    "repair_target_differences": transactions.repair_target_differences,
     "withdraw_bad_load": transactions.withdraw_bad_load,
     "publish_checked_loads": ingestion.publish_checked_loads,
     "full_merge_transactions": transactions.full_merge_transactions,
