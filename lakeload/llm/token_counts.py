@@ -53,9 +53,22 @@ class CountedText:
     """A text with a segment tree: node 1 is the root, node ``n`` has the
     children ``2n`` and ``2n + 1``, and the leaves are the last ``width`` nodes."""
 
-    def __init__(self, value: str, counter: PieceCounter):
+    def __init__(self, value: str, counter: PieceCounter, leaves: list[dict] | None = None):
+        """``leaves`` are those of an earlier count of the same text, which then
+        isn't encoded again."""
         self.text, self.counter, self.encoded = value, counter, 0
-        self._build()
+        if leaves and sum(x["chars"] for x in leaves) == len(value):
+            self._grow(len(leaves))
+            for i, leaf in enumerate(leaves, self.width):
+                self.chars[i], self.tokens[i] = leaf["chars"], leaf["tokens"]
+            self._sum_up()
+        else:
+            self._build()
+
+    @property
+    def leaves(self) -> list[dict]:
+        """Characters and tokens of each leaf, to be stored with the text."""
+        return [{"chars": self.chars[i], "tokens": self.tokens[i]} for i in range(self.width, self.width + self.size)]
 
     @property
     def n_tokens(self) -> int:
@@ -64,13 +77,18 @@ class CountedText:
     def _build(self) -> None:
         pieces = self.counter.pattern.findall(self.text)
         leaves = [pieces[i:i + LEAF] for i in range(0, len(pieces), LEAF)] or [[]]
-        self.width = 1 << (len(leaves) - 1).bit_length()
-        self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
+        self._grow(len(leaves))
         for i, leaf in enumerate(leaves):
             self._set(i, leaf)
+        self._sum_up()
+
+    def _grow(self, size: int) -> None:
+        self.size, self.width = size, 1 << (size - 1).bit_length()
+        self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
+
+    def _sum_up(self) -> None:
         for node in range(self.width - 1, 0, -1):
             self._sum(node)
-        self.size = len(leaves)
 
     def _set(self, leaf: int, pieces: list[str]) -> None:
         self.chars[self.width + leaf] = sum(map(len, pieces))
@@ -126,35 +144,40 @@ class CountedText:
             touched = {node // 2 for node in touched}
 
 
-def count_tokens(docs: DataFrame, ranks_file: str, column: str = "text", edits: str = "edits") -> DataFrame:
+def count_tokens(docs: DataFrame, ranks_file: str, column: str = "text", edits: str = "edits", leaves: str = "token_leaves") -> DataFrame:
     """Count the tokens of every whole text before and after its edits.
 
     ``edits`` holds structs of ``start``, ``length`` and ``replacement``, applied
     in order, each to the text that the one before left; positions beyond the
     text are cut to it and NULL fields count as 0 or empty. New columns:
-    ``tokens_before``, ``tokens_after``, ``edited_text`` and
-    ``encoded_chars``, the characters that the edits had to encode. NULL
+    ``tokens_before``, ``tokens_after``, ``edited_text``, ``encoded_chars``, the
+    characters that the edits had to encode, and ``leaves``, the counts of the
+    edited text's parts. Stored with that text and given to a later run, ``leaves``
+    spare encoding it again; they are ignored where their length isn't the text's. NULL
     and empty texts have no tokens; without edits nothing changes. Other columns
     pass through; columns with the new names are replaced.
     """
-    new = ["tokens_before", "tokens_after", "encoded_chars", "edited_text"]
+    new = ["tokens_before", "tokens_after", "encoded_chars", "edited_text", leaves]
+    parts = pa.list_(pa.struct([("chars", pa.int64()), ("tokens", pa.int64())]))
+    stored = F.col(leaves) if leaves in docs.columns else F.lit(None).cast("array<struct<chars:bigint,tokens:bigint>>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(ranks_file)
         for batch in batches:
             for part in text.slices(batch, "text"):
                 out = []
-                for value, changes in zip(part.column("text").to_pylist(), part.column("edits").to_pylist(), strict=True):
-                    counted = CountedText(value or "", counter)
+                for value, changes, held in zip(*(part.column(c).to_pylist() for c in ("text", "edits", "held")), strict=True):
+                    counted = CountedText(value or "", counter, held)
                     before = counted.n_tokens
                     for e in changes or []:
                         if e is not None:
                             counted.edit(e["start"] or 0, e["length"] or 0, e["replacement"] or "")
-                    out.append((before, counted.n_tokens, counted.encoded, counted.text))
+                    out.append((before, counted.n_tokens, counted.encoded, counted.text, counted.leaves))
                 columns = list(zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays([part.column("row"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.string())], ["row", *new])
+                yield pa.RecordBatch.from_arrays([part.column("row"), *[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.string()), pa.array(columns[4], parts)], ["row", *new])
 
     names = [c for c in docs.columns if c not in new]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c not in (column, edits)]).alias("row"), F.col(column).alias("text"), F.col(edits).alias("edits"))
-    schema = StructType([rows.schema["row"], *[StructField(c, LongType()) for c in new[:3]], StructField(new[3], StringType())])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c not in (column, edits)]).alias("row"), F.col(column).alias("text"), F.col(edits).alias("edits"), stored.alias("held"))
+    schema = StructType([rows.schema["row"], *[StructField(c, LongType()) for c in new[:3]], StructField(new[3], StringType()),
+                         StructField(leaves, rows.schema["held"].dataType)])
     return rows.mapInArrow(run, schema).select("row.*", *new)

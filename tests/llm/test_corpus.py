@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out accuracy, on
 small tables with odd rows. All texts here are made up for the tests."""
 
+import base64
 import math
 import os
 import random
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lakeload.llm import chat, decontaminate, pieces, ppm, sharding, simhash, text, token_counts, token_files, toxicity, vectors
 from lakeload.llm.components import components
@@ -329,3 +331,23 @@ def test_copies_are_told_by_their_own_words(spark):
         frame = spark.createDataFrame(rows, "key bigint, text string").repartition(parts)
         left = {r.key for r in toxicity.without_copies(frame).collect()}
         assert left == {k for k, _ in rows} - {30, 32, 33}
+
+
+def test_stored_counts_spare_encoding(spark):
+    import tiktoken
+
+    ranks = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    edits = "array<struct<start:int,length:int,replacement:string>>"
+    rows = [(1, "some words here " * 2000, [(5, 3, "WORDS é")]), (2, None, None), (3, "", [(0, 9, "new"), None]), (3, "a b", [(None, None, None)]), (None, LONG, [(10 ** 6, 1, " end")])]
+    frame = spark.createDataFrame(rows, f"doc_id int, text string, edits {edits}")
+    first = token_counts.count_tokens(frame, ranks).cache()
+    again = first.select("doc_id", F.col("edited_text").alias("text"), F.array(F.struct(F.lit(9).alias("start"), F.lit(1).alias("length"), F.lit("!").alias("replacement"))).alias("edits"), "token_leaves")
+    ranked = {base64.b64decode(t): int(r) for t, r in map(bytes.split, open(ranks, "rb"))}
+    encoder = tiktoken.Encoding("test", pat_str=chat.PATTERN, mergeable_ranks=ranked, special_tokens={})
+    for r in [*first.collect(), *token_counts.count_tokens(again, ranks).collect()]:
+        assert r.tokens_after == len(encoder.encode_ordinary(r.edited_text)) and sum(x.tokens for x in r.token_leaves) == r.tokens_after
+    held = first.where("doc_id = 1").first()
+    counter = token_counts.PieceCounter(ranks)
+    text_again = token_counts.CountedText(held.edited_text, counter, [x.asDict() for x in held.token_leaves])
+    assert text_again.n_tokens == held.tokens_after and not counter.known
+    assert token_counts.count_tokens(frame.limit(0), ranks).count() == 0
