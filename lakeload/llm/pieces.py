@@ -25,8 +25,8 @@ from lakeload.llm import text
 from lakeload.llm.components import staged
 
 SPACE = "▁"
-# Pieces decoded at once.
-SLICE_PIECES = 1 << 20
+# Bytes of text encoded, and pieces decoded, at once.
+SLICE_BYTES, SLICE_PIECES = 1 << 18, 1 << 19
 # Words whose ids, and pairs of pieces whose fit, a task remembers from one batch to
 # the next; common ones come early.
 REMEMBERED, JOINS = 100_000, 200_000
@@ -160,7 +160,7 @@ def encode_texts(docs: DataFrame, model_file: str, column: str = "text", to: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", SLICE_BYTES):
                 values = part.column("text")
                 if model.prefix:
                     values = pa.array([" " + x if x else x for x in values.to_pylist()], pa.string())
