@@ -15,6 +15,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeload.ingest import current_mark, load_table, prepare_batch, target_of
 from lakeload.jobs.common import (TRANSACTIONS_TABLE_ID, adopt_existing_target, lake_root,
@@ -25,17 +26,18 @@ from lakeload.operators.profile import (approx_distinct_by, column_profile, hot_
                                         repeated_rows, split_bounds, tie_conflicts)
 from lakeload.operators.reconcile import (audit_incremental, checksums_by, classify_changes,
                                           expected_up_to, multiset_difference)
-from lakeload.operators.transforms import latest_per_key, watermark_filter
+from lakeload.operators.transforms import latest_per_key, typed_literal, watermark_filter
 from lakeload.recover import recover_missed, repair_differences
 from lakeload.sinks.compaction import compact_files, file_inventory
 from lakeload.sinks.evolution import evolve_columns
-from lakeload.sinks.partition_merge import merge_partitions, within
+from lakeload.sinks.partition_merge import SLICE, merge_partitions, merge_slices, sliced, within
 from lakeload.sinks.statistics import partition_status
-from lakeload.sinks.targets import TargetTable, read_table, table_location, target_exists, withdraw_version, write_and_publish
+from lakeload.sinks.targets import TargetTable, quote_name, read_table, table_location, target_exists, withdraw_version, write_and_publish
 from lakeload.sources.readers import file_reader, split_scan
 
 SOURCE = "src_transactions"
 EXISTING_TARGET = "dw_transactions"
+BATCH_SECONDS = 6 * 3600
 BACKFILL_START, BACKFILL_STEP = datetime(2026, 1, 1, tzinfo=timezone.utc), timedelta(days=7)
 
 
@@ -90,6 +92,27 @@ def merge_corrections(spark: SparkSession, data_dir: str, target: TargetTable, c
     return merge_partitions(spark, latest_per_key(batch, ["txn_id"], ["modified_at"]), target, ["txn_id"])
 
 
+def merge_small_batches(spark: SparkSession, data_dir: str, slices: int = 64) -> DataFrame:
+    """Merge the corrections feed batch by batch, six hours of stamps each, into a
+    target sliced by key, and say what each merge did and how much it had to read."""
+    spec, existing = transactions_spec(spark, data_dir), read_data(spark, data_dir, EXISTING_TARGET)
+    target = replace(target_of(spec, lake_root(spark, "small-batches")), partition_column=SLICE)
+    rows = sliced(existing, ["txn_id"], slices)
+    write_and_publish(spark, layout(rows, SLICE), target)
+    mark = current_mark(spark, target, "modified_at")
+    due = watermark_filter(read_data(spark, data_dir, "src_corrections").toDF(*existing.columns), "modified_at", mark).where("modified_at IS NOT NULL")
+    batch = F.timestamp_seconds(F.floor(F.unix_seconds("modified_at") / BATCH_SECONDS) * BATCH_SECONDS)
+    due = due.withColumn("_batch", batch)
+    done = []
+    for (start,) in due.select("_batch").distinct().orderBy("_batch").collect():
+        arrived = due.where(F.col("_batch") == typed_literal(start, T.TimestampType())).drop("_batch")
+        files = spark.table(quote_name(target.name)).select("_metadata.file_path").distinct().count()
+        inserted, replaced, read = merge_slices(spark, latest_per_key(arrived, ["txn_id"], ["modified_at"]), target, ["txn_id"], slices)
+        mark = arrived.agg(F.max("modified_at")).first()[0]  # later than all before
+        done.append((start, inserted, replaced, spark.table(quote_name(target.name)).count(), mark, files, read))
+    return spark.createDataFrame(done, "batch_start timestamp, inserted bigint, replaced bigint, target_rows bigint, watermark timestamp, files bigint, files_read bigint")
+
+
 def withdraw_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections feed, take that load back, and go on with the extract as
     if it had never happened."""

@@ -30,6 +30,36 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, target: TargetTable
     publish_partitions(spark, target, version_dir, schema, others, not_null)
 
 
+# Partition column of sliced targets.
+SLICE = "_slice"
+
+
+def sliced(rows: DataFrame, keys: list[str], slices: int) -> DataFrame:
+    """Add the slice of each row, which its key alone decides."""
+    return rows.withColumn(SLICE, F.pmod(F.xxhash64(*[quoted(k) for k in keys]), F.lit(slices)).cast("int"))
+
+
+def merge_slices(spark: SparkSession, kept: DataFrame, target: TargetTable, keys: list[str], slices: int) -> tuple[int, int, int]:
+    """Upsert ``kept`` (one row per key, NULLs not allowed) into a target partitioned by SLICE.
+
+    The directory names say which keys files may hold, so only the slices of the
+    batch's keys are read and written anew; all other files stay as they are.
+    Returns the number of inserted and of replaced keys, and of files read.
+    """
+    version_dir = new_version_dir(target)
+    write_files(sliced(kept, keys, slices), f"{version_dir}-batch", None)
+    kept = spark.read.schema(sliced(kept, keys, slices).schema).parquet(f"{version_dir}-batch")
+    touched = {r[0] for r in kept.select(SLICE).distinct().collect()}
+    if not touched:
+        return 0, 0, 0
+    old = spark.table(quote_name(target.name)).where(within(SLICE, touched))
+    files = old.select("_metadata.file_path").distinct().count()
+    replaced = kept.select(*keys).join(old.select(*keys), keys, "left_semi").count()
+    inserted = kept.count() - replaced
+    replace_partitions(spark, layout(merge_replace(old, kept, keys), SLICE, stats=old), target, touched, version_dir)
+    return inserted, replaced, files
+
+
 def merge_partitions(spark: SparkSession, kept: DataFrame, target: TargetTable, keys: list[str],
                      order: list[str] | None = None, not_null: set[str] | None = None,
                      arrange: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> set:

@@ -79,6 +79,14 @@ JOBS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_small_batches(spark, data_root, odd_dir, folder):
+    data_dir = odd_dir if folder == "odd" else os.path.join(data_root, folder)
+    found = transactions.merge_small_batches(spark, data_dir, slices=100)
+    assert diff(found.drop("files", "files_read"), expected_sql("small_batch_counts"), data_dir) is None
+    assert all(0 < r.files_read < r.files for r in found.collect())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_partition_status(spark, data_root, odd_dir, folder):
     data_dir = odd_dir if folder == "odd" else os.path.join(data_root, folder)
