@@ -134,12 +134,12 @@ def layout(df: DataFrame, partition_column: str | None = None,
         return df.repartition(*cols) if cols else df
     ranges = file_ranges(stats if stats is not None else df, partition_column, n)
     # One small row per partition value, counted once and joined as a local table.
-    found = ranges.collect()
-    ranges = df.sparkSession.createDataFrame(found, ranges.schema).select("_value", "_files", "_first")
-    total = sum(r["_files"] for r in found) or 1
+    found = ranges.toArrow()
+    ranges = df.sparkSession.createDataFrame(found).select("_value", "_files", "_first")
+    total = sum(found.column("_files").to_pylist()) or 1
     names = df.columns
     if zorder_columns:
-        out = with_zorder(df, zorder_columns, stats=stats, total=sum(r["_n"] for r in found))
+        out = with_zorder(df, zorder_columns, stats=stats, total=sum(found.column("_n").to_pylist()))
         share = F.col("_z").cast("double") / float(2 ** (ZORDER_BITS * len(zorder_columns)))
     else:
         out = df

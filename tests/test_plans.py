@@ -54,4 +54,6 @@ def test_layouts_need_no_sampling_pass(spark, sf001):
     for df in (layout(src, "RegionID", ["RegionID"], ["StoreCode", "CustomerRef"], 8),
                layout(src, "RegionID", ["RegionID"], [], 8)):
         p = plan(df)
-        assert "rangepartitioning" not in p and "hashpartitioning(RegionID" in p
+        # Rows are shuffled once, by file number; the partition values are a small local table.
+        exchanges = [line for line in p.splitlines() if "- Exchange " in line]
+        assert "rangepartitioning" not in p and len(exchanges) == 1 and "SortMergeJoin" not in p
