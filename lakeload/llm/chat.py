@@ -101,16 +101,12 @@ def pack_conversations(messages: DataFrame, ranks_file: str, longest: int = 16_3
     whole = whole.withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template, tree, done = Template(ranks_file), _Tree(learned_role), []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if len(tree.tokens) >= longest or tree.unpacked >= UNPACKED * longest:
-                    done.append(tree.packed())
-                    tree = _Tree(learned_role)
-                tree.add(row["key"], [(t["role"], t["text"]) for t in row["turns"]], template)
-            if done:
-                yield pa.RecordBatch.from_pylist(done, schema)
-                done = []
+        template, tree = Template(ranks_file), _Tree(learned_role)
+        for row in _rows(batches):
+            if len(tree.tokens) >= longest or tree.unpacked >= UNPACKED * longest:
+                yield pa.RecordBatch.from_pylist([tree.packed()], schema)
+                tree = _Tree(learned_role)
+            tree.add(row["key"], [(t["role"], t["text"]) for t in row["turns"]], template)
         if tree.tokens:
             yield pa.RecordBatch.from_pylist([tree.packed()], schema)
 
@@ -122,6 +118,14 @@ def pack_conversations(messages: DataFrame, ranks_file: str, longest: int = 16_3
     return ordered.mapInArrow(pack, PACKED)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one: as Python objects they take many times their size, and a
+    batch may hold thousands of sequences."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class _Tree:
     """One packed sequence while it grows."""
 
@@ -170,25 +174,24 @@ def unpack_conversations(packed: DataFrame, ranks_file: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template(ranks_file)
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, turns = row["tokens"], row["turns"]
-                shown = [template.text(tokens[t["start"]:t["end"]]) for t in turns]
-                parsed = [template.parse(t) for t in shown]
-                loss = sorted((s["start"], s["end"]) for s in row["loss"])
-                where = np.searchsorted([t["start"] for t in turns], [s for s, _ in loss], side="right") - 1
-                learned = {t: unescape(template.text(tokens[a:b])) for t, (a, b) in zip(where.tolist(), loss, strict=True)}
-                out = []
-                for c in row["conversations"]:
-                    path, at = [], c["turn"]
-                    while at >= 0:
-                        path.append(at)
-                        at = turns[at]["parent"]
-                    path.reverse()
-                    out.append({"key": c["key"], "turns": [{"role": parsed[t][0], "text": parsed[t][1]} for t in path],
-                                "formatted": "".join(shown[t] for t in path), "learned": [learned[t] for t in path if t in learned]})
-                yield pa.RecordBatch.from_pylist(out, schema)
+        for row in _rows(batches):
+            tokens, turns = row["tokens"], row["turns"]
+            shown = [template.text(tokens[t["start"]:t["end"]]) for t in turns]
+            parsed = [template.parse(t) for t in shown]
+            loss = sorted((s["start"], s["end"]) for s in row["loss"])
+            where = np.searchsorted([t["start"] for t in turns], [s for s, _ in loss], side="right") - 1
+            learned = {t: unescape(template.text(tokens[a:b])) for t, (a, b) in zip(where.tolist(), loss, strict=True)}
+            out = []
+            for c in row["conversations"]:
+                path, at = [], c["turn"]
+                while at >= 0:
+                    path.append(at)
+                    at = turns[at]["parent"]
+                path.reverse()
+                out.append({"key": c["key"], "turns": [{"role": parsed[t][0], "text": parsed[t][1]} for t in path],
+                            "formatted": "".join(shown[t] for t in path), "learned": [learned[t] for t in path if t in learned]})
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema({"key": pa.int64(), "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
                         "formatted": pa.string(), "learned": pa.list_(pa.string())})
-    return packed.mapInArrow(read, "key bigint, turns array<struct<role:string,text:string>>, formatted string, learned array<string>")
+    return packed.select("tokens", "turns", "loss", "conversations").mapInArrow(read, "key bigint, turns array<struct<role:string,text:string>>, formatted string, learned array<string>")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lakeload.session import new_run_dir
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, row_group: int = 128 << 20) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, so
-    that later steps neither recompute it nor depend on lost executors."""
+    that later steps neither recompute it nor depend on lost executors. Readers
+    may hold as many rows at once as fit ``row_group`` bytes of a file."""
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", row_group).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

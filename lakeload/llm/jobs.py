@@ -75,7 +75,7 @@ def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_packed(messages: DataFrame) -> DataFrame:
     """Digests of conversations after packing and reading them back."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    packed = staged(chat.pack_conversations(messages, ranks), "packed")
+    packed = staged(chat.pack_conversations(messages, ranks), "packed", row_group=4 << 20)
     found = chat.unpack_conversations(packed, ranks)
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join("learned", "")

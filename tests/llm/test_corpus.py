@@ -351,3 +351,26 @@ def test_stored_counts_spare_encoding(spark):
     text_again = token_counts.CountedText(held.edited_text, counter, [x.asDict() for x in held.token_leaves])
     assert text_again.n_tokens == held.tokens_after and not counter.known
     assert token_counts.count_tokens(frame.limit(0), ranks).count() == 0
+
+
+def test_long_rows_are_staged_in_small_groups(spark):
+    import pyarrow.parquet as pq
+
+    from lakeload.llm.components import staged
+
+    long = spark.range(600).coalesce(1).selectExpr("transform(sequence(1, 16384), i -> cast(i * (id + 7919) % 50021 AS int)) AS tokens")
+    files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")) for f in staged(long, "long-rows", row_group=4 << 20).inputFiles()]
+    assert max(f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 250
+
+
+def test_packed_rows_become_python_objects_one_by_one():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pydict({"tokens": pa.array([np.arange(1000, 17384, dtype="int32")] * 100)})
+    tracemalloc.start()
+    assert sum(len(r["tokens"]) for r in chat._rows(iter([batch]))) == 100 * 16384
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
