@@ -200,3 +200,19 @@ def test_onboarding_loads_the_schema(spark, sf001):
     assert report["hr_oracle_SRC_EMPLOYEES"].status == "loaded"
     assert report["hr_oracle_SRC_EMPLOYEES"].rows_written == spark.read.parquet(
         f"{sf001}/src_employees.parquet").count()
+
+
+def test_overlaps_of_many_requests_for_large_connections(spark):
+    from lakeload.plans.catalog import schedule_overlaps
+
+    requests = "schedule_id string, connection_id string, table_id string, cron_expression string, active_flag string"
+    many = spark.range(30_000).selectExpr("concat('s', id) schedule_id", "'c' connection_id", "CAST(NULL AS string) table_id", "'1 * * * *' cron_expression", "'Y' active_flag")
+    few = spark.createDataFrame([("s1", "c", "t1", " 5 * * * * ", "Y"), ("x", "c", "t1", None, None), ("y", "d", "t1", "9", "Y"), ("z", "d", None, "1 * * * *", "Y"),
+                                 ("s2", "d", None, "1 * * * *", "Y"), ("off", "d", None, "7", "N")], requests)
+    tables = spark.range(30_000).selectExpr("'c' connection_id", "concat('t', id) table_id").union(
+        spark.createDataFrame([("d", "t2"), ("d", "only"), ("e", "none"), ("c", None)], "a string, b string"))
+    found = schedule_overlaps(many.union(few), tables).cache()
+    assert found.count() == 30_002
+    some = {r.table_id: (r.n_requests, r.crons) for r in found.where("table_id IN ('t0', 't1', 't2', 'only') OR table_id IS NULL").collect()}
+    assert some == {"t0": (30_000, ["1 * * * *"]), "t1": (30_001, ["0 2 * * *", "1 * * * *", "5 * * * *"]), "t2": (30_001, ["1 * * * *"]),
+                    "only": (2, ["1 * * * *"]), None: (30_000, ["1 * * * *"])}
