@@ -100,3 +100,12 @@ def test_history_explains_every_load(spark, sf001):
         people.append(e.version)
     assert sales[3].version == sales[2].version and len({r.version for r in sales}) == 3 and len(set(people)) == 4
     assert sales[0].target_rows == sales[0].rows_written and sales[3].target_rows == sales[2].target_rows
+
+
+def test_drift_collects_connections_only(spark, sf001):
+    from lakeload.plans.drift import propose_column_rows
+
+    names = ("table_metadata", "column_metadata", "source_columns", "connection_metadata")
+    found = propose_column_rows(*[control_table(spark, sf001, n) for n in names])
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("BroadcastHashJoin [connection_id" in line for line in joins)
