@@ -39,6 +39,12 @@ def normalised_name(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(N.col(c), r"[^A-Za-z0-9]", ""))
 
 
+def _large(df: DataFrame) -> DataFrame:
+    """Join ``df`` by sorting both sides. Column rows compress so well, and staged ones
+    are estimated so low, that Spark would otherwise collect them to broadcast them."""
+    return df.hint("merge")
+
+
 def fit_choice_weights(train: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Fit Plackett-Luce weights per (model, key) from ``train`` rows
     ``model, table_id, key, positive`` (one chosen row per table)."""
@@ -46,15 +52,15 @@ def fit_choice_weights(train: DataFrame, iterations: int = ITERATIONS) -> DataFr
     workspace_root(spark)
     keys = train.select("model", "key").distinct()
     wins = train.groupBy("model", "key").agg(F.sum(F.col("positive").cast("double")).alias("wins"))
-    base = keys.join(wins, ["model", "key"], "left").select(
+    base = _large(keys).join(wins, ["model", "key"], "left").select(
         "model", "key", F.coalesce("wins", F.lit(0.0)).alias("wins")).checkpoint(eager=True)
     w = base.select("model", "key", F.lit(1.0).alias("w"))
     for _ in range(iterations):
-        sums = train.join(w, ["model", "key"]).groupBy("model", "table_id").agg(
+        sums = _large(train).join(w, ["model", "key"]).groupBy("model", "table_id").agg(
             F.sum("w").alias("s"))
-        exposure = (train.join(sums, ["model", "table_id"]).groupBy("model", "key")
+        exposure = (_large(train).join(sums, ["model", "table_id"]).groupBy("model", "key")
                     .agg(F.sum(1.0 / F.col("s")).alias("d")))
-        w = (base.join(exposure, ["model", "key"], "left")
+        w = (_large(base).join(exposure, ["model", "key"], "left")
              .select("model", "key",
                      ((F.col("wins") + F.lit(PRIOR_WINS))
                       / (F.coalesce("d", F.lit(0.0)) + F.lit(PRIOR_EXPOSURE))).alias("w"))
@@ -83,7 +89,7 @@ def held_out_scores(rows: DataFrame, folds: int = FOLDS, min_support: int = 2) -
         F.count_distinct("table_id").alias("_support"))
 
     def keyed(df: DataFrame) -> DataFrame:
-        return (df.join(support, ["model", "name_key"], "left")
+        return (_large(df).join(support, ["model", "name_key"], "left")
                 .withColumn("key", F.when(F.coalesce("_support", F.lit(0)) >= min_support,
                                           F.concat(F.lit("n:"), F.col("name_key")))
                             .otherwise(F.concat(F.lit("c:"), F.col("coarse_key")))))
@@ -93,10 +99,10 @@ def held_out_scores(rows: DataFrame, folds: int = FOLDS, min_support: int = 2) -
     fit_rows = keyed(train).select("model", "table_id", "key", "positive").checkpoint(eager=True)
     w = fit_choice_weights(fit_rows)
     default = PRIOR_WINS / PRIOR_EXPOSURE
-    scored = keyed(rows).join(w, ["model", "key"], "left").withColumn(
+    scored = _large(keyed(rows)).join(w, ["model", "key"], "left").withColumn(
         "w", F.coalesce("w", F.lit(default)))
     totals = scored.groupBy("model", "table_id").agg(F.sum("w").alias("_s"))
-    return (scored.join(totals, ["model", "table_id"])
+    return (_large(scored).join(totals, ["model", "table_id"])
             .select("table_id", "column_name", (F.col("w") / F.col("_s")).cast("double")
                     .alias("score")))
 
@@ -124,7 +130,7 @@ def primary_key_scores(columns: DataFrame) -> DataFrame:
     users marked ``is_primary_key``."""
     rows = _column_rows(columns)
     labeled = rows.groupBy("table_id").agg(F.bool_or("marked").alias("labeled"))
-    rows = rows.join(labeled, "table_id").select(
+    rows = _large(rows).join(labeled, "table_id").select(
         "table_id", "column_name", F.col("labeled"),
         F.coalesce(F.col("marked"), F.lit(False)).alias("positive"),
         normalised_name("column_name").alias("name_key"),

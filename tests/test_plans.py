@@ -57,3 +57,9 @@ def test_layouts_need_no_sampling_pass(spark, sf001):
         # Rows are shuffled once, by file number; the partition values are a small local table.
         exchanges = [line for line in p.splitlines() if "- Exchange " in line]
         assert "rangepartitioning" not in p and len(exchanges) == 1 and "SortMergeJoin" not in p
+
+
+def test_key_suggestions_collect_no_column_rows(spark, sf001):
+    from lakeload.jobs import control
+
+    assert "BroadcastHashJoin" not in plan(control.predict_primary_key_columns(spark, sf001))
