@@ -144,12 +144,12 @@ def watermark_scores(tables: DataFrame, columns: DataFrame) -> DataFrame:
     rows = _column_rows(columns)
     wm = (tables.where((F.col("table_type") == "incremental") & ~N.is_blank("watermark_column"))
           .select("table_id", F.lower(F.trim("watermark_column")).alias("_w")).distinct())
-    hits = rows.join(wm, (rows.table_id == wm.table_id)
+    hits = _large(rows).join(wm, (rows.table_id == wm.table_id)
                      & (F.lower(rows.column_name) == wm._w)).select(
         rows.table_id.alias("table_id"), rows.column_name.alias("_pos"))
     labeled = hits.select("table_id").distinct().withColumn("labeled", F.lit(True))
-    rows = (rows.join(labeled, "table_id", "left")
-            .join(hits, (rows.table_id == hits.table_id) & (rows.column_name == hits._pos), "left")
+    rows = (_large(rows).join(labeled, "table_id", "left")
+            .join(_large(hits), (rows.table_id == hits.table_id) & (rows.column_name == hits._pos), "left")
             .select(rows.table_id, rows.column_name,
                     F.coalesce(F.col("labeled"), F.lit(False)).alias("labeled"),
                     F.col("_pos").isNotNull().alias("positive"),

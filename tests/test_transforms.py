@@ -99,3 +99,10 @@ def test_greatest_merge_ignores_batching_and_order(spark, rows, rnd):
             state = merge_greatest(state, spark.createDataFrame(b, schema), ["k"], ["ts"])
     once = merge_greatest(target, spark.createDataFrame(rows, schema), ["k"], ["ts"])
     assert sorted(map(tuple, state.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_watermark_suggestions_collect_no_column_rows(spark, sf001):
+    from lakeload.jobs import control
+
+    found = control.predict_watermark_columns(spark, sf001)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
