@@ -155,3 +155,17 @@ def test_layout_of_many_values_and_of_nothing(spark, scratch):
 def test_cut_values():
     assert cut_values([], 4) == [] and cut_values([None, 3, 3], 4) == []
     assert cut_values([1, 2, 3, 4], 4) == [2, 3, 4] and cut_values(["a", "b"] * 50, 256) == ["b"]
+
+
+def test_targets_are_created_with_each_type_parsed_once(spark, scratch, monkeypatch):
+    parsed, parse = [], T.DataType.fromDDL
+    monkeypatch.setattr(T.DataType, "fromDDL", lambda text: parsed.append(text) or parse(text))
+    tables = spark.range(12).selectExpr("concat('t', id) table_id", "'c' connection_id", "concat('n', id) table_name", "concat('m', id div 2) target_table_name",
+                                        "'many_targets' target_db", "'a' primary_key_columns", "CAST(NULL AS string) partition_column")
+    columns = spark.range(12).selectExpr("concat('t', id) table_id", "explode(array('a', 'b')) column_name").selectExpr(
+        "*", "column_name target_column_name", "'int' target_type", "true nullable", "1 ordinal_position")
+    report = create_target_tables(spark, tables, columns, "c", scratch).collect()
+    assert len(report) == 12 and [r.table_id for r in report] == sorted(r.table_id for r in report)
+    assert all(r.status == "created" for r in report if int(r.table_id[1:]) % 2 == 0)
+    assert all(r.status == "exists" for r in report if int(r.table_id[1:]) % 2 == 1)
+    assert len(parsed) <= 8
