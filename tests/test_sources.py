@@ -66,3 +66,21 @@ def test_discovery_over_jdbc_needs_one_usable_connection(spark, sf001):
     for connection_id in ("web_mysql", "legacy_syb", "no_such_connection"):
         with pytest.raises(ValueError):
             discover_connection(spark, conns, tables, connection_id, "webshop", "bronze_web")
+
+
+def test_extracts_share_one_file_system_lookup(spark, sf001, monkeypatch):
+    from dataclasses import replace
+
+    from lakeload import session
+    from lakeload.jobs.common import TRANSACTIONS_TABLE_ID, spec_for
+    from lakeload.operators.transforms import LoadError
+    from lakeload.sources.readers import file_reader
+
+    spec, looked, look = spec_for(spark, sf001, TRANSACTIONS_TABLE_ID), [], session._fs
+    monkeypatch.setattr(session, "_fs", lambda s, path: looked.append(path) or look(s, path))
+    read = file_reader(spark, sf001)
+    assert read(spec).count() > 0
+    for i in range(5):
+        with pytest.raises(LoadError):
+            read(replace(spec, table_name=f"missing{i}"))
+    assert len(looked) == 1
