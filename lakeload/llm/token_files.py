@@ -16,6 +16,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,17 +104,18 @@ class PieceEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and
     never joins letters with other characters, apart from English
     contractions. Texts are cut where letters begin or end, so each distinct
-    word is encoded once; plain Latin words skip the tokenizer's own, slower
-    normalisation and splitting, which would leave them as they are."""
+    word is encoded once; plain Latin words go straight to the tokenizer's model,
+    since its normalisation and splitting would only lower their case and spell
+    their bytes."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_file(tokenizer_file)
-        self.plain = Tokenizer(self.full.model)
-        self.plain.normalizer = normalizers.Lowercase()
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.full.model
         self.latin = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {c: spell(chr(c).lower())[0][0] for c in range(256) if self.latin(chr(c))}
         self.special = [t.content.encode() for t in self.full.get_added_tokens_decoder().values()]
         self.letter = np.zeros(256, bool)
         self.letter[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -131,13 +133,18 @@ class PieceEncoder:
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = [p.decode().strip(" \t\n\r\v\f") for p in pieces]
         plain = np.array([self.latin(w) is not None for w in words], bool)
-        ids, owner = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for tokenizer, rows in ((self.plain, np.flatnonzero(plain)), (self.full, np.flatnonzero(~plain))):
-            for i in range(0, len(rows), 10_000):
-                part = rows[i:i + 10_000]
-                found = tokenizer.encode([words[k] for k in part], is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(found.ids, np.uint32))
-                owner.append(part[np.array(found.word_ids, np.int64)])
+        found, sizes, tokenize = array("I"), array("q"), self.model.tokenize
+        for k in np.flatnonzero(plain).tolist():
+            tokens = tokenize(words[k].translate(self.spelled))
+            found.extend([t.id for t in tokens])
+            sizes.append(len(tokens))
+        ids, owner = [np.array(found, np.uint32)], [np.repeat(np.flatnonzero(plain), np.array(sizes, np.int64))]
+        rows = np.flatnonzero(~plain)
+        for i in range(0, len(rows), 10_000):
+            part = rows[i:i + 10_000]
+            others = self.full.encode([words[k] for k in part], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(others.ids, np.uint32))
+            owner.append(part[np.array(others.word_ids, np.int64)])
         owner = np.concatenate(owner)
         return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces))
 

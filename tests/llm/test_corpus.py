@@ -2,9 +2,11 @@
 small tables with odd rows. All texts here are made up for the tests."""
 
 import base64
+import itertools
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -94,6 +96,29 @@ def test_elias_fano():
         assert [held[i] for i in range(0, len(values), 97)] == values[::97]
 
 
+def test_plain_words_take_less_than_a_tokenizer_pass():
+    """Encoding distinct Latin words gives the tokenizer's ids in less time than it needs for them."""
+    encoder = token_files.PieceEncoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    # Words made up for the test, in both cases and with accents.
+    words = [a + b + c + d for a in ("Ma", "str", "É", "lo") for b in ("ner", "ÿt", "isch", "O", "ß")
+             for c in map("".join, itertools.product("aeinrsty", repeat=3)) for d in ("", "ing")]
+
+    def timed(run):
+        took = []
+        for _ in range(3):
+            begin = time.process_time()
+            result = run()
+            took.append(time.process_time() - begin)
+        return result, min(took)
+
+    pieces = [w.encode() for w in words]
+    (ids, counts), own = timed(lambda: encoder.encode(pieces))
+    whole, theirs = timed(lambda: encoder.full.encode(words, is_pretokenized=True, add_special_tokens=False))
+    assert ids.tolist() == whole.ids
+    assert counts.tolist() == np.bincount(whole.word_ids, minlength=len(words)).tolist()
+    assert own < 0.8 * theirs
+
+
 def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     from tokenizers import Tokenizer
 
