@@ -28,6 +28,7 @@ ORDER = 7  # a context and the byte after it fill one 64-bit integer
 SLICE_BYTES = 2 << 20
 # Windows of a trie handled at once, and counts that a task gathers before it passes them on.
 BATCH_WINDOWS, GATHERED = 1_000_000, 4_000_000
+PASSED = 250_000  # rows that Spark receives at once
 # Executors hold the scores of the commonest windows and words, up to so many of
 # each (16 bytes an entry); those of all others are joined.
 HELD = {"window": 4_000_000, "word": 2_000_000}
@@ -116,28 +117,41 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found.column("key").to_numpy(), found.column("count_sum").to_numpy()
 
 
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of several lists of keys and counts. The lists are emptied first,
+    since grouping takes many times their size."""
+    keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+    held.clear()
+    return _sums(keys, counts)
+
+
 def counts(docs: DataFrame) -> DataFrame:
     """How often each word (``is_word``; ``key`` is its hash) and window occurs in the
     texts with ``training``; ``count`` is 0 for those that only others have."""
 
+    def add(part: pa.RecordBatch, held: dict[bool, list[tuple[np.ndarray, np.ndarray]]]) -> None:
+        found, training = Tokens(part.column("text")), part.column("training").to_numpy(zero_copy_only=False)
+        trained = np.bincount(found.index[training[found.row]], minlength=len(found.keys))
+        word, windows = _windows(*found.spelled())
+        held[True].append(_sums(found.hashes, trained))
+        held[False].append(_sums(windows, trained[word]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {True: [], False: []}  # words, windows
 
         def passed(kind: bool, least: int) -> Iterator[pa.RecordBatch]:
             if sum(len(keys) for keys, _ in held[kind]) > least:
-                keys, n = _sums(*(np.concatenate(x) for x in zip(*held[kind], strict=True)))
-                held[kind] = [(keys, n)]
-                if len(keys) > least // 2:
-                    held[kind] = []
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind)), pa.array(keys.view(np.int64)), pa.array(n)], ["is_word", "key", "count"])
+                keys, n = _merged(held[kind])
+                if len(keys) <= least // 2:
+                    held[kind].append((keys, n))
+                    return
+                for at in range(0, len(keys), PASSED):
+                    part = keys[at:at + PASSED].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), kind)), pa.array(part), pa.array(n[at:at + PASSED])], ["is_word", "key", "count"])
 
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
-                found, training = Tokens(part.column("text")), part.column("training").to_numpy(zero_copy_only=False)
-                trained = np.bincount(found.index[training[found.row]], minlength=len(found.keys))
-                word, windows = _windows(*found.spelled())
-                held[True].append(_sums(found.hashes, trained))
-                held[False].append(_sums(windows, trained[word]))
+                add(part, held)
                 for kind in held:
                     yield from passed(kind, GATHERED)
         for kind in held:
@@ -148,11 +162,15 @@ def counts(docs: DataFrame) -> DataFrame:
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Places of the keys in a sorted table, -1 where they aren't."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+    """Places of the keys in a sorted table, -1 where they aren't. In order, keys are
+    looked up several times as fast, since neighbours share most steps."""
+    out = np.full(len(keys), -1)
+    if len(table):
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+        out[order] = np.where(table[at] == keys, at, -1)
+    return out
 
 
 class Trie:

@@ -5,6 +5,9 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
+from lakeload.llm import ppm
 from lakeload.llm.ppm import score_documents
 
 LONGEST = 7
@@ -60,3 +63,17 @@ def test_scores_equal_plain_model(spark):
     found = {r.doc_id: r.score for r in score_documents(frame, frame["doc_id"] < 100).collect()}
     for i, w in enumerate(words):
         assert math.isclose(found[i], sum(map(model.cost, histories(w))), rel_tol=1e-9), (i, texts[i])
+
+
+def test_merged_counts_replace_their_lists():
+    """Lists of counts are let go before they are summed, which bounds a task's memory."""
+    held = [(np.array([5, 1, 9], np.uint64), np.array([1, 0, 2])), (np.array([9, 5], np.uint64), np.array([3, 4]))]
+    keys, counts = ppm._merged(held)
+    assert dict(zip(keys.tolist(), counts.tolist(), strict=True)) == {5: 5, 1: 0, 9: 5}
+    assert held == []
+
+
+def test_keys_are_found_in_any_order():
+    table = np.array([2, 4, 8], np.int64)
+    assert ppm._find(table, np.array([8, 3, 2, 9, 8, 4], np.int64)).tolist() == [2, -1, 0, -1, 2, 1]
+    assert ppm._find(table[:0], np.array([8, 3], np.int64)).tolist() == [-1, -1]
