@@ -3,7 +3,10 @@
 from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from lakeload.jobs import transactions
+from lakeload.operators.layout import with_zorder
 from lakeload.session import new_run_dir
 
 
@@ -24,3 +27,11 @@ def test_each_window_reads_its_own_rows(spark, monkeypatch):
     assert [ids for ids, _ in seen] == [[1, 2, 3], [4, 5, 6], [], [7]]
     files = [f for _, found in seen for f in found]
     assert len(files) == len(set(files))
+
+
+def test_zorder_of_many_values_is_planned_small(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") > 0, F.col("id")).alias("a"))
+    ranked = with_zorder(rows, ["a"], total=1000)
+    assert ranked._jdf.queryExecution().analyzed().toString().count("CASE WHEN") < 10
+    found = [r["_z"] for r in ranked.orderBy("a").collect()]
+    assert found == sorted(found) and found[0] == 0 and found[-1] == 255 and len(set(found)) == 256
