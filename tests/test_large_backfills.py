@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from lakeload.jobs import transactions
-from lakeload.operators.layout import with_zorder
+from lakeload.operators.layout import layout, packed, with_zorder
 from lakeload.session import new_run_dir
 
 
@@ -35,3 +35,17 @@ def test_zorder_of_many_values_is_planned_small(spark):
     assert ranked._jdf.queryExecution().analyzed().toString().count("CASE WHEN") < 10
     found = [r["_z"] for r in ranked.orderBy("a").collect()]
     assert found == sorted(found) and found[0] == 0 and found[-1] == 255 and len(set(found)) == 256
+
+
+def test_colocated_rows_travel_compressed(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("if(id % 5 = 0, null, id % 5) AS k", "id", "timestamp_micros(id) AS at", "id * 1.25BD AS amount",
+                                                   "if(id % 7 = 0, null, concat('store ', id % 9)) AS store", "array(id, null) AS `a.b`")
+    blocks = packed(rows, F.coalesce("k", F.lit(9)))
+    size, numbers = blocks.agg(F.sum(F.length("block")), F.count_distinct("number")).first()
+    assert numbers == 5 and size < 20_000 * 40  # over 100 bytes a row as they are
+    placed = layout(rows, repartition_columns=["k"], num_files=3)
+    assert placed.schema.simpleString() == rows.schema.simpleString() and "block" in placed._jdf.queryExecution().analyzed().toString()
+    assert placed.exceptAll(rows).isEmpty() and placed.count() == 20_000
+    tasks = placed.select("k", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == 5 and tasks.agg(F.max("task")).first()[0] < 3
+    assert layout(rows.limit(0), repartition_columns=["k"], num_files=3).isEmpty()
